@@ -58,3 +58,27 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int, position_col: str = "r
     """
     head = df.orderBy(*order).limit(k)
     return head.withColumn(position_col, F.row_number().over(Window.orderBy(*order)).cast("bigint"))
+
+
+def with_running_sums(df: DataFrame, order: Sequence[Column], sums: Sequence[str],
+                      num_partitions: int | None = None) -> DataFrame:
+    """Add inclusive running sums ``<col>_cum`` of numeric ``sums`` in the total order ``order``.
+
+    Rows are range-partitioned on the order, summed within each partition by
+    a window over the partition id, and shifted by the totals of earlier
+    partitions (one row per partition, broadcast back).
+    """
+    n = _partitions(df, num_partitions)
+    ranged = (df.repartitionByRange(n, *order)
+                .withColumn("_pid", F.spark_partition_id())
+                .persist(StorageLevel.MEMORY_AND_DISK))
+    local = Window.partitionBy("_pid").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    summed = ranged.select("*", *[F.sum(c).over(local).alias(f"{c}_cum") for c in sums])
+    totals = ranged.groupBy("_pid").agg(*[F.sum(c).alias(f"_{c}_total") for c in sums])
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_pid", *[F.coalesce(F.sum(f"_{c}_total").over(before), F.lit(0)).alias(f"_{c}_offset")
+                                      for c in sums])
+    out = summed.join(F.broadcast(offsets), "_pid")
+    for c in sums:
+        out = out.withColumn(f"{c}_cum", F.col(f"{c}_cum") + F.col(f"_{c}_offset"))
+    return out.drop("_pid", *[f"_{c}_offset" for c in sums])
