@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from formhound.sources.delimited import read_delimited, write_delimited
+
 # Report columns, in the order the report has always had them.
 REPORT_COLUMNS = ["from_page", "pdf_url", "num_pages", "num_pages_scraped", "is_fillable", "prediction", "prob"]
 
@@ -19,21 +21,6 @@ REPORT_SCHEMA = T.StructType([
     T.StructField("prob", T.DoubleType(), True),
 ])
 
-# Quoting rules shared by writer and reader so every value survives a round trip:
-# empty strings are written as "" and NULL as nothing, nothing is trimmed.
-CSV_OPTIONS = {
-    "header": "true",
-    "quote": '"',
-    "escape": '"',
-    "quoteAll": "false",
-    "emptyValue": '""',
-    "nullValue": "",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "multiLine": "true",
-}
-
-
 def write_ranked_csv(report: DataFrame, path: str, single_file: bool = False, mode: str = "errorifexists") -> None:
     """Write ``report`` (rank first) as comma-delimited text with a header.
 
@@ -47,8 +34,8 @@ def write_ranked_csv(report: DataFrame, path: str, single_file: bool = False, mo
         out = out.repartition(1).sortWithinPartitions("rank")
     else:
         out = out.sortWithinPartitions("rank")
-    out.write.mode(mode).options(**CSV_OPTIONS).csv(path)
+    write_delimited(out, path, sep=",", mode=mode)
 
 
 def read_ranked_csv(spark: SparkSession, path: str, schema: T.StructType = REPORT_SCHEMA) -> DataFrame:
-    return spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
+    return read_delimited(spark, path, schema, sep=",")
