@@ -70,3 +70,52 @@ def labelled_split(spark: SparkSession, data_dir: str) -> DataFrame:
     cleaned = clean.clean_for_training(documents(spark, data_dir))
     return cleaned.select("pdf_id", clean.label_expr(F.col("is_fillable")).alias("label"),
                           clean.split_name(F.col("pdf_id")).alias("split"))
+
+
+# Reference SQL (DuckDB dialect, tables as views under their own names) stating
+# what the jobs above return; the tests compare each job with its statement.
+
+DOCUMENTS_WITH_TEXT_SQL = "SELECT pdf_id, pdf_url, text FROM doc_records WHERE text IS NOT NULL"
+
+TRAINING_DOCUMENTS_SQL = "SELECT pdf_id, pdf_url, text FROM doc_records WHERE text IS NOT NULL AND length(text) > 10"
+
+SCORING_DOCUMENTS_SQL = "SELECT pdf_id, pdf_url, text FROM doc_records WHERE text IS NOT NULL AND length(text) > 20"
+
+SHORT_TEXT_PREVIEW_SQL = """
+SELECT pdf_id, trim(text, ' ') AS trimmed FROM doc_records
+WHERE text IS NOT NULL AND length(text) <= 10
+ORDER BY pdf_id, trimmed LIMIT 20"""
+
+DOCUMENT_LABELS_SQL = """
+SELECT pdf_id, is_fillable, CAST(CASE WHEN is_fillable = 'Fillable PDF.' THEN 1 ELSE 0 END AS INTEGER) AS label
+FROM doc_records"""
+
+DOCUMENT_COUNT_SQL = "SELECT CAST(count(*) AS BIGINT) AS n_rows FROM doc_records"
+
+FAILED_DOCUMENT_COUNT_SQL = "SELECT CAST(count(*) FILTER (WHERE text IS NULL) AS BIGINT) AS n_null_text FROM doc_records"
+
+TRIMMED_LENGTH_HISTOGRAM_SQL = """
+SELECT CAST(length(trim(text, ' ')) AS INTEGER) AS len, CAST(count(*) AS BIGINT) AS num_pdfs
+FROM doc_records GROUP BY 1 ORDER BY len ASC NULLS FIRST LIMIT 15"""
+
+TRAINING_CLASS_BALANCE_SQL = """
+SELECT is_fillable, CAST(count(*) AS BIGINT) AS n FROM doc_records
+WHERE text IS NOT NULL AND length(text) > 10 GROUP BY is_fillable"""
+
+DOCUMENT_PROFILE_SQL = """
+SELECT CAST(count(*) AS BIGINT) AS n_rows,
+       CAST(count(*) FILTER (WHERE text IS NULL) AS BIGINT) AS n_null_text,
+       CAST(count(*) FILTER (WHERE text IS NOT NULL AND length(text) <= 10) AS BIGINT) AS n_short,
+       CAST(count(*) FILTER (WHERE length(text) > 10 AND length(trim(text, ' ')) = 0) AS BIGINT) AS n_blank_kept,
+       CAST(count(*) FILTER (WHERE length(text) > 10) AS BIGINT) AS n_kept,
+       CAST(count(*) FILTER (WHERE length(text) > 10 AND is_fillable = 'Fillable PDF.') AS BIGINT) AS n_positive
+FROM doc_records"""
+
+REINDEXED_DOCUMENTS_SQL = """
+SELECT pdf_id, from_page, pdf_url, num_pages, num_pages_scraped, is_fillable, text, scraped_at, shard
+FROM doc_records"""
+
+LABELLED_SPLIT_SQL = """
+SELECT pdf_id, CAST(CASE WHEN is_fillable = 'Fillable PDF.' THEN 1 ELSE 0 END AS INTEGER) AS label,
+       CASE WHEN substr(md5(CAST(pdf_id AS VARCHAR) || ':100'), 1, 4) >= 'b333' THEN 'test' ELSE 'train' END AS split
+FROM doc_records WHERE text IS NOT NULL AND length(text) > 10"""

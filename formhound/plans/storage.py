@@ -60,3 +60,12 @@ def newest_page_fetches(spark: SparkSession, data_dir: str, table_path: str | No
     merge.upsert(spark, path, ok, PAGE_KEY, PAGE_ORDER)
     return merge.upsert(spark, path, ok, PAGE_KEY, PAGE_ORDER)
 
+
+
+# Reference SQL (DuckDB dialect): newest extraction per address.
+UPSERTED_DOCUMENTS_SQL = """
+SELECT pdf_url, pdf_id, from_page, num_pages, num_pages_scraped, is_fillable, text, scraped_at
+FROM (SELECT *, row_number() OVER (PARTITION BY pdf_url
+                                   ORDER BY scraped_at DESC, pdf_id DESC, from_page DESC, num_pages DESC,
+                                            num_pages_scraped DESC, is_fillable DESC, text DESC) AS rn
+      FROM doc_records) WHERE rn = 1"""

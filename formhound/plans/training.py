@@ -146,3 +146,10 @@ def reload_check(spark: SparkSession, data_dir: str) -> DataFrame:
     before = model.predict(fitted, keyed).select("_row", "pdf_id", F.col("prob").alias("prob_before"))
     after = model.predict(reloaded, keyed).select("_row", F.col("prob").alias("prob_after"))
     return before.join(after, "_row").select("pdf_id", "prob_before", "prob_after")
+
+
+# Reference SQL (DuckDB dialect) for the fixed-size coefficient listing.
+ASCENDING_COEFFICIENTS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY coefficient, bucket) AS INTEGER) AS position, bucket, coefficient
+FROM (SELECT bucket, any_value(coefficient) AS coefficient FROM model_weights
+      WHERE model_version = 'v1' AND bucket >= 0 GROUP BY bucket)"""
