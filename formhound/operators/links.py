@@ -53,10 +53,12 @@ def site_scope(sites: DataFrame, default_words=DEFAULT_SKIP_WORDS) -> DataFrame:
     NULL means the default list; entries are trimmed and lower-cased and empty ones ignored.
     """
     default = F.array(*[F.lit(w) for w in default_words])
-    words = F.coalesce(F.col("skip_words"), default)
+    given = F.col("skip_words") if "skip_words" in sites.columns else F.lit(None).cast("array<string>")
+    words = F.coalesce(given, default)
     clean = F.filter(F.transform(words, lambda w: F.lower(F.trim(w))), lambda w: w.isNotNull() & (F.length(w) > 0))
-    return sites.select("site_id", F.lower(F.col("host")).alias("scope_host"), clean.alias("skip_list"),
-                        "page_budget", "pdf_budget")
+    budgets = [F.col(c) if c in sites.columns else F.lit(None).cast("int").alias(c)
+               for c in ("page_budget", "pdf_budget")]
+    return sites.select("site_id", F.lower(F.col("host")).alias("scope_host"), clean.alias("skip_list"), *budgets)
 
 
 def on_site(url: Column, scope_host: Column) -> Column:

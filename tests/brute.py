@@ -61,3 +61,76 @@ def score(text: str, stop: set[str], intercept: float, coef: list[float], idf: l
     for b, c in counts(text, stop, len(coef)).items():
         z += coef[b] * (c * idf[b])
     return 1.0 / (1.0 + math.exp(-z))
+
+
+# ---- links and crawl ----------------------------------------------------------------
+
+from urllib.parse import urljoin, urlsplit  # noqa: E402
+
+DEFAULT_SKIP = ["department", "spec", "council", "please", "311", "phone", "press", "release", "news"]
+_ANCHOR = re.compile(r"""(?i)<a\s(?:[^>]*?\s)?href\s*=\s*("[^"]*"|'[^']*')""")
+
+
+def normalize(url: str, web_only: bool = True):
+    s = urlsplit(url)
+    if not s.scheme or not s.netloc or (web_only and s.scheme.lower() not in ("http", "https")):
+        return None
+    query = ("?" + s.query) if "?" in url.split("#", 1)[0] else ""
+    return f"{s.scheme.lower()}://{s.netloc.lower()}{s.path or '/'}{query}"
+
+
+def page_links(html: str, base: str) -> list[str]:
+    visible = re.sub(r"(?s)<!--.*?(-->|$)", "", html)
+    visible = re.sub(r"(?is)<script\b.*?(</script\s*>|$)", "", visible)
+    out = []
+    for m in _ANCHOR.finditer(visible):
+        href = m.group(1)[1:-1].replace("&amp;", "&")
+        u = normalize(urljoin(base, href))
+        if u is not None and u not in out:
+            out.append(u)
+    return out
+
+
+def host(url: str) -> str:
+    return urlsplit(url).hostname or ""
+
+
+def is_pdf(url: str) -> bool:
+    return urlsplit(url).path.lower().endswith(".pdf")
+
+
+def crawl(sites, pages, use_budget=True):
+    """Plain breadth-first crawl. sites: dicts; pages: (page_id, site_id, url, fetched_at, status, html)."""
+    latest = {}
+    for pid, _sid, url, ts, status, html in pages:
+        if status == 200 and html is not None:
+            a = normalize(url, web_only=False)
+            if a is not None and (a not in latest or (ts, pid) > latest[a][0]):
+                latest[a] = ((ts, pid), url, html)
+    links = {a: page_links(h, u) for a, (_, u, h) in latest.items()}
+    out = {}
+    for s in sites:
+        words = s["skip_words"] if s["skip_words"] is not None else DEFAULT_SKIP
+        words = [w.strip(" ").lower() for w in words if w is not None and w.strip(" ")]
+        seed = normalize(s["seed_url"], web_only=False)
+        depth = {}
+        if seed in latest:
+            depth[seed] = 0
+            frontier = [seed]
+            d = 0
+            while frontier:
+                nxt = []
+                for page in frontier:
+                    for u in links[page]:
+                        if is_pdf(u) or host(u) != s["host"].lower() or any(w in u.lower() for w in words):
+                            continue
+                        if u in latest and u not in depth:
+                            depth[u] = d + 1
+                            nxt.append(u)
+                frontier = nxt
+                d += 1
+        reached = sorted(depth.items(), key=lambda kv: (kv[1], kv[0]))
+        if use_budget and s["page_budget"] is not None:
+            reached = reached[: s["page_budget"]]
+        out[s["site_id"]] = (dict(reached), words)
+    return out, links, latest
