@@ -8,6 +8,7 @@ a range-partitioned prefix sum rather than a single-partition window.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,25 +17,42 @@ from formhound.operators.ordering import with_running_sums
 SCORE_DECIMALS = 12
 
 
+# Up to this many distinct scores, running counts use one ordered window; the
+# count is measured first, so larger tables always take the distributed path.
+SINGLE_TASK_THRESHOLDS = 2_000_000
+
+
 def threshold_counts(scored: DataFrame, prob_col: str = "prob", label_col: str = "label",
-                     decimals: int | None = SCORE_DECIMALS) -> DataFrame:
-    """(threshold, pos, neg, tp, fp, seq, total_pos, total_neg) per distinct score, highest first (seq 1).
+                     decimals: int | None = SCORE_DECIMALS,
+                     single_task_limit: int = SINGLE_TASK_THRESHOLDS) -> DataFrame:
+    """(threshold, pos, neg, tp, fp, seq, total_pos, total_neg, n_thresholds) per distinct score.
 
-    tp and fp count positives and negatives scoring at or above the threshold.
+    Highest score first (seq 1); tp and fp count positives and negatives
+    scoring at or above the threshold.
     """
     prob = F.round(F.col(prob_col), decimals) if decimals is not None else F.col(prob_col)
     per_score = (scored.select(prob.alias("threshold"), F.col(label_col).alias("_label"))
                        .groupBy("threshold")
-                       .agg(F.count_if(F.col("_label") == 1).alias("pos"), F.count_if(F.col("_label") != 1).alias("neg"))
-                       .withColumn("one", F.lit(1)))
-    running = with_running_sums(per_score, [F.desc("threshold")], ["pos", "neg", "one"])
-    # Two class totals: a scalar result, read once.
-    totals = per_score.agg(F.sum("pos").alias("total_pos"), F.sum("neg").alias("total_neg")).first()
-    total_pos, total_neg = int(totals["total_pos"] or 0), int(totals["total_neg"] or 0)
+                       .agg(F.count_if(F.col("_label") == 1).alias("pos"),
+                            F.count_if(F.col("_label") != 1).alias("neg"))
+                       .persist(StorageLevel.MEMORY_AND_DISK))
+    # Class totals and the number of thresholds: one row, read once.
+    stats = per_score.agg(F.sum("pos").alias("total_pos"), F.sum("neg").alias("total_neg"),
+                          F.count(F.lit(1)).alias("n")).first()
+    total_pos, total_neg, n = int(stats["total_pos"] or 0), int(stats["total_neg"] or 0), int(stats["n"])
+    if n <= single_task_limit:
+        upto = Window.orderBy(F.desc("threshold")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        running = per_score.select("threshold", "pos", "neg", F.sum("pos").over(upto).alias("pos_cum"),
+                                   F.sum("neg").over(upto).alias("neg_cum"),
+                                   F.row_number().over(Window.orderBy(F.desc("threshold"))).alias("one_cum"))
+    else:
+        running = with_running_sums(per_score.withColumn("one", F.lit(1)), [F.desc("threshold")],
+                                    ["pos", "neg", "one"])
     return running.select("threshold", "pos", "neg", F.col("pos_cum").alias("tp"), F.col("neg_cum").alias("fp"),
                           F.col("one_cum").cast("int").alias("seq"),
                           F.lit(total_pos).cast("bigint").alias("total_pos"),
-                          F.lit(total_neg).cast("bigint").alias("total_neg"))
+                          F.lit(total_neg).cast("bigint").alias("total_neg"),
+                          F.lit(n).cast("int").alias("n_thresholds"))
 
 
 def _ratio(num, den):
@@ -45,9 +63,9 @@ def roc_curve(counts: DataFrame) -> DataFrame:
     """(seq, FPR, TPR): (0, 0) first, one point per threshold, then (1, 1)."""
     points = counts.select("seq", _ratio(F.col("fp"), F.col("total_neg")).alias("FPR"),
                            _ratio(F.col("tp"), F.col("total_pos")).alias("TPR"))
-    last = counts.agg((F.coalesce(F.max("seq"), F.lit(0)) + 1).cast("int").alias("seq"))
-    ends = (counts.sparkSession.createDataFrame([(0, 0.0, 0.0)], "seq int, FPR double, TPR double")
-                  .unionByName(last.select("seq", F.lit(1.0).alias("FPR"), F.lit(1.0).alias("TPR"))))
+    first = counts.select("n_thresholds").first()
+    n = first[0] if first else 0
+    ends = counts.sparkSession.createDataFrame([(0, 0.0, 0.0), (n + 1, 1.0, 1.0)], "seq int, FPR double, TPR double")
     return ends.unionByName(points)
 
 

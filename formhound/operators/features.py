@@ -10,13 +10,13 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+from pyspark.ml.feature import RegexTokenizer, StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from formhound.config import MIN_DOC_FREQ, NUM_FEATURES
 from formhound.functions.hashing import bucket_entries, with_term_counts
-from formhound.functions.text import tokens, without_words
 
 # A stop list longer than this is almost certainly a wrong table, not a word list.
 MAX_STOP_WORDS = 100_000
@@ -32,20 +32,28 @@ def load_stop_words(stop_words: DataFrame, word_col: str = "word") -> list[str]:
 
 
 def tokenize(df: DataFrame, text_col: str = "text", out_col: str = "tokens") -> DataFrame:
-    return df.withColumn(out_col, tokens(F.col(text_col)))
+    """Lower-case word tokens: split at every character that is not an ASCII letter, digit or underscore.
+
+    Spark ML's ``RegexTokenizer`` runs as compiled JVM code, faster than the
+    same rule written as array expressions (``functions.text.tokens``).
+    """
+    return RegexTokenizer(inputCol=text_col, outputCol=out_col, pattern="\\W", toLowercase=True,
+                          minTokenLength=1).transform(df)
 
 
 def remove_stop_words(df: DataFrame, words: Sequence[str], tokens_col: str = "tokens",
                       out_col: str = "filtered") -> DataFrame:
-    return df.withColumn(out_col, without_words(F.col(tokens_col), words))
+    """Drop tokens equal to a stop word (a hash-set lookup per token); order and repeats are kept."""
+    return StopWordsRemover(inputCol=tokens_col, outputCol=out_col, stopWords=list(words),
+                            caseSensitive=True).transform(df)
 
 
 def term_counts(df: DataFrame, words: Sequence[str], text_col: str = "text", out_col: str = "term_counts",
                 num_features: int = NUM_FEATURES) -> DataFrame:
-    """Tokenise, drop stop words and hash ``text`` into bucket counts in one pass."""
-    tmp = "_filtered_tokens"
-    with_tokens = df.withColumn(tmp, without_words(tokens(F.col(text_col)), words))
-    return with_term_counts(with_tokens, tmp, out_col, num_features).drop(tmp)
+    """Tokenise, drop stop words and hash ``text`` into bucket counts in one narrow pass."""
+    tok, kept = "_tokens", "_filtered_tokens"
+    filtered = remove_stop_words(tokenize(df, text_col, tok), words, tok, kept)
+    return with_term_counts(filtered, kept, out_col, num_features).drop(tok, kept)
 
 
 def explode_term_counts(df: DataFrame, keep: Sequence[str], counts_col: str = "term_counts") -> DataFrame:

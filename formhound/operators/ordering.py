@@ -32,7 +32,9 @@ def with_global_position(df: DataFrame, order: Sequence[Column], position_col: s
     Ties in ``order`` are numbered in an arbitrary but consistent way.
     """
     n = _partitions(df, num_partitions)
-    ranged = (df.repartitionByRange(n, *order)
+    # The input is read twice (range sampling, then the shuffle); keep it rather than recompute it.
+    source = df.persist(StorageLevel.MEMORY_AND_DISK)
+    ranged = (source.repartitionByRange(n, *order)
                 .sortWithinPartitions(*order)
                 .withColumn("_pid", F.spark_partition_id())
                 .withColumn("_local", F.monotonically_increasing_id().bitwiseAND((1 << _LOCAL_BITS) - 1)))
@@ -69,7 +71,8 @@ def with_running_sums(df: DataFrame, order: Sequence[Column], sums: Sequence[str
     partitions (one row per partition, broadcast back).
     """
     n = _partitions(df, num_partitions)
-    ranged = (df.repartitionByRange(n, *order)
+    source = df.persist(StorageLevel.MEMORY_AND_DISK)
+    ranged = (source.repartitionByRange(n, *order)
                 .withColumn("_pid", F.spark_partition_id())
                 .persist(StorageLevel.MEMORY_AND_DISK))
     local = Window.partitionBy("_pid").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)

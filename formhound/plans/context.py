@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from formhound.operators.features import load_stop_words
+from formhound.operators.partitioning import spread_for_cpu
 from formhound.operators.scoring import SavedClassifier, load_saved_classifier
 from formhound.sources.tables import load_documents, read_table
 
@@ -19,6 +20,11 @@ def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_documents(spark, data_dir)
 
 
+def text_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The document table spread over all cores, for jobs that tokenise or score text."""
+    return spread_for_cpu(load_documents(spark, data_dir))
+
+
 def stop_words(spark: SparkSession, data_dir: str) -> list[str]:
     key = _key(spark, "stop", data_dir)
     if key not in _cache:

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formhound.operators import crawl, links
+from formhound.operators.partitioning import spread_for_cpu
 from formhound.sources.tables import read_table
 
 
 def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "crawled_pages")
+    return spread_for_cpu(read_table(spark, data_dir, "crawled_pages"))
 
 
 def _sites(spark: SparkSession, data_dir: str) -> DataFrame:

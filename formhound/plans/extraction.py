@@ -7,16 +7,17 @@ from pyspark.sql import functions as F
 
 from formhound.functions import urls
 from formhound.operators import extract, links
+from formhound.operators.partitioning import spread_for_cpu
 from formhound.sources.tables import read_table
 
 
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "pdf_files")
+    return spread_for_cpu(read_table(spark, data_dir, "pdf_files"))
 
 
 def linked_content(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every PDF link found on stored pages with the bytes of its latest download."""
-    found = links.extract_links(read_table(spark, data_dir, "crawled_pages"))
+    found = links.extract_links(spread_for_cpu(read_table(spark, data_dir, "crawled_pages")))
     pdf_links = found.where(urls.is_pdf(F.col("url"))).select(F.col("url").alias("pdf_url"))
     return extract.attach_content(pdf_links, _files(spark, data_dir))
 

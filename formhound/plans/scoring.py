@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from formhound.config import FILLABLE, SCORE_MIN_LENGTH, TRAIN_MIN_LENGTH
 from formhound.functions.text import longer_than
 from formhound.operators import clean, features, ordering, scoring
-from formhound.plans.context import classifier, documents, stop_words
+from formhound.plans.context import classifier, stop_words, text_documents
 from formhound.sources.report import REPORT_COLUMNS
 
 RANK_ORDER_TAIL = ["from_page", "pdf_url", "num_pages", "num_pages_scraped", "is_fillable", "prediction"]
@@ -18,7 +18,7 @@ RANK_ORDER_TAIL = ["from_page", "pdf_url", "num_pages", "num_pages_scraped", "is
 def scored_documents(spark: SparkSession, data_dir: str, min_length: int = SCORE_MIN_LENGTH,
                      version: str = "v1") -> DataFrame:
     """Cleaned documents scored with a saved classifier and its saved IDF."""
-    docs = clean.filter_min_length(documents(spark, data_dir), min_length)
+    docs = clean.filter_min_length(text_documents(spark, data_dir), min_length)
     return scoring.score_documents(docs, classifier(spark, data_dir, version), stop_words(spark, data_dir))
 
 
@@ -93,7 +93,7 @@ def host_of(url_col: str):
 
 def site_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per host: documents, failures, kept rows, fillable files, predicted forms and mean score."""
-    docs = documents(spark, data_dir).withColumn("host", host_of("pdf_url"))
+    docs = text_documents(spark, data_dir).withColumn("host", host_of("pdf_url"))
     kept = longer_than(F.col("text"), SCORE_MIN_LENGTH)
     model = classifier(spark, data_dir, "v1")
     # Score only kept rows; the others carry a NULL probability.
@@ -114,7 +114,7 @@ def site_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refit_idf_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Saved-model scores next to scores with IDF refitted on the batch, and their difference."""
-    docs = clean.filter_min_length(documents(spark, data_dir), SCORE_MIN_LENGTH)
+    docs = clean.filter_min_length(text_documents(spark, data_dir), SCORE_MIN_LENGTH)
     model = classifier(spark, data_dir, "v1")
     counted = features.term_counts(docs, stop_words(spark, data_dir), "text", "_tc").persist(
         StorageLevel.MEMORY_AND_DISK)
@@ -127,7 +127,7 @@ def refit_idf_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refit_idf_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranked report when IDF is refitted on the batch being scored."""
-    docs = clean.filter_min_length(documents(spark, data_dir), SCORE_MIN_LENGTH)
+    docs = clean.filter_min_length(text_documents(spark, data_dir), SCORE_MIN_LENGTH)
     model = classifier(spark, data_dir, "v1")
     counted = features.term_counts(docs, stop_words(spark, data_dir), "text", "_tc").persist(
         StorageLevel.MEMORY_AND_DISK)
@@ -140,7 +140,7 @@ def refit_idf_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def held_out_preview(spark: SparkSession, data_dir: str, n: int = 50, width: int = 40) -> DataFrame:
     """The first ``n`` held-out rows by pdf_id: shortened text, label and saved-model score."""
-    docs = clean.filter_min_length(documents(spark, data_dir), TRAIN_MIN_LENGTH)
+    docs = clean.filter_min_length(text_documents(spark, data_dir), TRAIN_MIN_LENGTH)
     test = docs.where(clean.held_out_expr(F.col("pdf_id")))
     head = test.orderBy("pdf_id", "text").limit(n)
     scored = scoring.score_documents(head, classifier(spark, data_dir, "v1"), stop_words(spark, data_dir))

@@ -10,22 +10,21 @@ from pyspark.sql import functions as F
 
 from formhound.config import SCORE_MIN_LENGTH, TRAIN_MIN_LENGTH
 from formhound.functions.hashing import double_array_literal, with_term_counts
-from formhound.functions.text import tokens, without_words
 from formhound.operators import clean, evaluate, features, model
-from formhound.plans.context import classifier, documents, stop_words
+from formhound.plans.context import classifier, stop_words, text_documents
 from formhound.session import scratch_path
 from formhound.sources.tables import read_table
 
 
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
-    docs = clean.drop_null_text(documents(spark, data_dir))
-    return docs.select("pdf_id", tokens(F.col("text")).alias("tokens"))
+    docs = clean.drop_null_text(text_documents(spark, data_dir)).select("pdf_id", "text")
+    return features.tokenize(docs).select("pdf_id", "tokens")
 
 
 def filtered_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
-    docs = clean.drop_null_text(documents(spark, data_dir))
-    words = stop_words(spark, data_dir)
-    return docs.select("pdf_id", without_words(tokens(F.col("text")), words).alias("filtered"))
+    docs = clean.drop_null_text(text_documents(spark, data_dir)).select("pdf_id", "text")
+    filtered = features.remove_stop_words(features.tokenize(docs), stop_words(spark, data_dir))
+    return filtered.select("pdf_id", "filtered")
 
 
 def _distinct_documents(counted: DataFrame) -> DataFrame:
@@ -35,13 +34,13 @@ def _distinct_documents(counted: DataFrame) -> DataFrame:
 
 def hashed_term_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """(pdf_id, bucket, tf) for every distinct document text and bucket it uses."""
-    docs = clean.drop_null_text(documents(spark, data_dir)).select("pdf_id", "text")
+    docs = clean.drop_null_text(text_documents(spark, data_dir)).select("pdf_id", "text")
     counted = features.term_counts(docs, stop_words(spark, data_dir))
     return features.explode_term_counts(_distinct_documents(counted), ["pdf_id"])
 
 
 def _training_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    docs = clean.clean_for_training(documents(spark, data_dir)).select("pdf_id", "text")
+    docs = clean.clean_for_training(text_documents(spark, data_dir)).select("pdf_id", "text")
     return features.term_counts(docs, stop_words(spark, data_dir))
 
 
@@ -67,9 +66,9 @@ def train_fitted_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def strongest_form_terms(spark: SparkSession, data_dir: str, k: int = 50, min_doc_freq: int = 5) -> DataFrame:
     """Corpus terms (in at least ``min_doc_freq`` scored documents) whose bucket weighs most toward 'form'."""
-    docs = clean.clean_for_scoring(documents(spark, data_dir))
-    words = stop_words(spark, data_dir)
-    per_doc = docs.select(F.explode(F.array_distinct(without_words(tokens(F.col("text")), words))).alias("term"))
+    docs = clean.clean_for_scoring(text_documents(spark, data_dir))
+    filtered = features.remove_stop_words(features.tokenize(docs.select("text")), stop_words(spark, data_dir))
+    per_doc = filtered.select(F.explode(F.array_distinct("filtered")).alias("term"))
     freq = per_doc.groupBy("term").agg(F.count(F.lit(1)).alias("doc_freq")).where(F.col("doc_freq") >= min_doc_freq)
     saved = classifier(spark, data_dir, "v1")
     bucketed = with_term_counts(freq.withColumn("_one", F.array("term")), "_one", "_tc", saved.num_features)
@@ -102,7 +101,7 @@ class TrainingRun:
 
 
 def labelled_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    docs = clean.clean_for_training(documents(spark, data_dir))
+    docs = clean.clean_for_training(text_documents(spark, data_dir))
     return clean.derive_label(docs).select("pdf_id", "text", "label")
 
 

@@ -30,6 +30,10 @@ def test_auc_matches_pair_counting(spark):
     assert abs(auc - _pairs_auc(rows)) < 1e-12
     approx = evaluate.area_under_roc_binned(df).first().auc_approx
     assert abs(approx - auc) < 0.005
+    distributed = evaluate.threshold_counts(df, single_task_limit=0)
+    assert abs(evaluate.area_under_roc(distributed).first().auc - auc) < 1e-12
+    same = sorted(tuple(r) for r in distributed.collect()) == sorted(tuple(r) for r in counts.collect())
+    assert same
 
 
 def test_one_class_gives_null_auc(spark):
