@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formhound.functions import urls
@@ -159,12 +159,9 @@ def crawl(sites: DataFrame, pages: DataFrame, state_dir: str | None = None, max_
         reached_next = (result.page_links_from(frontier).where(F.col("target_fetched"))
                               .select("site_id", "url").distinct()
                               .join(visited, ["site_id", "url"], "left_anti"))
-        # Count rows while writing, so finding the last level costs no extra job.
-        size = Observation(f"crawl_level_{depth + 1}")
-        reached_next.observe(size, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(
-            level_path(depth + 1))
+        reached_next.write.mode("overwrite").parquet(level_path(depth + 1))
         depth += 1
-        last_empty = size.get["rows"] == 0
+        last_empty = spark.read.schema(_LEVEL_SCHEMA).parquet(level_path(depth)).isEmpty()
     result.reached = visited_until(depth)
     return result
 
