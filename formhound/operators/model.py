@@ -63,3 +63,12 @@ def coefficients(model: PipelineModel) -> DataFrame:
     lr = model.stages[-1]
     values = [(-1, float(lr.intercept))] + [(i, float(v)) for i, v in enumerate(lr.coefficients.toArray())]
     return SparkSession.getActiveSession().createDataFrame(values, "bucket int, coefficient double")
+
+
+def sorted_coefficients(model: PipelineModel) -> DataFrame:
+    """All classifier weights, smallest first, with a 1-based position (a fixed-size table)."""
+    from pyspark.sql import Window
+
+    weights = coefficients(model).where(F.col("bucket") >= 0)
+    order = Window.orderBy(F.asc("coefficient"), F.asc("bucket"))
+    return weights.select(F.row_number().over(order).cast("int").alias("position"), "bucket", "coefficient")

@@ -85,3 +85,8 @@ def with_running_sums(df: DataFrame, order: Sequence[Column], sums: Sequence[str
     for c in sums:
         out = out.withColumn(f"{c}_cum", F.col(f"{c}_cum") + F.col(f"_{c}_offset"))
     return out.drop("_pid", *[f"_{c}_offset" for c in sums])
+
+
+def first_rows(df: DataFrame, n: int, order: Sequence[Column]) -> DataFrame:
+    """The first ``n`` rows in a total order, for inspection; no position column."""
+    return df.orderBy(*order).limit(n)

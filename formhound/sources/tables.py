@@ -58,3 +58,9 @@ def conform_documents(df: DataFrame) -> DataFrame:
 def load_documents(spark: SparkSession, data_dir: str, name: str = "doc_records") -> DataFrame:
     """The document table keyed by ``pdf_id``, stored index removed, declared types."""
     return conform_documents(read_table(spark, data_dir, name))
+
+
+def sql_view(df: DataFrame, name: str, query: str | None = None) -> DataFrame:
+    """Register ``df`` as the temporary view ``name`` and, if given, run ``query`` over it."""
+    df.createOrReplaceTempView(name)
+    return df.sparkSession.sql(query) if query else df
