@@ -97,3 +97,41 @@ def contains_any(url: Column, words: Column) -> Column:
     """The lower-cased address contains one of ``words`` (already lower-case) as a substring."""
     low = F.lower(url)
     return F.exists(words, lambda w: F.instr(low, w) > 0)
+
+
+def base_parts(base: Column) -> Column:
+    """struct(scheme, auth, path, query) of an absolute address, parsed once per page."""
+    return F.struct(_part(base, 1).alias("scheme"), _part(base, 3).alias("auth"), _part(base, 4).alias("path"),
+                    _part(base, 5).alias("query"), (_part(base, 2) != "").alias("has_auth"))
+
+
+def resolve_normalized(href: Column, base: Column, web_only: bool = True) -> Column:
+    """``normalize(resolve(href, base_url))`` where ``base`` is ``base_parts(base_url)``.
+
+    Builds the normalised address from known parts instead of re-parsing the
+    resolved string, so a typical relative link costs three regular
+    expression matches rather than a dozen.
+    """
+    absolute = href.rlike(_HAS_SCHEME)
+    network = href.startswith("//")
+    target = F.when(absolute, href).otherwise(F.concat(base["scheme"], F.lit(":"), href))
+    parsed = absolute | network
+    h_path = F.regexp_extract(href, r"^([^?#]*)", 1)
+    h_query = F.regexp_extract(href, r"^[^?#]*(\?[^#]*)", 1)
+    base_dir = F.when(base["path"] == "", F.lit("/")).otherwise(F.regexp_extract(base["path"], r"^(.*/)", 1))
+    keeps_base_path = (href == "") | href.startswith("#") | href.startswith("?")
+
+    scheme = F.lower(F.when(absolute, _part(target, 1)).otherwise(base["scheme"]))
+    auth = F.lower(F.when(parsed, _part(target, 3)).otherwise(base["auth"]))
+    path_ = (F.when(parsed, _part(target, 4))
+              .when(keeps_base_path, base["path"])
+              .when(href.startswith("/"), remove_dot_segments(h_path))
+              .otherwise(remove_dot_segments(F.concat(base_dir, h_path))))
+    query = (F.when(parsed, _part(target, 5))
+              .when((href == "") | href.startswith("#"), base["query"])
+              .otherwise(h_query))
+    ok = F.when(parsed, target.rlike(_URL) & (_part(target, 2) != "")).otherwise(base["has_auth"]) & (auth != "")
+    if web_only:
+        ok = ok & scheme.isin("http", "https")
+    out = F.concat(scheme, F.lit("://"), auth, F.when(path_ == "", F.lit("/")).otherwise(path_), query)
+    return F.when(ok, out)

@@ -27,8 +27,9 @@ def explode_links(pages: DataFrame, keep: list[str], base_col: str = "url", html
     without any such link keeps one row with a NULL link. Repeats are kept.
     """
     explode = F.explode_outer if outer else F.explode
-    hrefs = pages.select(*keep, F.col(base_col).alias("_base"), explode(urls.anchor_hrefs(F.col(html_col))).alias("_href"))
-    resolved = hrefs.withColumn(out_col, urls.normalize(urls.resolve(F.col("_href"), F.col("_base"))))
+    hrefs = pages.select(*keep, urls.base_parts(F.col(base_col)).alias("_base"),
+                         explode(urls.anchor_hrefs(F.col(html_col))).alias("_href"))
+    resolved = hrefs.withColumn(out_col, urls.resolve_normalized(F.col("_href"), F.col("_base")))
     if outer:
         # A page whose anchors all fail to resolve still keeps one NULL row.
         return resolved.drop("_href", "_base")

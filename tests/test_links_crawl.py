@@ -34,6 +34,8 @@ def test_resolution_matches_urljoin(spark):
     df = spark.createDataFrame([(h,) for h in hrefs], "href string")
     got = [r.u for r in df.select(urls.normalize(urls.resolve(F.col("href"), F.lit(base))).alias("u")).collect()]
     assert got == [brute.normalize(urljoin(base, h)) for h in hrefs]
+    direct = df.select(urls.resolve_normalized(F.col("href"), urls.base_parts(F.lit(base))).alias("u")).collect()
+    assert [r.u for r in direct] == got
 
 
 def test_anchor_rules(spark):
