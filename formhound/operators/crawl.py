@@ -156,9 +156,11 @@ def crawl(sites: DataFrame, pages: DataFrame, state_dir: str | None = None, max_
             full = (visited.groupBy("site_id").agg(F.count(F.lit(1)).alias("_n"))
                            .join(budgets, "site_id").where(F.col("_n") >= F.col("page_budget")))
             frontier = frontier.join(full, "site_id", "left_anti")
-        reached_next = (result.page_links_from(frontier).where(F.col("target_fetched"))
-                              .select("site_id", "url").distinct()
-                              .join(visited, ["site_id", "url"], "left_anti"))
+        candidates = result.page_links_from(frontier).where(F.col("target_fetched")).select("site_id", "url").distinct()
+        # Find the candidates already visited with a semi join whose small side is the candidate set, so
+        # adaptive execution can broadcast it and scan the growing visited set without shuffling it.
+        seen = visited.select("site_id", "url").join(candidates, ["site_id", "url"], "left_semi")
+        reached_next = candidates.join(seen, ["site_id", "url"], "left_anti")
         reached_next.write.mode("overwrite").parquet(level_path(depth + 1))
         depth += 1
         last_empty = spark.read.schema(_LEVEL_SCHEMA).parquet(level_path(depth)).isEmpty()
