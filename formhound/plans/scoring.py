@@ -146,3 +146,18 @@ def held_out_preview(spark: SparkSession, data_dir: str, n: int = 50, width: int
     scored = scoring.score_documents(head, classifier(spark, data_dir, "v1"), stop_words(spark, data_dir))
     return scored.select("pdf_id", F.substring("text", 1, width).alias("snippet"),
                          clean.label_expr(F.col("is_fillable")).alias("label"), "prob")
+
+
+def version_comparison(spark: SparkSession, data_dir: str, current: str = "v1", candidate: str = "v2") -> DataFrame:
+    """Every cleaned document scored by two saved model versions from one pass of tokenising and hashing.
+
+    (pdf_id, pdf_url, prob_current, prob_candidate, delta = candidate - current); large deltas show where
+    a new model version would reorder the report.
+    """
+    docs = clean.filter_min_length(text_documents(spark, data_dir), SCORE_MIN_LENGTH)
+    counted = features.term_counts(docs, stop_words(spark, data_dir), "text", "_tc")
+    first = scoring.apply_classifier(counted, classifier(spark, data_dir, current), "_tc")
+    first = first.select("pdf_id", "pdf_url", "_tc", F.col("prob").alias("prob_current"))
+    both = scoring.apply_classifier(first, classifier(spark, data_dir, candidate), "_tc")
+    return both.select("pdf_id", "pdf_url", "prob_current", F.col("prob").alias("prob_candidate"),
+                       (F.col("prob") - F.col("prob_current")).alias("delta"))

@@ -211,3 +211,27 @@ def test_latest_page_fetches_and_attach(spark, folder):
             links |= {u for u in brute.page_links(html, url) if brute.is_pdf(u)}
     attached = {r.pdf_url: r.file_id for r in extraction.linked_content(spark, d).collect()}
     assert attached == {u: (latest[u][1] if u in latest else None) for u in links}
+
+
+def test_compare_model_versions(spark):
+    con, d = _con("odd")
+    stop = {r[0] for r in con.execute(f"select word from '{d}/stop_words.parquet'").fetchall()}
+    weights = {}
+    for v in ("v1", "v2"):
+        coef, idf, b0 = [0.0] * 10000, [0.0] * 10000, 0.0
+        for b, i, c in con.execute(f"select bucket, any_value(idf), any_value(coefficient) from "
+                                   f"'{d}/model_weights.parquet' where model_version='{v}' group by bucket").fetchall():
+            if b == -1:
+                b0 = c
+            else:
+                coef[b], idf[b] = c, (i or 0.0)
+        weights[v] = (b0, coef, idf)
+    rows = con.execute(f"select pdf_id, text from '{d}/doc_records.parquet' where length(text) > 20").fetchall()
+    expected = Counter()
+    for pid, text in rows:
+        a = brute.score(text, stop, weights["v1"][0], weights["v1"][1], weights["v1"][2])
+        b = brute.score(text, stop, weights["v2"][0], weights["v2"][1], weights["v2"][2])
+        expected[(pid, round(a, 9), round(b, 9))] += 1
+    got = scoring.version_comparison(spark, d).collect()
+    assert Counter((r.pdf_id, round(r.prob_current, 9), round(r.prob_candidate, 9)) for r in got) == expected
+    assert all(abs(r.delta - (r.prob_candidate - r.prob_current)) < 1e-12 for r in got)
