@@ -1,6 +1,6 @@
 """Constants that fix the meaning of the workload.
 
-Each value here is part of the data contract: changing one changes results.
+Each value here is part of the data format or the scoring rules: changing one changes results.
 """
 
 # Label value the extractor writes for a PDF with editable fields, and the one for a PDF without.

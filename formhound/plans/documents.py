@@ -72,7 +72,7 @@ def labelled_split(spark: SparkSession, data_dir: str) -> DataFrame:
                           clean.split_name(F.col("pdf_id")).alias("split"))
 
 
-# Reference SQL (DuckDB dialect, tables as views under their own names) stating
+# Expected-result SQL (DuckDB dialect, tables as views under their own names) stating
 # what the jobs above return; the tests compare each job with its statement.
 
 DOCUMENTS_WITH_TEXT_SQL = "SELECT pdf_id, pdf_url, text FROM doc_records WHERE text IS NOT NULL"

@@ -62,7 +62,7 @@ def newest_page_fetches(spark: SparkSession, data_dir: str, table_path: str | No
 
 
 
-# Reference SQL (DuckDB dialect): newest extraction per address.
+# Expected-result SQL (DuckDB dialect): newest extraction per address.
 UPSERTED_DOCUMENTS_SQL = """
 SELECT pdf_url, pdf_id, from_page, num_pages, num_pages_scraped, is_fillable, text, scraped_at
 FROM (SELECT *, row_number() OVER (PARTITION BY pdf_url

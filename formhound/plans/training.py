@@ -147,7 +147,7 @@ def reload_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return before.join(after, "_row").select("pdf_id", "prob_before", "prob_after")
 
 
-# Reference SQL (DuckDB dialect) for the fixed-size coefficient listing.
+# Expected-result SQL (DuckDB dialect) for the fixed-size coefficient listing.
 ASCENDING_COEFFICIENTS_SQL = """
 SELECT CAST(row_number() OVER (ORDER BY coefficient, bucket) AS INTEGER) AS position, bucket, coefficient
 FROM (SELECT bucket, any_value(coefficient) AS coefficient FROM model_weights

@@ -1,4 +1,4 @@
-"""Run a reference SQL statement in DuckDB over a data folder and compare it with a Spark result."""
+"""Run an expected-result SQL statement in DuckDB over a data folder and compare it with a Spark result."""
 
 from __future__ import annotations
 
