@@ -12,6 +12,7 @@ and stored next to the levels so a resumed crawl does not parse HTML again.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,10 +52,40 @@ def seed_address(seed_url):
     return urls.normalize(seed_url, web_only=False)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+class _StateFolder:
+    """Named tables below one folder; every write goes to a new folder, so nothing is ever overwritten.
+
+    A table counts once its write has committed (Spark's ``_SUCCESS`` marker).
+    Folders left by an interrupted write are ignored and never deleted.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root = spark, root
+        jvm = spark.sparkContext._jvm
+        self._path = jvm.org.apache.hadoop.fs.Path
+        self._fs = self._path(root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+    def _attempts(self, name: str) -> list[str]:
+        root = self._path(self.root)
+        if not self._fs.exists(root):
+            return []
+        found = []
+        for status in self._fs.listStatus(root):
+            folder = status.getPath().getName()
+            if folder.startswith(f"{name}.") and self._fs.exists(self._path(status.getPath(), "_SUCCESS")):
+                found.append(folder)
+        return sorted(found)
+
+    def committed(self, name: str) -> bool:
+        return bool(self._attempts(name))
+
+    def path_of(self, name: str) -> str:
+        return f"{self.root}/{self._attempts(name)[0]}"
+
+    def read_or_write(self, name: str, make) -> DataFrame:
+        if not self.committed(name):
+            make().write.mode("errorifexists").parquet(f"{self.root}/{name}.{uuid.uuid4().hex[:12]}")
+        return self.spark.read.parquet(self.path_of(name))
 
 
 @dataclass
@@ -118,37 +149,29 @@ def crawl(sites: DataFrame, pages: DataFrame, state_dir: str | None = None, max_
     spark = sites.sparkSession
     state = (state_dir or scratch_path(spark, "crawl")).rstrip("/")
     scope = site_scope(sites)
-    links_path, edges_path, pdf_path = f"{state}/links", f"{state}/edges", f"{state}/pdf_links"
-    if not _exists(spark, f"{links_path}/_SUCCESS"):
-        address_links(latest_fetches(pages)).write.mode("overwrite").parquet(links_path)
-    links = spark.read.parquet(links_path)
-    if not _exists(spark, f"{edges_path}/_SUCCESS"):
-        scoped_edges(links, scope).write.mode("overwrite").parquet(edges_path)
-    if not _exists(spark, f"{pdf_path}/_SUCCESS"):
-        (links.where(F.col("is_pdf")).select(F.col("address").alias("from_page"), F.col("url").alias("pdf_url"))
-              .write.mode("overwrite").parquet(pdf_path))
-    result = Crawl(None, spark.read.parquet(edges_path), spark.read.parquet(pdf_path), scope)
-
-    def level_path(d: int) -> str:
-        return f"{state}/levels/depth={d}"
-
-    if not _exists(spark, f"{level_path(0)}/_SUCCESS"):
-        seeds = sites.select("site_id", seed_address(F.col("seed_url")).alias("url"))
+    store = _StateFolder(spark, state)
+    links = store.read_or_write("links", lambda: address_links(latest_fetches(pages)))
+    edges = store.read_or_write("edges", lambda: scoped_edges(links, scope))
+    pdf_links = store.read_or_write("pdf_links", lambda: links.where(F.col("is_pdf")).select(
+        F.col("address").alias("from_page"), F.col("url").alias("pdf_url")))
+    result = Crawl(None, edges, pdf_links, scope)
+
+    def seeds() -> DataFrame:
+        starts = sites.select("site_id", seed_address(F.col("seed_url")).alias("url"))
         fetched = links.select(F.col("address").alias("url")).distinct()
-        seeds.join(fetched, "url", "left_semi").write.mode("overwrite").parquet(level_path(0))
-    depth = 0
-    while _exists(spark, f"{level_path(depth + 1)}/_SUCCESS"):
-        depth += 1
+        return starts.join(fetched, "url", "left_semi").withColumn("depth", F.lit(0))
+
+    levels = [store.read_or_write("level-0", seeds)]
+    while store.committed(f"level-{len(levels)}"):
+        levels.append(store.read_or_write(f"level-{len(levels)}", None))
+    depth = len(levels) - 1
 
     def visited_until(d: int) -> DataFrame:
-        # Explicit paths and schema: no schema inference and no listing of later levels.
-        paths = [level_path(i) for i in range(d + 1)]
-        return (spark.read.schema(_LEVEL_SCHEMA).option("basePath", f"{state}/levels").parquet(*paths)
-                     .select("site_id", "url", "depth"))
+        return spark.read.schema(_LEVEL_SCHEMA).parquet(*[store.path_of(f"level-{i}") for i in range(d + 1)])
 
     budgets = scope.where(F.col("page_budget").isNotNull()).select("site_id", "page_budget")
     any_budget = stop_at_budget and not budgets.isEmpty()
-    last_empty = depth > 0 and spark.read.parquet(level_path(depth)).isEmpty()
+    last_empty = depth > 0 and levels[-1].isEmpty()
     while not last_empty and (max_depth is None or depth < max_depth):
         visited = visited_until(depth)
         frontier = visited.where(F.col("depth") == depth)
@@ -160,10 +183,10 @@ def crawl(sites: DataFrame, pages: DataFrame, state_dir: str | None = None, max_
         # Find the candidates already visited with a semi join whose small side is the candidate set, so
         # adaptive execution can broadcast it and scan the growing visited set without shuffling it.
         seen = visited.select("site_id", "url").join(candidates, ["site_id", "url"], "left_semi")
-        reached_next = candidates.join(seen, ["site_id", "url"], "left_anti")
-        reached_next.write.mode("overwrite").parquet(level_path(depth + 1))
+        reached_next = candidates.join(seen, ["site_id", "url"], "left_anti").withColumn("depth", F.lit(depth + 1))
+        written = store.read_or_write(f"level-{depth + 1}", lambda: reached_next)
         depth += 1
-        last_empty = spark.read.schema(_LEVEL_SCHEMA).parquet(level_path(depth)).isEmpty()
+        last_empty = written.isEmpty()
     result.reached = visited_until(depth)
     return result
 

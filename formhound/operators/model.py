@@ -48,7 +48,7 @@ def predict(model: PipelineModel, df: DataFrame) -> DataFrame:
 
 
 def save(model: PipelineModel, path: str) -> None:
-    model.write().overwrite().save(path)
+    model.write().save(path)
 
 
 def load(path: str) -> PipelineModel:

@@ -105,8 +105,14 @@ def labelled_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean.derive_label(docs).select("pdf_id", "text", "label")
 
 
-def train(spark: SparkSession, data_dir: str, model_path: str | None = None) -> TrainingRun:
-    """Clean, label and split; fit the whole pipeline on training rows; score held-out rows; save."""
+def train(spark: SparkSession, data_dir: str, model_path: str | None = None,
+          metrics_path: str | None = None) -> TrainingRun:
+    """Clean, label and split; fit the whole pipeline on training rows; score held-out rows; save.
+
+    The fitted pipeline (stop list and IDF included) is saved at ``model_path``;
+    ROC, precision-recall and F-measure tables of the training rows are written
+    as Parquet below ``metrics_path`` (default: ``<model_path>-metrics``).
+    """
     rows = labelled_training_rows(spark, data_dir)
     train_rows, test_rows = clean.train_test_split(rows)
     fitted = model.fit(train_rows, stop_words(spark, data_dir))
@@ -115,8 +121,12 @@ def train(spark: SparkSession, data_dir: str, model_path: str | None = None) ->
     held_out = model.predict(fitted, test_rows).select("pdf_id", F.col("label").cast("int").alias("label"), "prob")
     on_train = model.predict(fitted, train_rows).select("label", "prob")
     counts = evaluate.threshold_counts(on_train)
-    return TrainingRun(fitted, held_out, evaluate.roc_curve(counts), evaluate.pr_curve(counts),
-                       evaluate.f_measure(counts), path)
+    run = TrainingRun(fitted, held_out, evaluate.roc_curve(counts), evaluate.pr_curve(counts),
+                      evaluate.f_measure(counts), path)
+    metrics = (metrics_path or f"{path.rstrip('/')}-metrics").rstrip("/")
+    for name, table in (("roc", run.roc), ("pr", run.pr), ("f_measure", run.f_measure)):
+        table.write.mode("errorifexists").parquet(f"{metrics}/{name}")
+    return run
 
 
 def held_out_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -74,6 +74,7 @@ def test_saved_pipeline_scores_exactly_as_before(spark):
 def test_training_run_reports_curves_and_saves(spark):
     run = training.train(spark, data_dir("sf0.001"))
     assert os.path.isdir(run.model_path.replace("file:", ""))
+    assert os.path.isdir(run.model_path.replace("file:", "") + "-metrics/roc")
     assert run.roc.count() >= 2 and run.pr.count() >= 2 and run.f_measure.count() >= 1
     held = run.held_out.collect()
     assert held and all(0.0 <= r.prob <= 1.0 for r in held)
