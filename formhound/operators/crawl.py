@@ -56,7 +56,8 @@ class _StateFolder:
     """Named tables below one folder; every write goes to a new folder, so nothing is ever overwritten.
 
     A table counts once its write has committed (Spark's ``_SUCCESS`` marker).
-    Folders left by an interrupted write are ignored and never deleted.
+    Folders left by an interrupted write are ignored and never deleted. The
+    folder is listed once; later lookups use the index kept here.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -64,27 +65,25 @@ class _StateFolder:
         jvm = spark.sparkContext._jvm
         self._path = jvm.org.apache.hadoop.fs.Path
         self._fs = self._path(root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-    def _attempts(self, name: str) -> list[str]:
-        root = self._path(self.root)
-        if not self._fs.exists(root):
-            return []
-        found = []
-        for status in self._fs.listStatus(root):
-            folder = status.getPath().getName()
-            if folder.startswith(f"{name}.") and self._fs.exists(self._path(status.getPath(), "_SUCCESS")):
-                found.append(folder)
-        return sorted(found)
+        self._index: dict[str, str] = {}
+        if self._fs.exists(self._path(root)):
+            for status in sorted(self._fs.listStatus(self._path(root)), key=lambda st: st.getPath().getName()):
+                folder = status.getPath().getName()
+                name = folder.rsplit(".", 1)[0]
+                if name not in self._index and self._fs.exists(self._path(status.getPath(), "_SUCCESS")):
+                    self._index[name] = folder
 
     def committed(self, name: str) -> bool:
-        return bool(self._attempts(name))
+        return name in self._index
 
     def path_of(self, name: str) -> str:
-        return f"{self.root}/{self._attempts(name)[0]}"
+        return f"{self.root}/{self._index[name]}"
 
     def read_or_write(self, name: str, make) -> DataFrame:
-        if not self.committed(name):
-            make().write.mode("errorifexists").parquet(f"{self.root}/{name}.{uuid.uuid4().hex[:12]}")
+        if name not in self._index:
+            folder = f"{name}.{uuid.uuid4().hex[:12]}"
+            make().write.mode("errorifexists").parquet(f"{self.root}/{folder}")
+            self._index[name] = folder
         return self.spark.read.parquet(self.path_of(name))
 
 
