@@ -8,7 +8,6 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from formhound.config import SCORE_MIN_LENGTH, TRAIN_MIN_LENGTH
 from formhound.functions.hashing import double_array_literal, with_term_counts
 from formhound.operators import clean, evaluate, features, model
 from formhound.plans.context import classifier, stop_words, text_documents

@@ -1,6 +1,5 @@
 """Whole jobs against plain-Python versions over the small and the odd tables."""
 
-import math
 from collections import Counter, defaultdict
 
 import duckdb
