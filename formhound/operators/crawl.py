@@ -151,8 +151,7 @@ def crawl(sites: DataFrame, pages: DataFrame, state_dir: str | None = None, max_
     store = _StateFolder(spark, state)
     links = store.read_or_write("links", lambda: address_links(latest_fetches(pages)))
     edges = store.read_or_write("edges", lambda: scoped_edges(links, scope))
-    pdf_links = store.read_or_write("pdf_links", lambda: links.where(F.col("is_pdf")).select(
-        F.col("address").alias("from_page"), F.col("url").alias("pdf_url")))
+    pdf_links = links.where(F.col("is_pdf")).select(F.col("address").alias("from_page"), F.col("url").alias("pdf_url"))
     result = Crawl(None, edges, pdf_links, scope)
 
     def seeds() -> DataFrame:
@@ -170,10 +169,10 @@ def crawl(sites: DataFrame, pages: DataFrame, state_dir: str | None = None, max_
 
     budgets = scope.where(F.col("page_budget").isNotNull()).select("site_id", "page_budget")
     any_budget = stop_at_budget and not budgets.isEmpty()
-    last_empty = depth > 0 and levels[-1].isEmpty()
+    frontier = levels[-1]
+    last_empty = depth > 0 and frontier.isEmpty()
     while not last_empty and (max_depth is None or depth < max_depth):
         visited = visited_until(depth)
-        frontier = visited.where(F.col("depth") == depth)
         if any_budget:
             full = (visited.groupBy("site_id").agg(F.count(F.lit(1)).alias("_n"))
                            .join(budgets, "site_id").where(F.col("_n") >= F.col("page_budget")))
@@ -183,9 +182,9 @@ def crawl(sites: DataFrame, pages: DataFrame, state_dir: str | None = None, max_
         # adaptive execution can broadcast it and scan the growing visited set without shuffling it.
         seen = visited.select("site_id", "url").join(candidates, ["site_id", "url"], "left_semi")
         reached_next = candidates.join(seen, ["site_id", "url"], "left_anti").withColumn("depth", F.lit(depth + 1))
-        written = store.read_or_write(f"level-{depth + 1}", lambda: reached_next)
+        frontier = store.read_or_write(f"level-{depth + 1}", lambda: reached_next)
         depth += 1
-        last_empty = written.isEmpty()
+        last_empty = frontier.isEmpty()
     result.reached = visited_until(depth)
     return result
 
