@@ -14,14 +14,19 @@ NON_WORD = "[^A-Za-z0-9_]+"
 def tokens(text: Column) -> Column:
     """Lower-case word tokens of ``text``: split at every non-word character, empty pieces dropped.
 
-    Same result as Spark ML's ``RegexTokenizer(pattern="\\\\W")``, but as a plain
-    expression so it stays inside whole-stage code generation.
+    Same result as Spark ML's ``RegexTokenizer`` with pattern ``\\W``, as a plain column expression
+    for places that need one. The array filter runs interpreted, so the jobs themselves tokenise with
+    ``operators.features.tokenize``, which is faster.
     """
     return F.filter(F.split(F.lower(text), NON_WORD, -1), lambda t: F.length(t) > 0)
 
 
 def without_words(token_list: Column, words: Sequence[str]) -> Column:
-    """Drop every token equal to one of ``words``; order and repeats of the rest are kept."""
+    """Drop every token equal to one of ``words``; order and repeats of the rest are kept.
+
+    Each token is compared with every word, so for long lists prefer
+    ``operators.features.remove_stop_words`` (a hash-set lookup).
+    """
     if not words:
         return token_list
     stop = F.array(*[F.lit(w) for w in sorted(set(words))])

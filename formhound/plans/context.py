@@ -1,4 +1,9 @@
-"""Shared loading for jobs: document table, stop list and saved classifiers, read once per session."""
+"""Shared loading for jobs: document table, stop list and saved classifiers.
+
+The stop list and saved classifiers are small, fixed-size tables; they are
+read once per session and data folder and kept here. Use a new session (or
+folder) after replacing those tables.
+"""
 
 from __future__ import annotations
 
