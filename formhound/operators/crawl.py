@@ -1,13 +1,16 @@
 """Breadth-first crawl of every site over a table of stored pages.
 
 The crawl runs all sites at once, one level per iteration: the frontier is
-joined to the link table, scope rules are applied, and addresses already
-reached are removed with an anti join. Each finished level is written as its
-own Parquet folder below ``state_dir``; a stopped crawl resumes from the last
-level whose write committed, and the lineage of every level is one read.
+joined to the in-scope edge table, and addresses already reached are removed.
+Each finished level is written as its own Parquet folder below ``state_dir``
+(a fresh folder per write, never overwritten); a stopped crawl resumes from
+the last level whose write committed, and the lineage of every level is one
+read.
 
 Links are extracted once, from the latest successful fetch of each address,
-and stored next to the levels so a resumed crawl does not parse HTML again.
+and scope rules (host, skip words, fetched target) are joined onto them
+before the loop, so a resumed crawl does not parse HTML again and no level
+re-applies the rules.
 """
 
 from __future__ import annotations
@@ -93,7 +96,7 @@ class Crawl:
 
     reached: DataFrame   # (site_id, url, depth): pages with a successful fetch
     edges: DataFrame     # (site_id, from_page, url, target_fetched): in-scope page links per crawling site
-    pdf_links: DataFrame # (from_page, pdf_url): PDF links of every fetched address
+    pdf_links: DataFrame  # (from_page, pdf_url): PDF links of every fetched address
     scope: DataFrame     # per-site host, effective skip list and budgets
 
     def page_links_from(self, pages: DataFrame) -> DataFrame:
