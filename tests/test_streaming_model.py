@@ -80,3 +80,16 @@ def test_training_run_reports_curves_and_saves(spark):
     assert held and all(0.0 <= r.prob <= 1.0 for r in held)
     coefficients = training.fitted_coefficients(spark, data_dir("sf0.001"))
     assert coefficients.count() == 10001
+
+
+def test_pdf_link_stream_with_expiring_state(spark, scratch):
+    from formhound.streaming import common
+    from formhound.streaming import links as stream_links
+
+    pages = common.parquet_stream(spark, data_dir("odd") + "/crawled_pages.parquet")
+    found = stream_links.pdf_links(pages, dedup_within="30 days")
+    common.run_until_drained(found, scratch + "/sink", scratch + "/ck")
+    got = [r.pdf_url for r in spark.read.parquet(scratch + "/sink").collect()]
+    batch = links.extract_links(read_table(spark, data_dir("odd"), "crawled_pages")).where(urls.is_pdf(F.col("url")))
+    assert len(got) == len(set(got))
+    assert set(got) == {r.url for r in batch.select("url").distinct().collect()}
