@@ -48,7 +48,7 @@ def address_links(latest: DataFrame) -> DataFrame:
                         urls.is_pdf(F.col("link")).alias("is_pdf"), urls.host(F.col("link")).alias("url_host"))
 
 
-_LEVEL_SCHEMA = "site_id bigint, url string, depth int"
+_LEVEL_SCHEMA = "site_id BIGINT, url STRING, depth INT"
 
 
 def seed_address(seed_url):
@@ -89,6 +89,30 @@ class _StateFolder:
             self._index[name] = folder
         return self.spark.read.parquet(self.path_of(name))
 
+    def bucketed(self, name: str, make, buckets: int, keys: list[str], schema: str) -> str:
+        """Write (or find) ``name`` as Parquet bucketed on ``keys``; returns a session table over it.
+
+        The table is external: dropping it removes only the catalog entry.
+        Joins on ``keys`` then read it without a shuffle.
+        """
+        if name not in self._index:
+            folder = f"{name}.{uuid.uuid4().hex[:12]}-b{buckets}"
+            (make().write.mode("errorifexists").bucketBy(buckets, *keys).sortBy(*keys)
+                   .option("path", f"{self.root}/{folder}").saveAsTable(_table_name(folder)))
+            self._index[name] = folder
+            return _table_name(folder)
+        folder = self._index[name]
+        table = _table_name(folder)
+        if not self.spark.catalog.tableExists(table):
+            stored = int(folder.rsplit("-b", 1)[1]) if "-b" in folder else buckets
+            self.spark.sql(f"CREATE TABLE {table} ({schema}) USING parquet CLUSTERED BY ({', '.join(keys)}) "
+                           f"SORTED BY ({', '.join(keys)}) INTO {stored} BUCKETS LOCATION '{self.root}/{folder}'")
+        return table
+
+
+def _table_name(folder: str) -> str:
+    return "formhound_crawl_" + "".join(ch if ch.isalnum() else "_" for ch in folder)
+
 
 @dataclass
 class Crawl:
@@ -162,32 +186,39 @@ def crawl(sites: DataFrame, pages: DataFrame, state_dir: str | None = None, max_
         fetched = links.select(F.col("address").alias("url")).distinct()
         return starts.join(fetched, "url", "left_semi").withColumn("depth", F.lit(0))
 
-    levels = [store.read_or_write("level-0", seeds)]
-    while store.committed(f"level-{len(levels)}"):
-        levels.append(store.read_or_write(f"level-{len(levels)}", None))
-    depth = len(levels) - 1
+    # Levels are bucketed on (site_id, url): checking candidates against every earlier level then reads
+    # each level in place, and only the candidate set is shuffled.
+    buckets = max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
+    keys = ["site_id", "url"]
+    tables = [store.bucketed("level-0", seeds, buckets, keys, _LEVEL_SCHEMA)]
+    while store.committed(f"level-{len(tables)}"):
+        tables.append(store.bucketed(f"level-{len(tables)}", None, buckets, keys, _LEVEL_SCHEMA))
+    depth = len(tables) - 1
 
     def visited_until(d: int) -> DataFrame:
         return spark.read.schema(_LEVEL_SCHEMA).parquet(*[store.path_of(f"level-{i}") for i in range(d + 1)])
 
     budgets = scope.where(F.col("page_budget").isNotNull()).select("site_id", "page_budget")
     any_budget = stop_at_budget and not budgets.isEmpty()
-    frontier = levels[-1]
+    frontier = spark.table(tables[-1])
     last_empty = depth > 0 and frontier.isEmpty()
     while not last_empty and (max_depth is None or depth < max_depth):
-        visited = visited_until(depth)
         if any_budget:
-            full = (visited.groupBy("site_id").agg(F.count(F.lit(1)).alias("_n"))
-                           .join(budgets, "site_id").where(F.col("_n") >= F.col("page_budget")))
+            full = (visited_until(depth).groupBy("site_id").agg(F.count(F.lit(1)).alias("_n"))
+                                        .join(budgets, "site_id").where(F.col("_n") >= F.col("page_budget")))
             frontier = frontier.join(full, "site_id", "left_anti")
-        candidates = result.page_links_from(frontier).where(F.col("target_fetched")).select("site_id", "url").distinct()
-        # Find the candidates already visited with a semi join whose small side is the candidate set, so
-        # adaptive execution can broadcast it and scan the growing visited set without shuffling it.
-        seen = visited.select("site_id", "url").join(candidates, ["site_id", "url"], "left_semi")
-        reached_next = candidates.join(seen, ["site_id", "url"], "left_anti").withColumn("depth", F.lit(depth + 1))
-        frontier = store.read_or_write(f"level-{depth + 1}", lambda: reached_next)
+        candidates = result.page_links_from(frontier).where(F.col("target_fetched")).select(*keys).distinct()
+        seen = None
+        for table in tables:
+            hits = spark.table(table).select(*keys).join(candidates, keys, "left_semi")
+            seen = hits if seen is None else seen.unionByName(hits)
+        reached_next = candidates.join(seen, keys, "left_anti").withColumn("depth", F.lit(depth + 1))
+        tables.append(store.bucketed(f"level-{depth + 1}", lambda: reached_next, buckets, keys, _LEVEL_SCHEMA))
+        frontier = spark.table(tables[-1])
         depth += 1
         last_empty = frontier.isEmpty()
+    for table in tables:
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
     result.reached = visited_until(depth)
     return result
 
