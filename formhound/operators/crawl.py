@@ -69,6 +69,7 @@ class _StateFolder:
         self._path = jvm.org.apache.hadoop.fs.Path
         self._fs = self._path(root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         self._index: dict[str, str] = {}
+        self._tables: set[str] = set()
         if self._fs.exists(self._path(root)):
             for status in sorted(self._fs.listStatus(self._path(root)), key=lambda st: st.getPath().getName()):
                 folder = status.getPath().getName()
@@ -89,6 +90,15 @@ class _StateFolder:
             self._index[name] = folder
         return self.spark.read.parquet(self.path_of(name))
 
+    def size_of(self, name: str) -> int:
+        return int(self._fs.getContentSummary(self._path(self.path_of(name))).getLength())
+
+    def drop_tables(self) -> None:
+        """Forget the catalog entries made for bucketed tables; their files stay."""
+        for table in self._tables:
+            self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+        self._tables.clear()
+
     def bucketed(self, name: str, make, buckets: int, keys: list[str], schema: str) -> str:
         """Write (or find) ``name`` as Parquet bucketed on ``keys``; returns a session table over it.
 
@@ -100,6 +110,7 @@ class _StateFolder:
             (make().write.mode("errorifexists").bucketBy(buckets, *keys).sortBy(*keys)
                    .option("path", f"{self.root}/{folder}").saveAsTable(_table_name(folder)))
             self._index[name] = folder
+            self._tables.add(_table_name(folder))
             return _table_name(folder)
         folder = self._index[name]
         table = _table_name(folder)
@@ -107,6 +118,7 @@ class _StateFolder:
             stored = int(folder.rsplit("-b", 1)[1]) if "-b" in folder else buckets
             self.spark.sql(f"CREATE TABLE {table} ({schema}) USING parquet CLUSTERED BY ({', '.join(keys)}) "
                            f"SORTED BY ({', '.join(keys)}) INTO {stored} BUCKETS LOCATION '{self.root}/{folder}'")
+        self._tables.add(table)
         return table
 
 
@@ -163,14 +175,20 @@ def scoped_edges(links: DataFrame, scope: DataFrame) -> DataFrame:
                             F.coalesce("target_fetched", F.lit(False)).alias("target_fetched")))
 
 
+# Link tables larger than this on disk get bucketed crawl levels.
+BUCKETED_LEVELS_MIN_BYTES = 1 << 30
+
+
 def crawl(sites: DataFrame, pages: DataFrame, state_dir: str | None = None, max_depth: int | None = None,
-          stop_at_budget: bool = True) -> Crawl:
+          stop_at_budget: bool = True, bucketed_levels: bool | None = None) -> Crawl:
     """Walk every site breadth-first from its seed; returns all reached pages with their depth.
 
     ``state_dir`` holds the link tables and one folder per finished level;
     pass the same folder again to resume. With ``stop_at_budget`` a site stops
     expanding once it has reached ``page_budget`` pages, since deeper pages
     could not be kept. ``max_depth`` stops every site after that level.
+    ``bucketed_levels`` forces or forbids bucketed level tables; by default
+    they are used when the link table exceeds ``BUCKETED_LEVELS_MIN_BYTES``.
     """
     spark = sites.sparkSession
     state = (state_dir or scratch_path(spark, "crawl")).rstrip("/")
@@ -186,21 +204,43 @@ def crawl(sites: DataFrame, pages: DataFrame, state_dir: str | None = None, max_
         fetched = links.select(F.col("address").alias("url")).distinct()
         return starts.join(fetched, "url", "left_semi").withColumn("depth", F.lit(0))
 
-    # Levels are bucketed on (site_id, url): checking candidates against every earlier level then reads
-    # each level in place, and only the candidate set is shuffled.
-    buckets = max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
     keys = ["site_id", "url"]
-    tables = [store.bucketed("level-0", seeds, buckets, keys, _LEVEL_SCHEMA)]
-    while store.committed(f"level-{len(tables)}"):
-        tables.append(store.bucketed(f"level-{len(tables)}", None, buckets, keys, _LEVEL_SCHEMA))
-    depth = len(tables) - 1
+    if store.committed("level-0"):
+        bucketed = "-b" in store.path_of("level-0").rsplit("/", 1)[1]
+    elif bucketed_levels is not None:
+        bucketed = bucketed_levels
+    else:
+        bucketed = store.size_of("links") > BUCKETED_LEVELS_MIN_BYTES
+    # Bucketed levels (large crawls): checking candidates against earlier levels reads every level in
+    # place and shuffles only the candidates. Plain levels (small crawls): one semi join whose small
+    # candidate side adaptive execution can broadcast, which is cheaper when everything is small.
+    buckets = max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
+
+    def level(d: int, make) -> DataFrame:
+        if bucketed:
+            return spark.table(store.bucketed(f"level-{d}", make, buckets, keys, _LEVEL_SCHEMA))
+        return store.read_or_write(f"level-{d}", make)
 
     def visited_until(d: int) -> DataFrame:
         return spark.read.schema(_LEVEL_SCHEMA).parquet(*[store.path_of(f"level-{i}") for i in range(d + 1)])
 
+    def already_seen(candidates: DataFrame, d: int) -> DataFrame:
+        if not bucketed:
+            return visited_until(d).select(*keys).join(candidates, keys, "left_semi")
+        parts = [level(i, None).select(*keys).join(candidates, keys, "left_semi") for i in range(d + 1)]
+        seen = parts[0]
+        for part in parts[1:]:
+            seen = seen.unionByName(part)
+        return seen
+
+    frontier = level(0, seeds)
+    depth = 0
+    while store.committed(f"level-{depth + 1}"):
+        depth += 1
+        frontier = level(depth, None)
+
     budgets = scope.where(F.col("page_budget").isNotNull()).select("site_id", "page_budget")
     any_budget = stop_at_budget and not budgets.isEmpty()
-    frontier = spark.table(tables[-1])
     last_empty = depth > 0 and frontier.isEmpty()
     while not last_empty and (max_depth is None or depth < max_depth):
         if any_budget:
@@ -208,17 +248,12 @@ def crawl(sites: DataFrame, pages: DataFrame, state_dir: str | None = None, max_
                                         .join(budgets, "site_id").where(F.col("_n") >= F.col("page_budget")))
             frontier = frontier.join(full, "site_id", "left_anti")
         candidates = result.page_links_from(frontier).where(F.col("target_fetched")).select(*keys).distinct()
-        seen = None
-        for table in tables:
-            hits = spark.table(table).select(*keys).join(candidates, keys, "left_semi")
-            seen = hits if seen is None else seen.unionByName(hits)
-        reached_next = candidates.join(seen, keys, "left_anti").withColumn("depth", F.lit(depth + 1))
-        tables.append(store.bucketed(f"level-{depth + 1}", lambda: reached_next, buckets, keys, _LEVEL_SCHEMA))
-        frontier = spark.table(tables[-1])
+        reached_next = (candidates.join(already_seen(candidates, depth), keys, "left_anti")
+                                  .withColumn("depth", F.lit(depth + 1)))
+        frontier = level(depth + 1, lambda: reached_next)
         depth += 1
         last_empty = frontier.isEmpty()
-    for table in tables:
-        spark.sql(f"DROP TABLE IF EXISTS {table}")
+    store.drop_tables()
     result.reached = visited_until(depth)
     return result
 

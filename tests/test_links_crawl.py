@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from formhound.functions import urls
 from formhound.operators import crawl, links
 from formhound.plans import crawling
+from formhound.sources.tables import read_table
 from tests import brute
 from tests.conftest import data_dir
 
@@ -88,6 +89,9 @@ def test_crawl_matches_python(spark, folder, scratch):
     got = {(r.site_id, r.url): r.depth for r in result.within_page_budget().collect()}
     expected = {(sid, u): d for sid, (reached, _) in plain.items() for u, d in reached.items()}
     assert got == expected
+    forced = crawl.crawl(read_table(spark, data_dir(folder), "sites"), read_table(spark, data_dir(folder),
+                         "crawled_pages"), scratch + "/bucketed", bucketed_levels=True)
+    assert {(r.site_id, r.url): r.depth for r in forced.within_page_budget().collect()} == expected
 
     # PDF links with referrer and budgets
     expected_pdf = {}
@@ -124,7 +128,8 @@ def test_crawl_matches_python(spark, folder, scratch):
     assert got_dead == expected_dead
 
 
-def test_crawl_cycles_missing_seed_and_resume(spark, scratch):
+@pytest.mark.parametrize("bucketed", [False, True])
+def test_crawl_cycles_missing_seed_and_resume(spark, scratch, bucketed):
     # made-up pages: a cycle a -> b -> a, a dead link, and a site whose seed was never fetched
     rows = [
         (1, 1, "https://s.example/", 200, '<a href="/b">b</a><a href="/gone">x</a>'),
@@ -139,10 +144,10 @@ def test_crawl_cycles_missing_seed_and_resume(spark, scratch):
                                                                      None)],
         "site_id long, host string, seed_url string, skip_words array<string>, page_budget int, pdf_budget int")
     state = scratch + "/state"
-    first = crawl.crawl(sites, pages, state, max_depth=1)
+    first = crawl.crawl(sites, pages, state, max_depth=1, bucketed_levels=bucketed)
     assert sorted((r.url, r.depth) for r in first.reached.collect()) == [("https://s.example/", 0),
                                                                          ("https://s.example/b", 1)]
-    resumed = crawl.crawl(sites, pages, state)
+    resumed = crawl.crawl(sites, pages, state, bucketed_levels=not bucketed)
     assert sorted((r.site_id, r.url, r.depth) for r in resumed.reached.collect()) == [
         (1, "https://s.example/", 0), (1, "https://s.example/b", 1), (1, "https://s.example/c", 2)]
     assert [(r.url, r.n_referrers) for r in crawl.dead_links(resumed).collect()] == [("https://s.example/gone", 1)]
