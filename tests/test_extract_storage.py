@@ -100,6 +100,7 @@ def test_document_shards_round_trip(spark, scratch):
 
 
 def test_ranked_csv_round_trip(spark, scratch):
+    # made-up report rows with awkward values
     rows = [(1, "https://a.example/p?x=1,2", 'u"q"', None, None, None, 1.0, 0.9),
             (2, "p", "u", 3, 3, "", 0.0, 0.1)]
     df = spark.createDataFrame(rows, report.REPORT_SCHEMA)
@@ -109,6 +110,7 @@ def test_ranked_csv_round_trip(spark, scratch):
 
 
 def test_upsert_is_order_free_and_idempotent(spark, scratch):
+    # made-up extraction rows: two versions of one address and an exact repeat of another
     rows = [("u1", 1, "2026-01-01", "old"), ("u1", 2, "2026-02-01", "new"), ("u2", 5, "2026-01-01", "only"),
             ("u2", 5, "2026-01-01", "only")]
     df = spark.createDataFrame(rows, "pdf_url string, pdf_id long, scraped_at string, text string")
