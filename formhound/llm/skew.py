@@ -21,3 +21,15 @@ def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], size: s
     common = found.where("_large").drop("_large")
     rest = found.where("_large is null").select(*rows.columns).join(groups.where(~large), list(keys))
     return common.unionByName(rest)
+
+
+def split_by_partner(rows: DataFrame, few: DataFrame, key: str, buckets: int = 2**20) -> tuple[DataFrame, DataFrame]:
+    """Split ``rows`` into those that may have a partner in ``few`` and those that surely have none.
+
+    Only the hash buckets that the keys of ``few`` fall into are broadcast, at most ``buckets`` integers. When few
+    rows have a partner, a join after this moves only these; when many have one, it moves all and stays right.
+    """
+    bucket = F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+    taken = F.broadcast(few.select(bucket.alias("_taken")).distinct())
+    marked = rows.join(taken, bucket == F.col("_taken"), "left")
+    return marked.where("_taken is not null").drop("_taken"), marked.where("_taken is null").drop("_taken")
