@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from formhound.llm.skew import join_groups
+from formhound.llm.skew import join_groups, split_by_partner
 from formhound.session import scratch_path
 
 DIGEST = ["text_sha256", "n_bytes", "check"]
@@ -68,13 +68,16 @@ def find_copies(documents: DataFrame, *, id_col: str = "doc_id", text_col: str =
 
 def drop_copies(documents: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", keep: str = "largest") -> DataFrame:
     """The input without copies: of equal texts, the row that ``find_copies`` keeps, with all its columns."""
-    found = find_copies(documents, id_col=id_col, text_col=text_col, keep=keep)
-    stay = found.where("kept").select(F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_text"))
-    marked = documents.withColumns({"_id": F.col(id_col).cast("long"), "_text": F.sha2(F.coalesce(F.col(text_col), F.lit("")), 256)})
-    first = Window.partitionBy("_id", "_text").orderBy("_id")
-    return (marked.join(stay.withColumnsRenamed({"_id": "_kept_id", "_text": "_kept_text"}),
-                        F.col("_id").eqNullSafe(F.col("_kept_id")) & (F.col("_text") == F.col("_kept_text")), "left_semi")
-            .withColumn("_place", F.row_number().over(first)).where("_place = 1").drop("_id", "_text", "_place"))
+    path = scratch_path(documents.sparkSession, "copies")
+    (find_copies(documents, id_col=id_col, text_col=text_col, keep=keep)
+     .groupBy(F.xxhash64("doc_id", "text_sha256").alias("_key")).agg(F.max("kept").alias("_stays"), F.count("*").alias("_n"))
+     .where("not _stays or _n > 1").write.parquet(path))
+    copies = documents.sparkSession.read.parquet(path)
+    key = F.xxhash64(F.col(id_col).cast("long"), F.sha2(F.coalesce(F.col(text_col), F.lit("")), 256))
+    near, rest = split_by_partner(documents.withColumn("_key", key), copies, "_key")
+    one = Window.partitionBy("_key").orderBy("_key")
+    kept = near.join(copies, "_key", "left").where("_stays is null or _stays").withColumn("_place", F.row_number().over(one))
+    return kept.where("_stays is null or _place = 1").drop("_stays", "_n", "_place").unionByName(rest).drop("_key")
 
 
 def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
