@@ -43,7 +43,7 @@ class WordIds:
     """
 
     def __init__(self, split: Callable[[str], list[str]], encode: Callable[[list[str]], list[list[int]]],
-                 most: int = 1_000_000):
+                 most: int = 400_000):
         self.split, self.encode, self.most = split, encode, most
         self.known: dict[str, bytes] = {}
 

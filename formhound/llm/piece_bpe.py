@@ -119,7 +119,7 @@ class PieceTable:
                 else:
                     known = fits.get((before, piece))
                     if known is None:
-                        if len(fits) > 1_000_000:
+                        if len(fits) > 400_000:
                             fits.clear()
                         known = fits[before, piece] = self._side_by_side(before, piece)
                     if known:

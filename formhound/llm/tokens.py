@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import re
 from functools import lru_cache
+from string import punctuation
 
 from formhound.llm.batches import WordIds
 
@@ -18,15 +19,19 @@ def words_without_space(text: str) -> list[str]:
 
 
 def words_with_space(text: str) -> list[str]:
-    """Cut before each single blank between two other characters, for byte-level tokenizers.
+    """Cut before each single blank and around each single line feed, for byte-level tokenizers.
 
-    These attach one blank to the word behind it; longer white space stays inside a piece, as its split
-    depends on what follows.
+    These attach one blank to the word behind it. Texts with other white space are cut only before single
+    blanks, as the split of longer white space depends on what follows.
     """
-    if "  " in text or "\n " in text or " \n" in text or text[:1] == " " or text[-1:] == " " or _RARE_SPACE.search(text):
+    if "  " in text or "\n " in text or " \n" in text or "\n\n" in text or text[:1].isspace() or text[-1:].isspace() or _RARE_SPACE.search(text):
         return _BEFORE_WORD.split(text)
-    first, *rest = text.split(" ")
-    return [first, *map(" ".__add__, rest)]
+    words: list[str] = []
+    for line in text.split("\n"):
+        first, *rest = line.split(" ")
+        words += "\n", first
+        words += map(" ".__add__, rest)
+    return words[1:]
 
 
 @lru_cache(maxsize=2)
@@ -41,7 +46,17 @@ def text_encoder(path: str) -> WordIds:
     tokenizer = Tokenizer.from_file(path)
     byte_level = isinstance(tokenizer.pre_tokenizer, pre_tokenizers.ByteLevel)
 
+    special = re.compile("|".join(re.escape(t.content) for t in tokenizer.get_added_tokens_decoder().values()) or "(?!)")
+
     def encode(words: list[str]) -> list[list[int]]:
-        return [x.ids for x in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        """Marks behind a word are never joined with it, so word and marks are encoded once each."""
+        stems = [w if special.search(w) else w.rstrip(punctuation) for w in words]
+        tails = [w[len(stem):] for w, stem in zip(words, stems)]
+        once = list({*stems, *tails})
+        ids = {w: x.ids for w, x in zip(once, tokenizer.encode_batch_fast(once, add_special_tokens=False))}
+        # A stem that does not end with a letter may share a run of marks with its tail.
+        split = [stem[-1:].isalpha() or not tail for stem, tail in zip(stems, tails)]
+        odd = iter(tokenizer.encode_batch_fast([w for w, cut in zip(words, split) if not cut], add_special_tokens=False))
+        return [ids[stem] + ids[tail] if cut else next(odd).ids for stem, tail, cut in zip(stems, tails, split)]
 
     return WordIds(words_with_space if byte_level else words_without_space, encode)
