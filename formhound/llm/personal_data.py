@@ -85,21 +85,27 @@ def _near_words(text: Column, entity: Column) -> Column:
                     place(F.filter(_located(behind, _WORD), lambda w: w["end"] < REACH), entity["end"]))
 
 
-def _revealing(near: DataFrame, documents: DataFrame, text_col: str, least: int) -> DataFrame:
-    """Disclosure of every pair of an entity and a word that share at least ``least`` different surroundings."""
-    pairs = (near.select("row", "value", "around", F.explode(F.array_distinct(F.col("words.word"))).alias("word"))
-             .groupBy("value", "word").agg(F.count_distinct("around").alias("places"), F.count_distinct("row").alias("both"))
+def _revealing(near: DataFrame, documents: DataFrame, text_col: str, least: int, threshold: float) -> DataFrame:
+    """Pairs of an entity and a word that share at least ``least`` different surroundings, with a disclosure from ``threshold`` on."""
+    total = documents.count()
+    words = near.select("row", "value", "around", F.explode(F.array_distinct(F.col("words.word"))).alias("word"))
+    pairs = (words.groupBy("value", "word").agg(F.count_distinct("around").alias("places"), F.count_distinct("row").alias("both"))
              .where(F.col("places") >= least))
     entities = near.groupBy("value").agg(F.count_distinct("row").alias("with_entity"))
+
+    def disclosure(with_word: str) -> Column:
+        return (F.log(F.col("both") * total / F.col(with_word) / F.col("with_entity"))
+                / F.greatest(F.log(total / F.col("with_entity")), F.lit(1e-9)))
+
+    # Rows near any entity are part of all rows with the word: common words fall below the threshold here already.
+    at_least = words.groupBy("word").agg(F.count_distinct("row").alias("seen"))
+    pairs = pairs.join(entities, "value").join(at_least, "word").where(disclosure("seen") >= threshold)
     text = F.lower(F.coalesce(F.col(text_col), F.lit("")))
-    words = documents.select(F.explode(F.array_distinct(F.split(text, r"\P{L}+"))).alias("word"))
-    likely, _ = split_by_partner(words, pairs.select("word").distinct(), "word")
+    everywhere = documents.select(F.explode(F.array_distinct(F.split(text, r"\P{L}+"))).alias("word"))
+    likely, _ = split_by_partner(everywhere, pairs.select("word").distinct(), "word")
     spread = likely.groupBy("word").agg(F.count("*").alias("with_word"))
-    total = documents.count()
-    return (pairs.join(entities, "value").join(spread, "word")
-            .withColumn("disclosure", F.log(F.col("both") * total / F.col("with_word") / F.col("with_entity"))
-                        / F.greatest(F.log(total / F.col("with_entity")), F.lit(1e-9)))
-            .select("value", "word", "disclosure"))
+    told = pairs.join(spread, "word").withColumn("disclosure", disclosure("with_word"))
+    return told.where(F.col("disclosure") >= threshold).select("value", "word", "disclosure")
 
 
 def find_personal_data(documents: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", generalise: float = 0.6,
@@ -120,7 +126,7 @@ def find_personal_data(documents: DataFrame, *, id_col: str = "doc_id", text_col
     stored = spark.read.parquet(path)
     near = (stored.where(F.size("near") > 0).select("row", F.explode("near").alias("near")).select("row", "near.*")
             .withColumn("around", F.xxhash64("words.word")))
-    told = _revealing(near, documents, text_col, least).where(F.col("disclosure") >= generalise)
+    told = _revealing(near, documents, text_col, least, generalise)
     terms = (near.select("row", "value", F.explode("words").alias("w")).withColumn("word", F.col("w.word")).join(told, ["value", "word"])
              .groupBy("row", F.col("w.start").alias("start"), F.col("w.end").alias("end"), "word").agg(F.max("disclosure").alias("disclosure"))
              .groupBy("row").agg(F.sort_array(F.collect_list(F.struct("start", "end", F.col("word").alias("value"), F.when(
