@@ -42,7 +42,7 @@ from formhound.session import scratch_path
 SIMILAR = 75  # least Jaccard similarity, in hundredths
 WORDS = 5
 LISTS, SAMPLE = 73, 4
-BLOCK = 256  # sets compared at once
+BLOCK = 128  # sets compared at once
 _SET = ["n", "total", "mix"]
 _ODD = np.uint64(0x9E3779B97F4A7C15)  # golden ratio times 2^64, a usual multiplier for hashes
 
@@ -57,7 +57,7 @@ LIGHT = max(n for n in range(1, 30) if sum(comb(n, s) for s in _subset_sizes(n,
 
 class _WordHashes(dict):
     def __missing__(self, word: bytes) -> int:
-        if len(self) > 1_000_000:
+        if len(self) > 300_000:
             self.clear()
         value = self[word] = xxhash.xxh64_intdigest(word)
         return value
@@ -168,27 +168,45 @@ def _links(documents: DataFrame, sets: DataFrame, classes: DataFrame, folder: st
     """Checked links between classes of equal sets that connect all that are similar."""
     spark = documents.sparkSession
     stored = lambda df, name: (df.write.parquet(f"{folder}/{name}"), spark.read.parquet(f"{folder}/{name}"))[1]
-    entries = (sets.join(classes.select(F.col("node").alias("row_key")), "row_key", "left_semi").dropDuplicates(["row_key"])
-               .select(F.col("row_key").alias("node"), F.explode("keys").alias("key")))
+    # Rows that repeat another one, or only its set, are few or narrow; the keys of all others stay where they are.
+    doubles = stored(join_groups(sets.select("row_key", *_SET), classes, _SET, "rows").groupBy("row_key").agg(
+        F.first("node").alias("node"), F.count("*").alias("n")).where("n > 1 or row_key != node").select("row_key", "node"), "doubles")
+    near, rest = split_by_partner(sets.select("row_key", "keys"), doubles, "row_key")
+    single = near.join(doubles, "row_key", "left").where("node is null or row_key = node").dropDuplicates(["row_key"]).drop("node")
+    entries = single.unionByName(rest).select(F.col("row_key").alias("node"), F.explode("keys").alias("key"))
     lists = stored(entries.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), "lists")
     met = stored(join_groups(entries, lists, ["key"], "n"), "met")
-    fame = met.groupBy("node").agg(F.sum("n").alias("fame"))
-    pivots = stored(met.join(fame, "node").groupBy("key", "n").agg(F.max(F.struct("fame", "node"))["node"].alias("pivot")), "pivots")
+    fame = stored(met.groupBy("node").agg(F.sum("n").alias("fame")), "fame")
+    pivots = stored(met.join(fame, "node").groupBy("key", "n").agg(F.max(F.struct("fame", "node")).alias("pivot")), "pivots")
     groups = stored(join_groups(met.select("key", "node"), pivots, ["key"], "n").select("pivot", "node").distinct(), "groups")
     nodes = groups.select("node").distinct()
     keyed = documents.select(_row_key(id_col, text_col).alias("row_key"), F.col(text_col).alias("text"))
     near, _ = split_by_partner(keyed, nodes.withColumnRenamed("node", "row_key"), "row_key")
-    whole = stored(near.join(nodes.withColumnRenamed("node", "row_key"), "row_key", "left_semi").dropDuplicates(["row_key"])
+    whole = stored(near.join(nodes.withColumnRenamed("node", "row_key"), "row_key").dropDuplicates(["row_key"])
                    .mapInArrow(_whole_sets, "node long, own binary"), "whole")
-    pairs = groups.where("pivot != node").join(whole, "node").join(whole.select(F.col("node").alias("pivot"), F.col("own").alias("other")), "pivot")
-    checked = stored(pairs.mapInArrow(_check_pairs, "pivot long, node long, linked boolean"), "checked")
-    # Groups in which some are not similar to the pivot: these strays meet all others there, block by block.
+
+    def check(pairs: DataFrame, name: str) -> DataFrame:
+        other = whole.select(F.col("node").alias("pivot"), F.col("own").alias("other"))
+        return stored(pairs.join(whole, "node").join(other, "pivot").mapInArrow(_check_pairs, "pivot long, node long, linked boolean"), name)
+
+    # First each set meets only its most popular pivot. Sets that this joins need no further check in other groups.
+    first = check(groups.groupBy("node").agg(F.max("pivot")["node"].alias("pivot")).where("pivot != node"), "first")
+    joined = first.where("linked").select("node", F.col("pivot").alias("label"))
+    label = lambda side: F.coalesce(F.col(f"{side}_label"), F.col(side))
+    known = stored(groups.select(F.col("pivot.node").alias("pivot"), "node").where("pivot != node")
+                   .join(joined.withColumnRenamed("label", "node_label"), "node", "left")
+                   .join(joined.select(F.col("node").alias("pivot"), F.col("label").alias("pivot_label")), "pivot", "left")
+                   .join(first.select("pivot", "node", F.col("linked").alias("found")), ["pivot", "node"], "left")
+                   .select("pivot", "node", ((label("pivot") == label("node")) | F.coalesce("found", F.lit(False))).alias("linked"), "found"), "known")
+    checked = stored(check(known.where("not linked and found is null").select("pivot", "node"), "second")
+                     .unionByName(known.where("linked or found is not null").select("pivot", "node", "linked")), "checked")
+    # Groups in which some are not joined with the pivot: these strays meet all others there, block by block.
     open_groups = stored(checked.groupBy("pivot").agg(F.count("*").alias("n"), F.count_if(~F.col("linked")).alias("strays")).where("strays > 0 and n > 1"), "open")
     members = join_groups(checked, open_groups, ["pivot"], "n").withColumn("block", F.pmod(F.xxhash64("node"), F.ceil(F.col("n") / BLOCK)))
     packed = lambda rows, name: (rows.join(whole, "node").groupBy("pivot", "block").agg(F.collect_list(F.struct("node", "own")).alias(name)).drop("block"))
     between = packed(members.where(~F.col("linked")), "strays").join(packed(members, "members"), "pivot").select("strays", "members")
-    return checked.where("linked").select(F.col("pivot").alias("a"), F.col("node").alias("b")).unionByName(
-        between.mapInArrow(_check_blocks, "a long, b long"))
+    pairs = first.unionByName(checked).where("linked").select(F.col("pivot").alias("a"), F.col("node").alias("b"))
+    return pairs.unionByName(between.mapInArrow(_check_blocks, "a long, b long"))
 
 
 def find_groups(documents: DataFrame, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -217,7 +235,9 @@ def drop_near_copies(documents: DataFrame, *, id_col: str = "doc_id", text_col:
     found.where("component_id is not null and not doc_id <=> component_id").select(F.col("row_key").alias("_key")).distinct().write.parquet(path)
     gone = documents.sparkSession.read.parquet(path)
     near, rest = split_by_partner(documents.withColumn("_key", _row_key(id_col, text_col)), gone, "_key")
-    return near.join(gone, "_key", "left_anti").unionByName(rest, allowMissingColumns=False).drop("_key")
+    # Not an anti join: Spark would move that below the split, and shuffle every text.
+    stay = near.join(gone.withColumn("_gone", F.lit(True)), "_key", "left").where("_gone is null").drop("_gone")
+    return stay.unionByName(rest).drop("_key")
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,6 +28,7 @@ def split_by_partner(rows: DataFrame, few: DataFrame, key: str, buckets: int = 2
 
     Only the hash buckets that the keys of ``few`` fall into are broadcast, at most ``buckets`` integers. When few
     rows have a partner, a join after this moves only these; when many have one, it moves all and stays right.
+    Follow with an inner or left join: Spark would move a semi or anti join below this split.
     """
     bucket = F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
     taken = F.broadcast(few.select(bucket.alias("_taken")).distinct())
