@@ -3,9 +3,7 @@
 The stored file format is UTF-8 text: a first line ``FORMDOC1``, a second line
 ``fields=N`` and then the pages separated by form feeds. ``decode_formdoc``
 expresses that as column functions, so decoding never leaves the JVM and a
-bad file simply yields NULLs. ``formdoc_pages`` is the same decoder as a
-Python function, the shape any per-file decoder plugged into
-``operators.extract.decode_with`` must have.
+bad file simply yields NULLs.
 """
 
 from __future__ import annotations
@@ -18,33 +16,18 @@ from pyspark.sql import functions as F
 from formhound.config import FORMDOC_FIELDS_PREFIX, FORMDOC_MAGIC, PAGE_SEPARATOR
 
 _HEADER = "^" + FORMDOC_MAGIC + r"\n" + FORMDOC_FIELDS_PREFIX + r"([0-9]+)(\n|\z)"
-_INT_MAX = 2**31 - 1
 
 
 def decode_formdoc(content: Column) -> Column:
-    """struct(page_texts array<string>, n_fields int); both NULL when the file does not decode."""
+    """struct(page_texts array<string>, n_fields int, has_fields boolean); all NULL when the file does not decode.
+
+    Only the header decides whether a file decodes. A count of fields too large for an int leaves ``n_fields`` NULL.
+    """
     text = content.cast("string")
-    header_ok = content.isNotNull() & F.is_valid_utf8(text) & text.rlike(_HEADER)
+    ok = content.isNotNull() & F.is_valid_utf8(text) & text.rlike(_HEADER)
     digits = F.regexp_extract(text, _HEADER, 1)
-    n_fields = F.when(F.length(digits) <= 10, digits.try_cast("bigint"))
-    n_fields = F.when(n_fields <= _INT_MAX, n_fields.cast("int"))
-    header_len = F.length(F.regexp_extract(text, _HEADER, 0))
-    rest = F.substring(text, header_len + 1, 1 << 30)
-    ok = header_ok & n_fields.isNotNull()
-    pages = F.split(rest, re.escape(PAGE_SEPARATOR), -1)
-    return F.struct(F.when(ok, pages).alias("page_texts"), F.when(ok, n_fields).alias("n_fields"))
-
-
-def formdoc_pages(content: bytes | None) -> tuple[list[str], int]:
-    """Decode one file; raises ``ValueError`` when it is not a valid stored document."""
-    if not content:
-        raise ValueError("empty file")
-    text = content.decode("utf-8")
-    first, sep1, remainder = text.partition("\n")
-    second, _, rest = remainder.partition("\n")
-    if first != FORMDOC_MAGIC or not sep1 or not second.startswith(FORMDOC_FIELDS_PREFIX):
-        raise ValueError("not a stored document")
-    digits = second[len(FORMDOC_FIELDS_PREFIX):]
-    if not digits.isascii() or not digits.isdigit() or int(digits) > _INT_MAX:
-        raise ValueError("bad field count")
-    return rest.split(PAGE_SEPARATOR), int(digits)
+    n_fields = F.regexp_replace(digits, "^0+(?=[0-9])", "").try_cast("int")
+    start = F.length(F.regexp_extract(text, _HEADER, 0)) + 1
+    pages = F.split(F.substring(text, start, F.length(text)), re.escape(PAGE_SEPARATOR), -1)
+    return F.struct(F.when(ok, pages).alias("page_texts"), F.when(ok, n_fields).alias("n_fields"),
+                    F.when(ok, digits.rlike("[1-9]")).alias("has_fields"))

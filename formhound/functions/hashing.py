@@ -17,9 +17,6 @@ from pyspark.sql import functions as F
 
 from formhound.config import NUM_FEATURES
 
-_SPARSE = "struct<v:struct<type:tinyint,size:int,indices:array<int>,values:array<double>>>"
-
-
 def with_term_counts(df: DataFrame, tokens_col: str, out_col: str = "term_counts",
                      num_features: int = NUM_FEATURES) -> DataFrame:
     """Add ``out_col`` = struct(buckets array<int>, counts array<double>), buckets ascending.
@@ -28,7 +25,7 @@ def with_term_counts(df: DataFrame, tokens_col: str, out_col: str = "term_counts
     """
     tmp = f"_tf_{uuid.uuid4().hex[:8]}"
     hashed = HashingTF(inputCol=tokens_col, outputCol=tmp, numFeatures=num_features).transform(df)
-    sparse = F.from_json(F.to_json(F.struct(F.col(tmp).alias("v"))), _SPARSE).getField("v")
+    sparse = F.unwrap_udt(tmp)
     entries = F.struct(sparse.getField("indices").alias("buckets"), sparse.getField("values").alias("counts"))
     return hashed.withColumn(out_col, entries).drop(tmp)
 

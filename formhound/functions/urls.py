@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 # scheme ":" ["//" authority] path ["?" query] ["#" fragment]
 _URL = r"^([A-Za-z][A-Za-z0-9+.\-]*):(//([^/?#]*))?([^?#]*)(\?[^#]*)?(#.*)?$"
 _HAS_SCHEME = r"^[A-Za-z][A-Za-z0-9+.\-]*:"
-_COMMENT = r"(?s)<!--.*?(-->|$)"
-_SCRIPT = r"(?is)<script\b.*?(</script\s*>|$)"
-_ANCHOR_HREF = r"""(?i)<a\s(?:[^>]*?\s)?href\s*=\s*("[^"]*"|'[^']*')"""
+# Read left to right, whichever opens first: a comment, a script or an anchor with its whole attributes.
+_ANCHORS = (r"""(?is)<!--.*?(?:-->|\z)|<script\b.*?(?:</script\s*>|\z)|"""
+            r"""<a(?=[\s/])((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>""")
+_ATTRIBUTE = r"""[^\s=>"'/]++(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s"'>]*+))?+[\s/]*+"""
+_HREF = rf"""(?i)^[\s/]*+(?:(?!href\s*=){_ATTRIBUTE})*+href\s*=\s*("[^"]*"|'[^']*')"""
 
 
 def anchor_hrefs(html: Column) -> Column:
@@ -23,8 +25,8 @@ def anchor_hrefs(html: Column) -> Column:
 
     ``&amp;`` is read as ``&``; no other entity is decoded.
     """
-    visible = F.regexp_replace(F.regexp_replace(html, _COMMENT, ""), _SCRIPT, "")
-    quoted = F.regexp_extract_all(visible, F.lit(_ANCHOR_HREF), 1)
+    attributes = F.regexp_extract_all(html, F.lit(_ANCHORS), 1)
+    quoted = F.filter(F.transform(attributes, lambda a: F.regexp_extract(a, _HREF, 1)), lambda q: q != "")
     return F.transform(quoted, lambda q: F.replace(F.substring(q, 2, F.length(q) - 2), F.lit("&amp;"), F.lit("&")))
 
 
@@ -52,7 +54,7 @@ def resolve(href: Column, base: Column) -> Column:
     b_scheme, b_auth, b_path, b_query = _part(base, 1), _part(base, 3), _part(base, 4), _part(base, 5)
     origin = F.concat(b_scheme, F.lit("://"), b_auth)
     h_path = F.regexp_extract(href, r"^([^?#]*)", 1)
-    h_rest = F.substring(href, F.length(h_path) + 1, 1 << 30)
+    h_rest = F.substring(href, F.length(h_path) + 1, F.length(href))
     base_dir = F.when(b_path == "", F.lit("/")).otherwise(F.regexp_extract(b_path, r"^(.*/)", 1))
     return (
         F.when(href.rlike(_HAS_SCHEME), href)

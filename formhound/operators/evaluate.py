@@ -17,14 +17,8 @@ from formhound.operators.ordering import with_running_sums
 SCORE_DECIMALS = 12
 
 
-# Up to this many distinct scores, running counts use one ordered window; the
-# count is measured first, so larger tables always take the distributed path.
-SINGLE_TASK_THRESHOLDS = 2_000_000
-
-
 def threshold_counts(scored: DataFrame, prob_col: str = "prob", label_col: str = "label",
-                     decimals: int | None = SCORE_DECIMALS,
-                     single_task_limit: int = SINGLE_TASK_THRESHOLDS) -> DataFrame:
+                     decimals: int | None = SCORE_DECIMALS) -> DataFrame:
     """(threshold, pos, neg, tp, fp, seq, total_pos, total_neg, n_thresholds) per distinct score.
 
     Highest score first (seq 1); tp and fp count positives and negatives
@@ -40,14 +34,7 @@ def threshold_counts(scored: DataFrame, prob_col: str = "prob", label_col: str =
     stats = per_score.agg(F.sum("pos").alias("total_pos"), F.sum("neg").alias("total_neg"),
                           F.count(F.lit(1)).alias("n")).first()
     total_pos, total_neg, n = int(stats["total_pos"] or 0), int(stats["total_neg"] or 0), int(stats["n"])
-    if n <= single_task_limit:
-        upto = Window.orderBy(F.desc("threshold")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        running = per_score.select("threshold", "pos", "neg", F.sum("pos").over(upto).alias("pos_cum"),
-                                   F.sum("neg").over(upto).alias("neg_cum"),
-                                   F.row_number().over(Window.orderBy(F.desc("threshold"))).alias("one_cum"))
-    else:
-        running = with_running_sums(per_score.withColumn("one", F.lit(1)), [F.desc("threshold")],
-                                    ["pos", "neg", "one"])
+    running = with_running_sums(per_score.withColumn("one", F.lit(1)), [F.desc("threshold")], ["pos", "neg", "one"])
     return running.select("threshold", "pos", "neg", F.col("pos_cum").alias("tp"), F.col("neg_cum").alias("fp"),
                           F.col("one_cum").cast("int").alias("seq"),
                           F.lit(total_pos).cast("bigint").alias("total_pos"),
@@ -97,7 +84,7 @@ def area_under_roc(counts: DataFrame) -> DataFrame:
 
     Each threshold adds n/N * (tp - p/2)/P: the step from the previous point.
     """
-    area = F.sum(F.col("neg") * (F.col("tp") - F.col("pos") / 2.0)) / (F.first("total_pos") * F.first("total_neg"))
+    area = F.sum(F.col("neg") * (F.col("tp") - F.col("pos") / 2.0)) / (F.first("total_pos").cast("double") * F.first("total_neg"))
     agg = counts.agg(area.alias("auc"), F.first("total_pos").alias("total_pos"), F.first("total_neg").alias("total_neg"))
     return agg.select(F.when((F.col("total_pos") > 0) & (F.col("total_neg") > 0), F.col("auc")).alias("auc"))
 
@@ -115,7 +102,7 @@ def area_under_roc_by_group(scored: DataFrame, group_col: str, prob_col: str = "
     agg = tp.groupBy(group_col).agg(
         (F.sum("pos") + F.sum("neg")).alias("n_rows"), F.sum("pos").alias("n_positive"), F.sum("neg").alias("_total_neg"),
         F.sum(F.col("neg") * (F.col("tp") - F.col("pos") / 2.0)).alias("_area"))
-    auc = F.when((F.col("n_positive") > 0) & (F.col("_total_neg") > 0), F.col("_area") / (F.col("n_positive") * F.col("_total_neg")))
+    auc = F.when((F.col("n_positive") > 0) & (F.col("_total_neg") > 0), F.col("_area") / (F.col("n_positive").cast("double") * F.col("_total_neg")))
     return agg.select(group_col, F.col("n_rows").cast("bigint"), F.col("n_positive").cast("bigint"), auc.alias("auc"))
 
 
@@ -137,6 +124,6 @@ def area_under_roc_binned(scored: DataFrame, prob_col: str = "prob", label_col:
     whole = Window.partitionBy()
     cum = counts.select("pos", "neg", F.sum("pos").over(ordered).alias("tp"),
                         F.sum("pos").over(whole).alias("total_pos"), F.sum("neg").over(whole).alias("total_neg"))
-    agg = cum.agg((F.sum(F.col("neg") * (F.col("tp") - F.col("pos") / 2.0)) / (F.first("total_pos") * F.first("total_neg"))).alias("a"),
+    agg = cum.agg((F.sum(F.col("neg") * (F.col("tp") - F.col("pos") / 2.0)) / (F.first("total_pos").cast("double") * F.first("total_neg"))).alias("a"),
                   F.first("total_pos").alias("total_pos"), F.first("total_neg").alias("total_neg"))
     return agg.select(F.when((F.col("total_pos") > 0) & (F.col("total_neg") > 0), F.col("a")).alias("auc_approx"))

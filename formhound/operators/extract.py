@@ -7,12 +7,8 @@ links with files, both keyed by address.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from formhound.config import FILLABLE, MAX_PAGES, NOT_FILLABLE
 from formhound.functions import urls
@@ -21,9 +17,9 @@ from formhound.operators.ordering import with_global_position
 
 
 def latest_downloads(files: DataFrame) -> DataFrame:
-    """Newest download (largest fetched_at, then file_id) of each normalised pdf_url."""
+    """Newest download (largest fetched_at, then file_id) of each pdf_url, normalised where it can be parsed."""
     best = F.max_by(F.struct("file_id", "http_status", "fetched_at", "content"), F.struct("fetched_at", "file_id"))
-    keyed = files.withColumn("pdf_url", urls.normalize(F.col("pdf_url"), web_only=False))
+    keyed = files.withColumn("pdf_url", F.coalesce(urls.normalize(F.col("pdf_url"), web_only=False), "pdf_url"))
     return (keyed.groupBy("pdf_url").agg(best.alias("d"))
                  .select("pdf_url", "d.file_id", "d.http_status", "d.fetched_at", "d.content"))
 
@@ -36,41 +32,9 @@ def attach_content(pdf_links: DataFrame, files: DataFrame) -> DataFrame:
 
 
 def decode(files: DataFrame, content_col: str = "content") -> DataFrame:
-    """Add ``page_texts`` and ``n_fields`` (NULL when the file does not decode)."""
+    """Add ``page_texts``, ``n_fields`` and ``has_fields`` (NULL when the file does not decode)."""
     decoded = decode_formdoc(F.col(content_col))
-    return files.withColumn("page_texts", decoded.getField("page_texts")).withColumn(
-        "n_fields", decoded.getField("n_fields"))
-
-
-def decode_with(files: DataFrame, decoder: Callable[[bytes], tuple[list[str], int]],
-                key_col: str = "file_id", content_col: str = "content") -> DataFrame:
-    """Decode with a Python per-file decoder, such as a PDF library; failures become NULLs.
-
-    Files travel to Python in Arrow batches, and every call is guarded so one
-    bad file never stops a task. Returns (key, page_texts, n_fields); join it
-    back on the key.
-    """
-    schema = T.StructType([
-        files.schema[key_col],
-        T.StructField("page_texts", T.ArrayType(T.StringType()), True),
-        T.StructField("n_fields", T.IntegerType(), True),
-    ])
-
-    def run(batches):
-        for batch in batches:
-            pages, fields = [], []
-            for blob in batch[content_col]:
-                try:
-                    texts, n = decoder(None if blob is None else bytes(blob))
-                    pages.append(list(texts))
-                    fields.append(int(n))
-                except Exception:
-                    pages.append(None)
-                    fields.append(None)
-            yield pd.DataFrame({key_col: batch[key_col], "page_texts": pages,
-                                "n_fields": pd.array(fields, dtype="Int32")})
-
-    return files.select(key_col, content_col).mapInPandas(run, schema)
+    return files.withColumns({name: decoded.getField(name) for name in ("page_texts", "n_fields", "has_fields")})
 
 
 def assemble_text(decoded: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
@@ -84,12 +48,9 @@ def assemble_text(decoded: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
                    .withColumn("text", F.array_join(F.slice(pages, 1, max_pages), " ")))
 
 
-def fillable_flag(n_fields: Column) -> Column:
-    return F.when(n_fields > 0, F.lit(FILLABLE)).when(n_fields == 0, F.lit(NOT_FILLABLE))
-
-
 def flag_fillable(decoded: DataFrame) -> DataFrame:
-    return decoded.withColumn("is_fillable", fillable_flag(F.col("n_fields")))
+    """Add ``is_fillable``: whether the file has editable fields, NULL when it does not decode."""
+    return decoded.withColumn("is_fillable", F.when(F.col("has_fields"), FILLABLE).when(~F.col("has_fields"), NOT_FILLABLE))
 
 
 def pdf_id_of(pdf_url: Column) -> Column:
@@ -133,7 +94,7 @@ def failure_report(files: DataFrame) -> DataFrame:
     attempts = keyed.groupBy("host").agg(F.count(F.lit(1)).alias("n_attempts"),
                                          F.count_distinct("pdf_url").alias("n_urls"))
     latest = decode(latest_downloads(files)).withColumn("host", urls.host(F.col("pdf_url")))
-    ok = F.col("n_fields").isNotNull()
+    ok = F.col("has_fields").isNotNull()
     http_error = ~ok & (F.col("http_status") != 200)
     empty = ~ok & (F.col("http_status") == 200) & (F.col("content").isNull() | (F.length("content") == 0))
     outcomes = latest.groupBy("host").agg(

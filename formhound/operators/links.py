@@ -90,7 +90,7 @@ def dedup_pdf_links(links: DataFrame) -> DataFrame:
                 .agg(F.min("from_page").alias("from_page"), F.count_distinct("from_page").alias("n_referrers")))
 
 
-def pdf_link_counts(pages: DataFrame, approximate: bool = True, rsd: float = 0.01) -> DataFrame:
+def pdf_link_counts(pages: DataFrame, approximate: bool = True) -> DataFrame:
     """Per site with stored pages: distinct PDF links over all of its fetches.
 
     The approximate form keeps one HyperLogLog sketch per site and task, so a
@@ -99,5 +99,5 @@ def pdf_link_counts(pages: DataFrame, approximate: bool = True, rsd: float = 0.0
     html = F.when(fetched_ok(pages), F.col("html"))
     rows = explode_links(pages.withColumn("html", html), ["site_id"], out_col="pdf_url", outer=True)
     rows = rows.withColumn("pdf_url", F.when(urls.is_pdf(F.col("pdf_url")), F.col("pdf_url")))
-    agg = (F.approx_count_distinct("pdf_url", rsd) if approximate else F.count_distinct("pdf_url"))
+    agg = (F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("pdf_url", 14)), F.lit(0)) if approximate else F.count_distinct("pdf_url"))
     return rows.groupBy("site_id").agg(agg.cast("bigint").alias("est_pdf_links"))

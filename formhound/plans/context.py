@@ -1,8 +1,6 @@
 """Shared loading for jobs: document table, stop list and saved classifiers.
 
-The stop list and saved classifiers are small, fixed-size tables; they are
-read once per session and data folder and kept here. Use a new session (or
-folder) after replacing those tables.
+The stop list and saved classifiers are small, fixed-size tables, read anew by every job.
 """
 
 from __future__ import annotations
@@ -14,12 +12,6 @@ from formhound.operators.partitioning import spread_for_cpu
 from formhound.operators.scoring import SavedClassifier, load_saved_classifier
 from formhound.sources.tables import load_documents, read_table
 
-_cache: dict[tuple, object] = {}
-
-
-def _key(spark: SparkSession, *parts) -> tuple:
-    return (id(spark), *parts)
-
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_documents(spark, data_dir)
@@ -31,14 +23,8 @@ def text_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stop_words(spark: SparkSession, data_dir: str) -> list[str]:
-    key = _key(spark, "stop", data_dir)
-    if key not in _cache:
-        _cache[key] = load_stop_words(read_table(spark, data_dir, "stop_words"))
-    return _cache[key]
+    return load_stop_words(read_table(spark, data_dir, "stop_words"))
 
 
 def classifier(spark: SparkSession, data_dir: str, version: str = "v1") -> SavedClassifier:
-    key = _key(spark, "model", data_dir, version)
-    if key not in _cache:
-        _cache[key] = load_saved_classifier(read_table(spark, data_dir, "model_weights"), version)
-    return _cache[key]
+    return load_saved_classifier(read_table(spark, data_dir, "model_weights"), version)

@@ -37,6 +37,13 @@ def pr_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluate.pr_curve(_counts(spark, data_dir))
 
 
+def f_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """F-measure of the saved model's scores at every threshold, highest threshold first."""
+    counts = _counts(spark, data_dir)
+    measure = 2.0 * F.col("tp") / (F.col("tp") + F.col("fp") + F.col("total_pos"))
+    return counts.select(F.col("seq").cast("long").alias("seq"), "threshold", measure.alias("f_measure"))
+
+
 def best_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluate.best_f_threshold(_counts(spark, data_dir))
 

@@ -10,7 +10,8 @@ from formhound.config import FILLABLE, SCORE_MIN_LENGTH, TRAIN_MIN_LENGTH
 from formhound.functions.text import longer_than
 from formhound.operators import clean, features, ordering, scoring
 from formhound.plans.context import classifier, stop_words, text_documents
-from formhound.sources.report import REPORT_COLUMNS
+from formhound.session import scratch_path
+from formhound.sources.report import REPORT_COLUMNS, read_ranked_csv, write_ranked_csv
 
 RANK_ORDER_TAIL = ["from_page", "pdf_url", "num_pages", "num_pages_scraped", "is_fillable", "prediction"]
 
@@ -29,9 +30,16 @@ def ranked_report(scored: DataFrame) -> DataFrame:
     return ordering.with_global_position(scored.select(*cols), order, "rank").select("rank", *cols)
 
 
+def _written(report: DataFrame) -> DataFrame:
+    """Write a ranked report as CSV with a header below the shared checkpoint folder and read it back."""
+    path = scratch_path(report.sparkSession, "ranked-report")
+    write_ranked_csv(report, path)
+    return read_ranked_csv(report.sparkSession, path, report.schema)
+
+
 def score_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every cleaned document scored by the saved model, ranked most form-like first."""
-    return ranked_report(scored_documents(spark, data_dir))
+    """Every cleaned document scored by the saved model, ranked most form-like first, as written to a CSV report."""
+    return _written(ranked_report(scored_documents(spark, data_dir)))
 
 
 def fixed_weight_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,7 +143,7 @@ def refit_idf_report(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = scoring.apply_classifier(counted, refit, "_tc").drop("_tc")
     order = [F.desc("prob"), F.asc("pdf_id"), F.asc("pdf_url"), F.asc("prediction")]
     ranked = ordering.with_global_position(scored.select("pdf_id", "pdf_url", "prediction", "prob"), order, "rank")
-    return ranked.select("rank", "pdf_id", "pdf_url", "prediction", "prob")
+    return _written(ranked.select("rank", "pdf_id", "pdf_url", "prediction", "prob"))
 
 
 def held_out_preview(spark: SparkSession, data_dir: str, n: int = 50, width: int = 40) -> DataFrame:

@@ -134,3 +134,18 @@ def crawl(sites, pages, use_budget=True):
             reached = reached[: s["page_budget"]]
         out[s["site_id"]] = (dict(reached), words)
     return out, links, latest
+
+
+def formdoc_pages(content: bytes | None) -> tuple[list[str], int]:
+    """Decode one file; raises ``ValueError`` when it is not a valid stored document."""
+    if not content:
+        raise ValueError("empty file")
+    text = content.decode("utf-8")
+    first, sep1, remainder = text.partition("\n")
+    second, _, rest = remainder.partition("\n")
+    if first != "FORMDOC1" or not sep1 or not second.startswith("fields="):
+        raise ValueError("not a stored document")
+    digits = second[len("fields="):]
+    if not digits.isascii() or not digits.isdigit():
+        raise ValueError("bad field count")
+    return rest.split("\f"), int(digits) if int(digits) < 2**31 else None

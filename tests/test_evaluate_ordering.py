@@ -30,10 +30,13 @@ def test_auc_matches_pair_counting(spark):
     assert abs(auc - _pairs_auc(rows)) < 1e-12
     approx = evaluate.area_under_roc_binned(df).first().auc_approx
     assert abs(approx - auc) < 0.005
-    distributed = evaluate.threshold_counts(df, single_task_limit=0)
-    assert abs(evaluate.area_under_roc(distributed).first().auc - auc) < 1e-12
-    same = sorted(tuple(r) for r in distributed.collect()) == sorted(tuple(r) for r in counts.collect())
-    assert same
+
+
+def test_area_of_billions_of_rows(spark):
+    n = 4_000_000_000
+    counts = spark.createDataFrame([(0.9, n, 0, n, 0, n, n), (0.1, 0, n, n, n, n, n)],
+                                   "threshold double, pos long, neg long, tp long, fp long, total_pos long, total_neg long")
+    assert evaluate.area_under_roc(counts).first().auc == 1.0
 
 
 def test_one_class_gives_null_auc(spark):

@@ -4,11 +4,11 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from formhound.functions.filedecode import formdoc_pages
 from formhound.operators import extract, merge
 from formhound.plans import extraction, storage
 from formhound.sources import delimited, report
 from formhound.sources.tables import read_table
+from tests.brute import formdoc_pages
 from tests.conftest import data_dir
 
 # Made-up file contents: valid, empty rest, bad magic, bad field count, invalid UTF-8, empty, NULL.
@@ -37,8 +37,14 @@ def test_sql_decoder_matches_python_decoder(spark):
     got = {r.file_id: (r.page_texts, r.n_fields) for r in extract.decode(df).collect()}
     for fid, blob in FILES:
         assert got[fid] == _python_decode(blob), fid
-    via_python = {r.file_id: (r.page_texts, r.n_fields) for r in extract.decode_with(df, formdoc_pages).collect()}
-    assert via_python == got
+
+
+def test_any_count_of_fields_keeps_text_and_flag(spark):
+    counts = ["00000000003", "99999999999", "9" * 40, "0" * 40]
+    df = spark.createDataFrame([(i, f"FORMDOC1\nfields={n}\ntext".encode()) for i, n in enumerate(counts)], "file_id long, content binary")
+    rows = extract.flag_fillable(extract.assemble_text(extract.decode(df))).orderBy("file_id").collect()
+    assert [r.text for r in rows] == ["text"] * 4 and [r.n_fields for r in rows] == [3, None, None, 0]
+    assert [r.is_fillable for r in rows] == ["Fillable PDF."] * 3 + ["Not fillable."]
 
 
 def test_assembly_and_flag(spark):

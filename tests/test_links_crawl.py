@@ -152,3 +152,31 @@ def test_crawl_cycles_missing_seed_and_resume(spark, scratch, bucketed):
         (1, "https://s.example/", 0), (1, "https://s.example/b", 1), (1, "https://s.example/c", 2)]
     assert [(r.url, r.n_referrers) for r in crawl.dead_links(resumed).collect()] == [("https://s.example/gone", 1)]
     assert [(r.pdf_url, r.depth) for r in crawl.site_pdf_links(resumed).collect()] == [("https://s.example/f.pdf", 2)]
+
+
+def test_anchors_agree_with_an_html_parser(spark):
+    from html.parser import HTMLParser
+
+    from pyspark.sql import functions as F
+
+    from formhound.functions.urls import anchor_hrefs
+
+    pages = ['<a title="a > b" href="/x">', '<a title="x"href="/x">', """<a title=" href='/fake' " href="/real">""",
+             '<script>var a = "<!--";</script><a href="/after">', '<!-- <a href="/no"> <script> --><A\nHREF=\'/yes\' data-href="/other">',
+             '<a data-href="/no" rel=nofollow href = "/y?a=1&amp;b=2"><abbr href="/no">', '<a name="n">x</a><a href="">', "<a " + 'x="1" ' * 3000 + 'href="/many">']
+
+    class Links(HTMLParser):
+        def __init__(self):
+            super().__init__()
+            self.found = []
+
+        def handle_starttag(self, tag, attrs):
+            self.found += [v for k, v in attrs[:] if tag == "a" and k == "href"][:1]
+
+    expected = []
+    for page in pages:
+        parser = Links()
+        parser.feed(page)
+        expected.append(parser.found)
+    df = spark.createDataFrame(list(enumerate(pages)), "i int, html string")
+    assert [r.found for r in df.orderBy("i").select(anchor_hrefs(F.col("html")).alias("found")).collect()] == expected

@@ -30,5 +30,5 @@ def test_profile_aggregates_partially_before_its_one_exchange(spark):
 
 
 def test_report_rank_uses_range_partitioning(spark):
-    plan = _plan(scoring.score_report(spark, data_dir("sf0.001")))
+    plan = _plan(scoring.ranked_report(scoring.scored_documents(spark, data_dir("sf0.001"))))
     assert "rangepartitioning" in plan.lower() or "InMemoryRelation" in plan
