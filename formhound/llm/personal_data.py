@@ -102,8 +102,7 @@ def _revealing(near: DataFrame, documents: DataFrame, text_col: str, least: int,
     pairs = pairs.join(entities, "value").join(at_least, "word").where(disclosure("seen") >= threshold)
     text = F.lower(F.coalesce(F.col(text_col), F.lit("")))
     everywhere = documents.select(F.explode(F.array_distinct(F.split(text, r"\P{L}+"))).alias("word"))
-    likely, _ = split_by_partner(everywhere, pairs.select("word").distinct(), "word")
-    spread = likely.groupBy("word").agg(F.count("*").alias("with_word"))
+    spread = everywhere.groupBy("word").agg(F.count("*").alias("with_word"))  # counted within each task before it is shuffled
     told = pairs.join(spread, "word").withColumn("disclosure", disclosure("with_word"))
     return told.where(F.col("disclosure") >= threshold).select("value", "word", "disclosure")
 
