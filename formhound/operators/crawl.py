@@ -1,16 +1,14 @@
 """Breadth-first crawl of every site over a table of stored pages.
 
-The crawl runs all sites at once, one level per iteration: the frontier is
-joined to the in-scope edge table, and addresses already reached are removed.
-Each finished level is written as its own Parquet folder below ``state_dir``
-(a fresh folder per write, never overwritten); a stopped crawl resumes from
-the last level whose write committed, and the lineage of every level is one
-read.
-
-Links are extracted once, from the latest successful fetch of each address,
-and scope rules (host, skip words, fetched target) are joined onto them
-before the loop, so a resumed crawl does not parse HTML again and no level
-re-applies the rules.
+The crawl runs all sites at once, one level per iteration. Everything a level
+reads is stored bucketed below ``state_dir``: the links of each page on
+(site_id, from_page), and link targets and visited pages on (site_id, url). A
+level therefore shuffles only the addresses it has just found. Each finished
+level is a folder of its own (never overwritten) and one partition of the table
+of visited pages; a stopped crawl resumes from the last level whose write committed.
+
+Links are extracted and scope rules (host, skip words) applied once, before the
+loop, so a resumed crawl does not parse HTML again.
 """
 
 from __future__ import annotations
@@ -27,27 +25,27 @@ from formhound.operators.ordering import with_global_position
 from formhound.session import scratch_path
 
 
-def latest_fetches(pages: DataFrame, key: tuple[str, ...] = ("address",)) -> DataFrame:
-    """Newest successful fetch (largest fetched_at, then page_id) per normalised address.
+def fetched_links(pages: DataFrame) -> DataFrame:
+    """(address, version, link) of every successful fetch; a page without links keeps a NULL link.
 
-    Every fetch group is small, and ``max_by`` combines map-side, so a site
-    with many pages does not load one task.
+    The largest version (fetched_at, then page_id) of an address is its newest fetch.
     """
-    ok = pages.where(fetched_ok(pages)).withColumn("address", urls.normalize(F.col("url"), web_only=False))
-    best = F.max_by(F.struct("page_id", "site_id", "url", "fetched_at", "html"), F.struct("fetched_at", "page_id"))
-    return (ok.where(F.col("address").isNotNull())
-              .groupBy(*key).agg(best.alias("f"))
-              .select(*key, *[F.col(f"f.{c}").alias(c) for c in ("page_id", "site_id", "url", "fetched_at", "html")
-                               if c not in key]))
+    ok = (pages.where(fetched_ok(pages)).withColumn("address", urls.normalize(F.col("url"), web_only=False))
+               .where(F.col("address").isNotNull())
+               .withColumn("version", F.struct("fetched_at", "page_id", F.xxhash64("html").alias("content"))))
+    return explode_links(ok, ["address", "version"], out_col="link", outer=True)
 
 
-def address_links(latest: DataFrame) -> DataFrame:
-    """(address, url, is_pdf, url_host) for each fetched address; a page without links keeps a NULL url."""
-    found = explode_links(latest, ["address"], out_col="link", outer=True).dropDuplicates(["address", "link"])
-    return found.select("address", F.col("link").alias("url"),
-                        urls.is_pdf(F.col("link")).alias("is_pdf"), urls.host(F.col("link")).alias("url_host"))
+def address_links(found: DataFrame) -> DataFrame:
+    """(address, url, is_pdf, url_host) for the newest fetch of each address; a page without links keeps a NULL url."""
+    newest = found.groupBy("address").agg(F.max("version").alias("version"))
+    current = found.join(newest, ["address", "version"], "left_semi").select("address", "link").distinct()
+    return current.select("address", F.col("link").alias("url"),
+                          urls.is_pdf(F.col("link")).alias("is_pdf"), urls.host(F.col("link")).alias("url_host"))
 
 
+_EDGE_SCHEMA = "site_id BIGINT, from_page STRING, url STRING"
+_TARGET_SCHEMA = "site_id BIGINT, url STRING, fetched BOOLEAN"
 _LEVEL_SCHEMA = "site_id BIGINT, url STRING, depth INT"
 
 
@@ -70,12 +68,15 @@ class _StateFolder:
         self._fs = self._path(root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         self._index: dict[str, str] = {}
         self._tables: set[str] = set()
+        self.buckets = max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
         if self._fs.exists(self._path(root)):
             for status in sorted(self._fs.listStatus(self._path(root)), key=lambda st: st.getPath().getName()):
                 folder = status.getPath().getName()
                 name = folder.rsplit(".", 1)[0]
                 if name not in self._index and self._fs.exists(self._path(status.getPath(), "_SUCCESS")):
                     self._index[name] = folder
+                    if "-b" in folder:
+                        self.buckets = int(folder.rsplit("-b", 1)[1])
 
     def committed(self, name: str) -> bool:
         return name in self._index
@@ -90,36 +91,53 @@ class _StateFolder:
             self._index[name] = folder
         return self.spark.read.parquet(self.path_of(name))
 
-    def size_of(self, name: str) -> int:
-        return int(self._fs.getContentSummary(self._path(self.path_of(name))).getLength())
-
     def drop_tables(self) -> None:
         """Forget the catalog entries made for bucketed tables; their files stay."""
         for table in self._tables:
             self.spark.sql(f"DROP TABLE IF EXISTS {table}")
         self._tables.clear()
 
-    def bucketed(self, name: str, make, buckets: int, keys: list[str], schema: str) -> str:
-        """Write (or find) ``name`` as Parquet bucketed on ``keys``; returns a session table over it.
+    def _external(self, table: str, folder: str, keys: list[str], schema: str, partition: str = "") -> str:
+        """Make a catalog entry over ``folder``; dropping it keeps the files."""
+        columns = ", ".join(keys)
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({schema}) USING parquet {partition} CLUSTERED BY ({columns}) "
+                       f"SORTED BY ({columns}) INTO {self.buckets} BUCKETS LOCATION '{self.root}/{folder}'")
+        self._tables.add(table)
+        return table
 
-        The table is external: dropping it removes only the catalog entry.
-        Joins on ``keys`` then read it without a shuffle.
-        """
+    def write_bucketed(self, name: str, make, keys: list[str]) -> None:
+        """Write ``name`` as Parquet bucketed on ``keys`` unless it is there already."""
         if name not in self._index:
-            folder = f"{name}.{uuid.uuid4().hex[:12]}-b{buckets}"
-            (make().write.mode("errorifexists").bucketBy(buckets, *keys).sortBy(*keys)
+            folder = f"{name}.{uuid.uuid4().hex[:12]}-b{self.buckets}"
+            (make().write.mode("errorifexists").bucketBy(self.buckets, *keys).sortBy(*keys)
                    .option("path", f"{self.root}/{folder}").saveAsTable(_table_name(folder)))
             self._index[name] = folder
             self._tables.add(_table_name(folder))
-            return _table_name(folder)
+
+    def bucketed(self, name: str, make, keys: list[str], schema: str) -> DataFrame:
+        """Write (or find) ``name`` bucketed on ``keys``; joins on them read it without a shuffle."""
+        self.write_bucketed(name, make, keys)
         folder = self._index[name]
-        table = _table_name(folder)
-        if not self.spark.catalog.tableExists(table):
-            stored = int(folder.rsplit("-b", 1)[1]) if "-b" in folder else buckets
-            self.spark.sql(f"CREATE TABLE {table} ({schema}) USING parquet CLUSTERED BY ({', '.join(keys)}) "
-                           f"SORTED BY ({', '.join(keys)}) INTO {stored} BUCKETS LOCATION '{self.root}/{folder}'")
-        self._tables.add(table)
-        return table
+        return self.spark.table(self._external(_table_name(folder), folder, keys, schema))
+
+
+class _Visited:
+    """All finished levels as one bucketed table, one partition a level."""
+
+    def __init__(self, store: _StateFolder):
+        self.store, self.keys = store, ["site_id", "url"]
+        folder = f"visited.{uuid.uuid4().hex[:12]}"
+        self.table = store._external(_table_name(folder), folder, self.keys, f"{_LEVEL_SCHEMA}, level INT", "PARTITIONED BY (level)")
+
+    def add(self, level: int, make=None) -> DataFrame:
+        """Write level ``level`` (or find it) and return its pages."""
+        name = f"level-{level}"
+        self.store.write_bucketed(name, make, self.keys)
+        self.store.spark.sql(f"ALTER TABLE {self.table} ADD PARTITION (level={level}) LOCATION '{self.store.path_of(name)}'")
+        return self.pages().where(F.col("level") == level).drop("level")
+
+    def pages(self) -> DataFrame:
+        return self.store.spark.table(self.table)
 
 
 def _table_name(folder: str) -> str:
@@ -131,12 +149,13 @@ class Crawl:
     """Outcome of a crawl: reached pages by depth plus the link tables later steps reuse."""
 
     reached: DataFrame   # (site_id, url, depth): pages with a successful fetch
-    edges: DataFrame     # (site_id, from_page, url, target_fetched): in-scope page links per crawling site
+    edges: DataFrame     # (site_id, from_page, url): in-scope page links per crawling site
+    targets: DataFrame   # (site_id, url, fetched): linked addresses and whether they have a successful fetch
     pdf_links: DataFrame  # (from_page, pdf_url): PDF links of every fetched address
     scope: DataFrame     # per-site host, effective skip list and budgets
 
     def page_links_from(self, pages: DataFrame) -> DataFrame:
-        """In-scope page links of ``pages`` (site_id, url, depth): (site_id, from_page, depth, url, target_fetched)."""
+        """In-scope page links of ``pages`` (site_id, url, depth): (site_id, from_page, depth, url)."""
         sources = pages.select("site_id", F.col("url").alias("from_page"), "depth")
         return sources.join(self.edges, ["site_id", "from_page"])
 
@@ -161,101 +180,91 @@ def scoped_edges(links: DataFrame, scope: DataFrame) -> DataFrame:
     """Page links each site may follow: same host as the site, no skip word, not a PDF.
 
     Joining on the host pairs every link with the sites it is in scope for, so
-    the crawl loop never re-applies scope rules. ``target_fetched`` records
-    whether the linked address has a successful fetch.
+    the crawl loop never re-applies scope rules.
     """
-    fetched = links.select(F.col("address").alias("url")).distinct().withColumn("target_fetched", F.lit(True))
     page_links = links.where(F.col("url").isNotNull() & ~F.col("is_pdf"))
     sites = scope.select("site_id", F.col("scope_host").alias("url_host"), "skip_list")
-    in_scope = (page_links.join(sites, "url_host")
-                          .where(~skipped(F.col("url"), F.col("skip_list")))
-                          .select("site_id", F.col("address").alias("from_page"), "url"))
-    return (in_scope.join(fetched, "url", "left")
-                    .select("site_id", "from_page", "url",
-                            F.coalesce("target_fetched", F.lit(False)).alias("target_fetched")))
+    return (page_links.join(sites, "url_host")
+                      .where(~skipped(F.col("url"), F.col("skip_list")))
+                      .select("site_id", F.col("address").alias("from_page"), "url"))
 
 
-# Link tables larger than this on disk get bucketed crawl levels.
-BUCKETED_LEVELS_MIN_BYTES = 1 << 30
+def link_targets(edges: DataFrame, links: DataFrame) -> DataFrame:
+    """(site_id, url, fetched) per linked address.
+
+    Links are reduced to distinct addresses first, so a page that every other
+    page links to is one row when fetched addresses are joined.
+    """
+    fetched = links.select(F.col("address").alias("url")).distinct().withColumn("fetched", F.lit(True))
+    return (edges.select("site_id", "url").distinct().join(fetched, "url", "left")
+                 .select("site_id", "url", F.coalesce("fetched", F.lit(False)).alias("fetched")))
+
+
+def next_level(frontier: DataFrame, edges: DataFrame, targets: DataFrame, visited: DataFrame) -> DataFrame:
+    """(site_id, url): fetched pages that ``frontier`` links to and that no earlier level has."""
+    keys = ["site_id", "url"]
+    sources = frontier.select("site_id", F.col("url").alias("from_page"))
+    candidates = edges.join(sources, ["site_id", "from_page"], "left_semi").select(*keys).distinct()
+    return (candidates.join(targets.where("fetched").select(*keys), keys, "left_semi")
+                      .join(visited.select(*keys), keys, "left_anti"))
 
 
 def crawl(sites: DataFrame, pages: DataFrame, state_dir: str | None = None, max_depth: int | None = None,
-          stop_at_budget: bool = True, bucketed_levels: bool | None = None) -> Crawl:
+          stop_at_budget: bool = True) -> Crawl:
     """Walk every site breadth-first from its seed; returns all reached pages with their depth.
 
     ``state_dir`` holds the link tables and one folder per finished level;
     pass the same folder again to resume. With ``stop_at_budget`` a site stops
     expanding once it has reached ``page_budget`` pages, since deeper pages
     could not be kept. ``max_depth`` stops every site after that level.
-    ``bucketed_levels`` forces or forbids bucketed level tables; by default
-    they are used when the link table exceeds ``BUCKETED_LEVELS_MIN_BYTES``.
     """
     spark = sites.sparkSession
     state = (state_dir or scratch_path(spark, "crawl")).rstrip("/")
     scope = site_scope(sites)
     store = _StateFolder(spark, state)
-    links = store.read_or_write("links", lambda: address_links(latest_fetches(pages)))
-    edges = store.read_or_write("edges", lambda: scoped_edges(links, scope))
+    links = store.read_or_write("links", lambda: address_links(
+        store.read_or_write("found", lambda: fetched_links(pages))))
+    edges = store.bucketed("edges", lambda: scoped_edges(links, scope)
+                           .repartition(store.buckets, "site_id", "from_page").distinct(),
+                           ["site_id", "from_page"], _EDGE_SCHEMA)
+    targets = store.bucketed("targets", lambda: link_targets(edges, links).repartition(store.buckets, "site_id", "url"),
+                             ["site_id", "url"], _TARGET_SCHEMA)
     pdf_links = links.where(F.col("is_pdf")).select(F.col("address").alias("from_page"), F.col("url").alias("pdf_url"))
-    result = Crawl(None, edges, pdf_links, scope)
 
     def seeds() -> DataFrame:
-        starts = sites.select("site_id", seed_address(F.col("seed_url")).alias("url"))
-        fetched = links.select(F.col("address").alias("url")).distinct()
-        return starts.join(fetched, "url", "left_semi").withColumn("depth", F.lit(0))
-
-    keys = ["site_id", "url"]
-    if store.committed("level-0"):
-        bucketed = "-b" in store.path_of("level-0").rsplit("/", 1)[1]
-    elif bucketed_levels is not None:
-        bucketed = bucketed_levels
-    else:
-        bucketed = store.size_of("links") > BUCKETED_LEVELS_MIN_BYTES
-    # Bucketed levels (large crawls): checking candidates against earlier levels reads every level in
-    # place and shuffles only the candidates. Plain levels (small crawls): one semi join whose small
-    # candidate side adaptive execution can broadcast, which is cheaper when everything is small.
-    buckets = max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
-
-    def level(d: int, make) -> DataFrame:
-        if bucketed:
-            return spark.table(store.bucketed(f"level-{d}", make, buckets, keys, _LEVEL_SCHEMA))
-        return store.read_or_write(f"level-{d}", make)
-
-    def visited_until(d: int) -> DataFrame:
-        return spark.read.schema(_LEVEL_SCHEMA).parquet(*[store.path_of(f"level-{i}") for i in range(d + 1)])
-
-    def already_seen(candidates: DataFrame, d: int) -> DataFrame:
-        if not bucketed:
-            return visited_until(d).select(*keys).join(candidates, keys, "left_semi")
-        parts = [level(i, None).select(*keys).join(candidates, keys, "left_semi") for i in range(d + 1)]
-        seen = parts[0]
-        for part in parts[1:]:
-            seen = seen.unionByName(part)
-        return seen
-
-    frontier = level(0, seeds)
-    depth = 0
-    while store.committed(f"level-{depth + 1}"):
-        depth += 1
-        frontier = level(depth, None)
+        starts = sites.select("site_id", seed_address(F.col("seed_url")).alias("url")).distinct()
+        fetched = links.select(F.col("address").alias("url"))
+        return starts.join(fetched, "url", "left_semi").select("site_id", "url", F.lit(0).alias("depth"))
 
     budgets = scope.where(F.col("page_budget").isNotNull()).select("site_id", "page_budget")
     any_budget = stop_at_budget and not budgets.isEmpty()
-    last_empty = depth > 0 and frontier.isEmpty()
-    while not last_empty and (max_depth is None or depth < max_depth):
+
+    def reached_so_far(level: int, pages_of_level: DataFrame) -> DataFrame:
+        """Pages of each site down to ``level``: the stored counts of the level above plus this level's."""
+        def add() -> DataFrame:
+            counts = pages_of_level.groupBy("site_id").agg(F.count("*").alias("n"))
+            if level:
+                counts = counts.unionByName(store.read_or_write(f"count-{level - 1}", None))
+            return counts.groupBy("site_id").agg(F.sum("n").alias("n"))
+        return store.read_or_write(f"count-{level}", add)
+
+    visited, depth = _Visited(store), 0
+    frontier = visited.add(0, seeds)
+    while True:
         if any_budget:
-            full = (visited_until(depth).groupBy("site_id").agg(F.count(F.lit(1)).alias("_n"))
-                                        .join(budgets, "site_id").where(F.col("_n") >= F.col("page_budget")))
-            frontier = frontier.join(full, "site_id", "left_anti")
-        candidates = result.page_links_from(frontier).where(F.col("target_fetched")).select(*keys).distinct()
-        reached_next = (candidates.join(already_seen(candidates, depth), keys, "left_anti")
-                                  .withColumn("depth", F.lit(depth + 1)))
-        frontier = level(depth + 1, lambda: reached_next)
+            full = (reached_so_far(depth, frontier).join(budgets, "site_id")
+                    .where(F.col("n") >= F.col("page_budget")).select("site_id"))
+        if not store.committed(f"level-{depth + 1}"):
+            if (max_depth is not None and depth >= max_depth) or frontier.isEmpty():
+                break
+            if any_budget:
+                frontier = frontier.join(full, "site_id", "left_anti")
+        reached = next_level(frontier, edges, targets, visited.pages()).withColumn("depth", F.lit(depth + 1))
         depth += 1
-        last_empty = frontier.isEmpty()
+        frontier = visited.add(depth, lambda: reached)
     store.drop_tables()
-    result.reached = visited_until(depth)
-    return result
+    levels = spark.read.schema(_LEVEL_SCHEMA).parquet(*[store.path_of(f"level-{d}") for d in range(depth + 1)])
+    return Crawl(levels, edges, targets, pdf_links, scope)
 
 
 def dead_links(result: Crawl, pages: DataFrame | None = None) -> DataFrame:
@@ -264,8 +273,9 @@ def dead_links(result: Crawl, pages: DataFrame | None = None) -> DataFrame:
     (site_id, url, n_referrers) with n_referrers = distinct reached pages linking the address.
     """
     reached = result.reached if pages is None else pages
-    missing = result.page_links_from(reached).where(~F.col("target_fetched"))
-    return missing.groupBy("site_id", "url").agg(F.count_distinct("from_page").alias("n_referrers"))
+    # Page and link occur once together, so counting rows counts referrers, and counts add up within each task.
+    linked = result.page_links_from(reached).groupBy("site_id", "url").agg(F.count("*").alias("n_referrers"))
+    return linked.join(result.targets.where(~F.col("fetched")), ["site_id", "url"], "left_semi")
 
 
 def next_frontier(result: Crawl, level: int) -> DataFrame:
@@ -282,20 +292,22 @@ def depth_profile(result: Crawl) -> DataFrame:
     pages_n = kept.groupBy("site_id", "depth").agg(F.count(F.lit(1)).alias("n_pages"))
     pdfs = (result.pdf_links_from(kept).groupBy("site_id", "depth")
                   .agg(F.count_distinct("pdf_url").alias("n_pdf_links")))
-    dead = (result.page_links_from(kept).where(~F.col("target_fetched"))
-                  .groupBy("site_id", "depth").agg(F.count_distinct("url").alias("n_dead")))
+    dead = (result.page_links_from(kept).select("site_id", "depth", "url").distinct()
+                  .join(result.targets.where(~F.col("fetched")), ["site_id", "url"], "left_semi")
+                  .groupBy("site_id", "depth").agg(F.count("*").alias("n_dead")))
     return (pages_n.join(pdfs, ["site_id", "depth"], "left").join(dead, ["site_id", "depth"], "left")
                    .select("site_id", F.col("depth").cast("int").alias("depth"), "n_pages",
                            F.coalesce("n_pdf_links", F.lit(0)).cast("bigint").alias("n_pdf_links"),
                            F.coalesce("n_dead", F.lit(0)).cast("bigint").alias("n_dead")))
 
 
-def site_pdf_links(result: Crawl) -> DataFrame:
+def site_pdf_links(result: Crawl, kept: DataFrame | None = None) -> DataFrame:
     """PDF links of each site's budgeted crawl: one referrer each, cut to the site's PDF budget.
 
     The referrer is the smallest (depth, from_page); PDFs are kept first by (depth, pdf_url).
+    ``kept`` gives the pages within budget where they are stored already.
     """
-    kept = result.within_page_budget()
+    kept = result.within_page_budget() if kept is None else kept
     links = result.pdf_links_from(kept)
     best = (links.groupBy("site_id", "pdf_url")
                  .agg(F.min(F.struct("depth", "from_page")).alias("r"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from formhound.operators import crawl, links
 from formhound.operators.partitioning import spread_for_cpu
+from formhound.session import scratch_path
 from formhound.sources.tables import read_table
 
 
@@ -71,6 +72,15 @@ def crawl_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return crawl.depth_profile(site_crawl(spark, data_dir))
 
 
-def crawled_pdf_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    """PDF links of every site's budgeted crawl, with referrer and depth, cut to the PDF budget."""
-    return crawl.site_pdf_links(site_crawl(spark, data_dir))
+def crawled_pdf_links(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """PDF links of every site's budgeted crawl, with referrer and depth, cut to the PDF budget.
+
+    Writes three tables below ``out_dir``: the kept ``pages``, their ``pdf_links`` (returned) and their ``dead_links``.
+    """
+    out = (out_dir or scratch_path(spark, "crawl-tables")).rstrip("/")
+    result = site_crawl(spark, data_dir)
+    result.within_page_budget().write.parquet(f"{out}/pages")
+    kept = spark.read.parquet(f"{out}/pages")
+    crawl.site_pdf_links(result, kept).write.parquet(f"{out}/pdf_links")
+    crawl.dead_links(result, kept).write.parquet(f"{out}/dead_links")
+    return spark.read.parquet(f"{out}/pdf_links")

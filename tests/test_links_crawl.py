@@ -89,9 +89,6 @@ def test_crawl_matches_python(spark, folder, scratch):
     got = {(r.site_id, r.url): r.depth for r in result.within_page_budget().collect()}
     expected = {(sid, u): d for sid, (reached, _) in plain.items() for u, d in reached.items()}
     assert got == expected
-    forced = crawl.crawl(read_table(spark, data_dir(folder), "sites"), read_table(spark, data_dir(folder),
-                         "crawled_pages"), scratch + "/bucketed", bucketed_levels=True)
-    assert {(r.site_id, r.url): r.depth for r in forced.within_page_budget().collect()} == expected
 
     # PDF links with referrer and budgets
     expected_pdf = {}
@@ -109,6 +106,12 @@ def test_crawl_matches_python(spark, folder, scratch):
             expected_pdf[(s["site_id"], u)] = (page, d)
     got_pdf = {(r.site_id, r.pdf_url): (r.from_page, r.depth) for r in crawl.site_pdf_links(result).collect()}
     assert got_pdf == expected_pdf
+    written = crawling.crawled_pdf_links(spark, data_dir(folder), scratch + "/tables")
+    assert {(r.site_id, r.pdf_url): (r.from_page, r.depth) for r in written.collect()} == expected_pdf
+    reached_pages = spark.read.parquet(scratch + "/tables/pages")
+    dead = spark.read.parquet(scratch + "/tables/dead_links")
+    assert {(r.site_id, r.url) for r in reached_pages.collect()} == set(expected)
+    assert Counter(tuple(r) for r in dead.collect()) == Counter(tuple(r) for r in crawl.dead_links(result, reached_pages).collect())
 
     # dead links of the unbudgeted crawl
     free = crawling.site_crawl(spark, data_dir(folder), state_dir=scratch + "/free", stop_at_budget=False)
@@ -128,8 +131,7 @@ def test_crawl_matches_python(spark, folder, scratch):
     assert got_dead == expected_dead
 
 
-@pytest.mark.parametrize("bucketed", [False, True])
-def test_crawl_cycles_missing_seed_and_resume(spark, scratch, bucketed):
+def test_crawl_cycles_missing_seed_and_resume(spark, scratch):
     # made-up pages: a cycle a -> b -> a, a dead link, and a site whose seed was never fetched
     rows = [
         (1, 1, "https://s.example/", 200, '<a href="/b">b</a><a href="/gone">x</a>'),
@@ -144,10 +146,10 @@ def test_crawl_cycles_missing_seed_and_resume(spark, scratch, bucketed):
                                                                      None)],
         "site_id long, host string, seed_url string, skip_words array<string>, page_budget int, pdf_budget int")
     state = scratch + "/state"
-    first = crawl.crawl(sites, pages, state, max_depth=1, bucketed_levels=bucketed)
+    first = crawl.crawl(sites, pages, state, max_depth=1)
     assert sorted((r.url, r.depth) for r in first.reached.collect()) == [("https://s.example/", 0),
                                                                          ("https://s.example/b", 1)]
-    resumed = crawl.crawl(sites, pages, state, bucketed_levels=not bucketed)
+    resumed = crawl.crawl(sites, pages, state)
     assert sorted((r.site_id, r.url, r.depth) for r in resumed.reached.collect()) == [
         (1, "https://s.example/", 0), (1, "https://s.example/b", 1), (1, "https://s.example/c", 2)]
     assert [(r.url, r.n_referrers) for r in crawl.dead_links(resumed).collect()] == [("https://s.example/gone", 1)]
@@ -180,3 +182,24 @@ def test_anchors_agree_with_an_html_parser(spark):
         expected.append(parser.found)
     df = spark.createDataFrame(list(enumerate(pages)), "i int, html string")
     assert [r.found for r in df.orderBy("i").select(anchor_hrefs(F.col("html")).alias("found")).collect()] == expected
+
+
+def test_a_crawl_level_shuffles_neither_links_nor_visited_pages(spark, scratch):
+    keys, threshold = ["site_id", "url"], "spark.sql.autoBroadcastJoinThreshold"
+    rows = spark.range(1000).selectExpr("id % 7 as site_id", "concat('https://s.example/', id) as url", "0 as depth")
+    store = crawl._StateFolder(spark, scratch + "/plan")
+    visited = crawl._Visited(store)
+    frontier = visited.add(0, lambda: rows)
+    links = rows.selectExpr("site_id", "url as from_page", "concat(url, '/x') as url")
+    edges = store.bucketed("edges", lambda: links, ["site_id", "from_page"], crawl._EDGE_SCHEMA)
+    targets = store.bucketed("targets", lambda: links.selectExpr("site_id", "url", "true as fetched"), keys, crawl._TARGET_SCHEMA)
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    try:
+        following = crawl.next_level(frontier, edges, targets, visited.pages())
+        plan = following._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange hashpartitioning") == 1, plan  # the addresses just found
+        assert following.count() == 1000
+    finally:
+        spark.conf.set(threshold, before)
+        store.drop_tables()
