@@ -8,11 +8,11 @@ a range-partitioned prefix sum rather than a single-partition window.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from formhound.operators.ordering import with_running_sums
+from formhound.session import stored
 
 SCORE_DECIMALS = 12
 
@@ -25,11 +25,10 @@ def threshold_counts(scored: DataFrame, prob_col: str = "prob", label_col: str =
     scoring at or above the threshold.
     """
     prob = F.round(F.col(prob_col), decimals) if decimals is not None else F.col(prob_col)
-    per_score = (scored.select(prob.alias("threshold"), F.col(label_col).alias("_label"))
+    per_score = stored(scored.select(prob.alias("threshold"), F.col(label_col).alias("_label"))
                        .groupBy("threshold")
                        .agg(F.count_if(F.col("_label") == 1).alias("pos"),
-                            F.count_if(F.col("_label") != 1).alias("neg"))
-                       .persist(StorageLevel.MEMORY_AND_DISK))
+                            F.count_if(F.col("_label") != 1).alias("neg")), "scores")
     # Class totals and the number of thresholds: one row, read once.
     stats = per_score.agg(F.sum("pos").alias("total_pos"), F.sum("neg").alias("total_neg"),
                           F.count(F.lit(1)).alias("n")).first()

@@ -89,7 +89,7 @@ def limit_documents(files: DataFrame, sites: DataFrame) -> DataFrame:
 
 def failure_report(files: DataFrame) -> DataFrame:
     """Per host: attempts, distinct addresses, and the outcome of each address's latest download."""
-    keyed = files.withColumn("pdf_url", urls.normalize(F.col("pdf_url"), web_only=False)) \
+    keyed = files.withColumn("pdf_url", F.coalesce(urls.normalize(F.col("pdf_url"), web_only=False), "pdf_url")) \
                  .withColumn("host", urls.host(F.col("pdf_url")))
     attempts = keyed.groupBy("host").agg(F.count(F.lit(1)).alias("n_attempts"),
                                          F.count_distinct("pdf_url").alias("n_urls"))

@@ -18,16 +18,16 @@ from pyspark.sql import functions as F
 from formhound.config import MIN_DOC_FREQ, NUM_FEATURES
 from formhound.functions.hashing import bucket_entries, with_term_counts
 
-# A stop list longer than this is almost certainly a wrong table, not a word list.
-MAX_STOP_WORDS = 100_000
 
+def load_stop_words(stop_words: DataFrame, word_col: str = "word", max_words: int = 100_000) -> list[str]:
+    """The stop list as Python strings, which every task receives.
 
-def load_stop_words(stop_words: DataFrame, word_col: str = "word") -> list[str]:
-    """The stop list as Python strings; it is configuration of bounded size, checked here."""
-    words = stop_words.where(F.col(word_col).isNotNull()).select(word_col).distinct().limit(MAX_STOP_WORDS + 1)
+    A table of more than ``max_words`` words is taken for a wrong table and refused.
+    """
+    words = stop_words.where(F.col(word_col).isNotNull()).select(word_col).distinct().limit(max_words + 1)
     values = [r[0] for r in words.collect()]
-    if len(values) > MAX_STOP_WORDS:
-        raise ValueError(f"stop list has more than {MAX_STOP_WORDS} words")
+    if len(values) > max_words:
+        raise ValueError(f"stop list has more than {max_words} words")
     return sorted(values)
 
 

@@ -10,10 +10,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from formhound.session import stored
+
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
 
 
@@ -23,6 +24,11 @@ def _partitions(df: DataFrame, num_partitions: int | None) -> int:
     return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "8")))
 
 
+def in_ranges(df: DataFrame, order: Sequence[Column], n: int) -> DataFrame:
+    """Rows in ``n`` ranges of the total order ``order``, with the number of their range as ``_pid``."""
+    return df.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id())
+
+
 def with_global_position(df: DataFrame, order: Sequence[Column], position_col: str = "position",
                          group_cols: Sequence[str] = (), num_partitions: int | None = None) -> DataFrame:
     """Add a 1-based position in the total order ``order``.
@@ -32,13 +38,11 @@ def with_global_position(df: DataFrame, order: Sequence[Column], position_col: s
     Ties in ``order`` are numbered in an arbitrary but consistent way.
     """
     n = _partitions(df, num_partitions)
-    # The input is read twice (range sampling, then the shuffle); keep it rather than recompute it.
-    source = df.persist(StorageLevel.MEMORY_AND_DISK)
-    ranged = (source.repartitionByRange(n, *order)
+    # Range sampling and the shuffle both read the input, and ranges must not change between the two uses below.
+    ranged = (in_ranges(stored(df, "unordered"), order, n)
                 .sortWithinPartitions(*order)
-                .withColumn("_pid", F.spark_partition_id())
                 .withColumn("_local", F.monotonically_increasing_id().bitwiseAND((1 << _LOCAL_BITS) - 1)))
-    ranged = ranged.persist(StorageLevel.MEMORY_AND_DISK)
+    ranged = stored(ranged, "ordered")
     sizes = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_size"))
     # One row per partition: a window over it is tiny.
     offsets = sizes.select("_pid", (F.sum("_size").over(Window.orderBy("_pid")) - F.col("_size")).alias("_offset"))
@@ -71,10 +75,7 @@ def with_running_sums(df: DataFrame, order: Sequence[Column], sums: Sequence[str
     partitions (one row per partition, broadcast back).
     """
     n = _partitions(df, num_partitions)
-    source = df.persist(StorageLevel.MEMORY_AND_DISK)
-    ranged = (source.repartitionByRange(n, *order)
-                .withColumn("_pid", F.spark_partition_id())
-                .persist(StorageLevel.MEMORY_AND_DISK))
+    ranged = stored(in_ranges(stored(df, "unordered"), order, n), "ordered")
     local = Window.partitionBy("_pid").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     summed = ranged.select("*", *[F.sum(c).over(local).alias(f"{c}_cum") for c in sums])
     totals = ranged.groupBy("_pid").agg(*[F.sum(c).alias(f"_{c}_total") for c in sums])

@@ -1,22 +1,18 @@
 """Partition counts for CPU-heavy per-row work.
 
 Tokenising, hashing, decoding files and parsing HTML cost far more than
-reading the rows. A table stored as a few large unsplittable files arrives
-in fewer partitions than there are cores, and the work would then run on a
-few cores. Such inputs are spread round-robin first. Inputs that already
-have at least one partition per core (any large table) pass through
-untouched, so at scale this adds no shuffle.
+reading the rows. A table stored as a few large unsplittable files arrives in
+few partitions; the setting ``spark.formhound.partitions`` then tells how many
+to spread it over. Without it, tables keep the partitions they are read in.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+SETTING = "spark.formhound.partitions"
 
-def spread_for_cpu(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    if df.isStreaming:
-        return df
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)
+
+def spread_for_cpu(df: DataFrame, partitions: int | None = None) -> DataFrame:
+    count = partitions or int(df.sparkSession.conf.get(SETTING, "0"))
+    return df.repartition(count) if count and not df.isStreaming else df

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from formhound.functions import urls
 from formhound.operators import extract, links
 from formhound.operators.partitioning import spread_for_cpu
+from formhound.session import scratch_path
 from formhound.sources.tables import read_table
 
 
@@ -43,5 +44,8 @@ def extraction_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract.failure_report(_files(spark, data_dir))
 
 
-def extracted_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return extract.extract_documents(_files(spark, data_dir))
+def extracted_documents(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Decode every address's latest download, append the rows to the document table at ``table`` and return that table."""
+    out = table or scratch_path(spark, "extracted-documents")
+    extract.extract_documents(_files(spark, data_dir)).write.mode("append").parquet(out)
+    return spark.read.parquet(out)

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formhound.config import FILLABLE, SCORE_MIN_LENGTH, TRAIN_MIN_LENGTH
+from formhound.functions import urls
 from formhound.functions.text import longer_than
 from formhound.operators import clean, features, ordering, scoring
 from formhound.plans.context import classifier, stop_words, text_documents
-from formhound.session import scratch_path
+from formhound.session import scratch_path, stored
 from formhound.sources.report import REPORT_COLUMNS, read_ranked_csv, write_ranked_csv
 
 RANK_ORDER_TAIL = ["from_page", "pdf_url", "num_pages", "num_pages_scraped", "is_fillable", "prediction"]
@@ -95,21 +95,15 @@ def page_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranked.select("from_page", "n_pdfs", "n_forms", "max_prob", "page_rank")
 
 
-def host_of(url_col: str):
-    return F.lower(F.regexp_extract(F.col(url_col), r"^[A-Za-z][A-Za-z0-9+.\-]*://(?:[^@/?#]*@)?([^:/?#]*)", 1))
-
-
 def site_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per host: documents, failures, kept rows, fillable files, predicted forms and mean score."""
-    docs = text_documents(spark, data_dir).withColumn("host", host_of("pdf_url"))
+    docs = text_documents(spark, data_dir).withColumn("host", urls.host(F.col("pdf_url")))
     kept = longer_than(F.col("text"), SCORE_MIN_LENGTH)
     model = classifier(spark, data_dir, "v1")
-    # Score only kept rows; the others carry a NULL probability.
-    counted = features.term_counts(docs.where(kept), stop_words(spark, data_dir), "text", "_tc")
-    scored_kept = scoring.apply_classifier(counted, model, "_tc").drop("_tc")
-    others = docs.where(~kept | F.col("text").isNull()).withColumn("prob", F.lit(None).cast("double"))
-    rows = scored_kept.select("host", "text", "is_fillable", "prob").unionByName(
-        others.select("host", "text", "is_fillable", "prob"))
+    # Rows that are not kept are scored as empty texts, which costs nothing, and carry a NULL probability.
+    judged = docs.withColumn("_judged", F.when(kept, F.col("text")).otherwise(""))
+    counted = features.term_counts(judged, stop_words(spark, data_dir), "_judged", "_tc")
+    rows = scoring.apply_classifier(counted, model, "_tc").withColumn("prob", F.when(kept, F.col("prob")))
     return rows.groupBy("host").agg(
         F.count(F.lit(1)).alias("n_docs"),
         F.count_if(F.col("text").isNull()).alias("n_failed"),
@@ -124,8 +118,8 @@ def refit_idf_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Saved-model scores next to scores with IDF refitted on the batch, and their difference."""
     docs = clean.filter_min_length(text_documents(spark, data_dir), SCORE_MIN_LENGTH)
     model = classifier(spark, data_dir, "v1")
-    counted = features.term_counts(docs, stop_words(spark, data_dir), "text", "_tc").persist(
-        StorageLevel.MEMORY_AND_DISK)
+    counted = stored(features.term_counts(docs, stop_words(spark, data_dir), "text", "_tc").select("pdf_id", "pdf_url", "_tc"),
+                     "term-counts")
     refit = model.with_idf(features.idf_vector(features.fit_idf(counted, "_tc")))
     saved = scoring.apply_classifier(counted, model, "_tc").withColumnRenamed("prob", "prob_saved")
     both = scoring.apply_classifier(saved.drop("raw", "prediction"), refit, "_tc")
@@ -137,8 +131,8 @@ def refit_idf_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranked report when IDF is refitted on the batch being scored."""
     docs = clean.filter_min_length(text_documents(spark, data_dir), SCORE_MIN_LENGTH)
     model = classifier(spark, data_dir, "v1")
-    counted = features.term_counts(docs, stop_words(spark, data_dir), "text", "_tc").persist(
-        StorageLevel.MEMORY_AND_DISK)
+    counted = stored(features.term_counts(docs, stop_words(spark, data_dir), "text", "_tc").select("pdf_id", "pdf_url", "_tc"),
+                     "term-counts")
     refit = model.with_idf(features.idf_vector(features.fit_idf(counted, "_tc")))
     scored = scoring.apply_classifier(counted, refit, "_tc").drop("_tc")
     order = [F.desc("prob"), F.asc("pdf_id"), F.asc("pdf_url"), F.asc("prediction")]

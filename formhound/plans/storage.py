@@ -34,14 +34,10 @@ DOCUMENT_ORDER = ["scraped_at", "pdf_id"]
 
 
 def upserted_documents(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
-    """Merge the document table into a table keyed by pdf_url, newest extraction winning.
-
-    The merge runs twice; the second pass must change nothing.
-    """
+    """Merge the document table into a table keyed by pdf_url, newest extraction winning."""
     path = table_path or scratch_path(spark, "documents-by-url")
     updates = documents(spark, data_dir).select("pdf_url", "pdf_id", "from_page", "num_pages", "num_pages_scraped",
                                                 "is_fillable", "text", "scraped_at")
-    merge.upsert(spark, path, updates, DOCUMENT_KEY, DOCUMENT_ORDER)
     return merge.upsert(spark, path, updates, DOCUMENT_KEY, DOCUMENT_ORDER)
 
 
@@ -57,7 +53,6 @@ def newest_page_fetches(spark: SparkSession, data_dir: str, table_path: str | No
                .select("site_id", urls.normalize(F.col("url"), web_only=False).alias("address"),
                        "page_id", "fetched_at", "html")
                .where(F.col("address").isNotNull()))
-    merge.upsert(spark, path, ok, PAGE_KEY, PAGE_ORDER)
     return merge.upsert(spark, path, ok, PAGE_KEY, PAGE_ORDER)
 
 

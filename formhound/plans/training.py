@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from formhound.functions.hashing import double_array_literal, with_term_counts
 from formhound.operators import clean, evaluate, features, model
 from formhound.plans.context import classifier, stop_words, text_documents
-from formhound.session import scratch_path
+from formhound.session import scratch_path, stored
 from formhound.sources.tables import read_table
 
 
@@ -89,13 +89,16 @@ def ascending_coefficients(spark: SparkSession, data_dir: str, version: str = "v
 
 @dataclass
 class TrainingRun:
-    """A fitted pipeline with its held-out predictions and training-set curves."""
+    """A fitted pipeline with its held-out predictions and the curves of training and held-out rows."""
 
     model: PipelineModel
     held_out: DataFrame          # (pdf_id, label, prob)
     roc: DataFrame
     pr: DataFrame
     f_measure: DataFrame
+    held_out_roc: DataFrame
+    held_out_pr: DataFrame
+    held_out_f_measure: DataFrame
     model_path: str | None = None
 
 
@@ -109,22 +112,24 @@ def train(spark: SparkSession, data_dir: str, model_path: str | None = None,
     """Clean, label and split; fit the whole pipeline on training rows; score held-out rows; save.
 
     The fitted pipeline (stop list and IDF included) is saved at ``model_path``;
-    ROC, precision-recall and F-measure tables of the training rows are written
-    as Parquet below ``metrics_path`` (default: ``<model_path>-metrics``).
+    ROC, precision-recall and F-measure tables are written as Parquet below
+    ``metrics_path`` (default: ``<model_path>-metrics``): ``roc``, ``pr`` and
+    ``f_measure`` of the training rows, the same with ``held_out_`` in front of the others.
     """
     rows = labelled_training_rows(spark, data_dir)
     train_rows, test_rows = clean.train_test_split(rows)
     fitted = model.fit(train_rows, stop_words(spark, data_dir))
     path = model_path or scratch_path(spark, "form-model")
     model.save(fitted, path)
-    held_out = model.predict(fitted, test_rows).select("pdf_id", F.col("label").cast("int").alias("label"), "prob")
+    held_out = stored(model.predict(fitted, test_rows).select("pdf_id", F.col("label").cast("int").alias("label"), "prob"),
+                      "held-out")
     on_train = model.predict(fitted, train_rows).select("label", "prob")
-    counts = evaluate.threshold_counts(on_train)
-    run = TrainingRun(fitted, held_out, evaluate.roc_curve(counts), evaluate.pr_curve(counts),
-                      evaluate.f_measure(counts), path)
+    curves = [curve(counts) for counts in map(evaluate.threshold_counts, (on_train, held_out))
+              for curve in (evaluate.roc_curve, evaluate.pr_curve, evaluate.f_measure)]
+    run = TrainingRun(fitted, held_out, *curves, path)
     metrics = (metrics_path or f"{path.rstrip('/')}-metrics").rstrip("/")
-    for name, table in (("roc", run.roc), ("pr", run.pr), ("f_measure", run.f_measure)):
-        table.write.mode("errorifexists").parquet(f"{metrics}/{name}")
+    for name in ("roc", "pr", "f_measure", "held_out_roc", "held_out_pr", "held_out_f_measure"):
+        getattr(run, name).write.mode("errorifexists").parquet(f"{metrics}/{name}")
     return run
 
 
@@ -150,10 +155,8 @@ def reload_check(spark: SparkSession, data_dir: str) -> DataFrame:
     path = scratch_path(spark, "form-model")
     model.save(fitted, path)
     reloaded = model.load(path)
-    keyed = test_rows.withColumn("_row", F.monotonically_increasing_id()).persist()
-    before = model.predict(fitted, keyed).select("_row", "pdf_id", F.col("prob").alias("prob_before"))
-    after = model.predict(reloaded, keyed).select("_row", F.col("prob").alias("prob_after"))
-    return before.join(after, "_row").select("pdf_id", "prob_before", "prob_after")
+    before = model.predict(fitted, test_rows).select("pdf_id", "text", F.col("prob").alias("prob_before"))
+    return model.predict(reloaded, before).select("pdf_id", "prob_before", F.col("prob").alias("prob_after"))
 
 
 # Expected-result SQL (DuckDB dialect) for the fixed-size coefficient listing.

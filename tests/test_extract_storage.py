@@ -135,3 +135,19 @@ def test_upserted_documents_match_sql(spark):
     ok, why = same_rows(storage.upserted_documents(spark, data_dir("odd")), data_dir("odd"),
                         storage.UPSERTED_DOCUMENTS_SQL)
     assert ok, why
+
+
+def test_extraction_appends_to_the_document_table(spark, scratch):
+    first = extraction.extracted_documents(spark, data_dir("sf0.001"), scratch + "/documents").count()
+    assert first > 0
+    assert extraction.extracted_documents(spark, data_dir("sf0.001"), scratch + "/documents").count() == 2 * first
+
+
+def test_failure_report_tells_the_outcomes_apart(spark):
+    # made-up downloads of one host, among them an address that cannot be parsed
+    rows = [("https://h.example/a.pdf", 200, b"FORMDOC1\nfields=1\nx"), ("https://h.example/b.pdf", 404, None),
+            ("https://h.example/c.pdf", 200, b""), ("https://h.example/d.pdf", 200, b"other"), ("no address", 200, b"")]
+    files = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)],
+                                  "file_id long, pdf_url string, http_status int, content binary").withColumn("fetched_at", F.current_timestamp())
+    report_rows = {r.host: tuple(r)[1:] for r in extract.failure_report(files).collect()}
+    assert report_rows["h.example"] == (4, 4, 1, 1, 1, 1)

@@ -2,8 +2,12 @@
 
 import contextlib
 import io
+import re
 
-from formhound.plans import documents, scoring
+from pyspark.sql import functions as F
+
+from formhound.operators import ordering
+from formhound.plans import documents, evaluation, scoring, training
 from tests.conftest import data_dir
 
 
@@ -30,5 +34,14 @@ def test_profile_aggregates_partially_before_its_one_exchange(spark):
 
 
 def test_report_rank_uses_range_partitioning(spark):
-    plan = _plan(scoring.ranked_report(scoring.scored_documents(spark, data_dir("sf0.001"))))
-    assert "rangepartitioning" in plan.lower() or "InMemoryRelation" in plan
+    documents_scored = scoring.scored_documents(spark, data_dir("sf0.001"))
+    assert "rangepartitioning" in _plan(ordering.in_ranges(documents_scored, [F.desc("prob")], 4)).lower()
+    # No window sees documents: the only one adds up the sizes of the ranges.
+    windows = re.findall(r"\) Window\nInput \[\d+\]: \[(.*)\]", _plan(scoring.ranked_report(documents_scored)))
+    assert windows and all("_size" in columns and "pdf_id" not in columns for columns in windows)
+
+
+def test_jobs_leave_nothing_cached(spark):
+    for job in (scoring.score_report, scoring.refit_idf_scores, evaluation.roc_points, training.reload_check):
+        job(spark, data_dir("sf0.001")).write.format("noop").mode("overwrite").save()
+        assert spark.sparkContext._jsc.getPersistentRDDs().isEmpty(), job.__name__

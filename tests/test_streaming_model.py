@@ -93,3 +93,15 @@ def test_pdf_link_stream_with_expiring_state(spark, scratch):
     batch = links.extract_links(read_table(spark, data_dir("odd"), "crawled_pages")).where(urls.is_pdf(F.col("url")))
     assert len(got) == len(set(got))
     assert set(got) == {r.url for r in batch.select("url").distinct().collect()}
+
+
+def test_training_reports_held_out_rows_and_separates_them(spark, scratch):
+    run = training.train(spark, data_dir("sf0.1"), scratch + "/model", scratch + "/metrics")
+    rows = run.held_out.collect()
+    good, bad = [r.prob for r in rows if r.label == 1], [r.prob for r in rows if r.label == 0]
+    assert len(good) >= 30 and len(bad) >= 30
+    area = sum((g > b) + (g == b) / 2 for g in good for b in bad) / len(good) / len(bad)
+    assert area >= 0.75
+    points = [(r.FPR, r.TPR) for r in spark.read.parquet(scratch + "/metrics/held_out_roc").orderBy("seq").collect()]
+    under = sum((x2 - x1) * (y1 + y2) / 2 for (x1, y1), (x2, y2) in zip(points, points[1:]))
+    assert abs(under - area) < 1e-9
