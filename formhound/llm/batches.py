@@ -39,22 +39,24 @@ class WordIds:
 
     Where a tokenizer never joins characters across certain places, a text's ids are those of the words
     between these places, one after another. ``split`` cuts a text there and ``encode`` gives the ids of
-    many words. Words seen before are looked up; at ``most`` remembered words the memory starts afresh.
+    many words. Words seen before are looked up. Beyond ``most`` remembered words a new memory begins, and
+    takes over from the one before it the words that turn up again.
     """
 
     def __init__(self, split: Callable[[str], list[str]], encode: Callable[[list[str]], list[list[int]]],
-                 most: int = 400_000):
+                 most: int = 300_000):
         self.split, self.encode, self.most = split, encode, most
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def __call__(self, documents: list[str]) -> list[bytes]:
         """Each document's ids as little-endian unsigned 32-bit integers."""
         words = [self.split(t) for t in documents]
-        new = set().union(*words).difference(self.known)
-        if len(self.known) + len(new) > self.most:
-            self.known = {}
-            new = set().union(*words)
-        new = list(new)
+        if len(self.known) > self.most:
+            self.older, self.known = self.known, {}
+        missing = set().union(*words).difference(self.known)
+        new = [w for w in missing if w not in self.older]
+        self.known.update((w, self.older[w]) for w in missing if w in self.older)
         ids = self.encode(new)
         flat = np.fromiter((i for x in ids for i in x), "<u4").tobytes()
         at = 0
