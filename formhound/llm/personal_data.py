@@ -8,8 +8,8 @@ information of word and entity over the corpus, as a share of all the informatio
     disclosure = log(p(word, entity) / (p(word) p(entity))) / -log p(entity)
 
 It is 1 for a word that occurs only with the entity and 0 for one that is independent of it. Words beyond
-one threshold are generalised to a placeholder, beyond a higher one removed. Only words seen with an entity
-in several different surroundings count, so copies of one text do not make its words suspicious.
+one threshold are generalised to a placeholder, beyond a higher one removed. An entity needs no least number
+of occurrences: for one that occurs once, the disclosure is how rare the word is in the corpus.
 
 All of it is DataFrame operations. Rows and columns: a NULL text is empty and has no spans. Repeated rows
 each keep their own result, a NULL id stays NULL. Only the two named columns are read, except by
@@ -85,12 +85,11 @@ def _near_words(text: Column, entity: Column) -> Column:
                     place(F.filter(_located(behind, _WORD), lambda w: w["end"] < REACH), entity["end"]))
 
 
-def _revealing(near: DataFrame, documents: DataFrame, text_col: str, least: int, threshold: float) -> DataFrame:
-    """Pairs of an entity and a word that share at least ``least`` different surroundings, with a disclosure from ``threshold`` on."""
+def _revealing(near: DataFrame, documents: DataFrame, text_col: str, threshold: float) -> DataFrame:
+    """Pairs of an entity and a word near it, with a disclosure from ``threshold`` on."""
     total = documents.count()
-    words = near.select("row", "value", "around", F.explode(F.array_distinct(F.col("words.word"))).alias("word"))
-    pairs = (words.groupBy("value", "word").agg(F.count_distinct("around").alias("places"), F.count_distinct("row").alias("both"))
-             .where(F.col("places") >= least))
+    words = near.select("row", "value", F.explode(F.array_distinct(F.col("words.word"))).alias("word"))
+    pairs = words.groupBy("value", "word").agg(F.count_distinct("row").alias("both"))
     entities = near.groupBy("value").agg(F.count_distinct("row").alias("with_entity"))
 
     def disclosure(with_word: str) -> Column:
@@ -108,7 +107,7 @@ def _revealing(near: DataFrame, documents: DataFrame, text_col: str, least: int,
 
 
 def find_personal_data(documents: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", generalise: float = 0.6,
-                       remove: float = 0.9, least: int = 3) -> DataFrame:
+                       remove: float = 0.9) -> DataFrame:
     """One row per input row: doc_id, an array of spans for each kind of entity, ``terms`` and ``row_key``.
 
     Spans have start, end and value; terms also have ``action``, either generalise or remove. ``row_key`` is
@@ -123,9 +122,8 @@ def find_personal_data(documents: DataFrame, *, id_col: str = "doc_id", text_col
     (found.select("doc_id", F.xxhash64("doc_id", "text").alias("row_key"), "found.*", F.transform(F.concat(*[F.col(f"found.{kind}") for kind in PATTERNS]), around).alias("near"))
      .withColumn("row", F.monotonically_increasing_id()).write.parquet(path))
     stored = spark.read.parquet(path)
-    near = (stored.where(F.size("near") > 0).select("row", F.explode("near").alias("near")).select("row", "near.*")
-            .withColumn("around", F.xxhash64("words.word")))
-    told = _revealing(near, documents, text_col, least, generalise)
+    near = (stored.where(F.size("near") > 0).select("row", F.explode("near").alias("near")).select("row", "near.*"))
+    told = _revealing(near, documents, text_col, generalise)
     terms = (near.select("row", "value", F.explode("words").alias("w")).withColumn("word", F.col("w.word")).join(told, ["value", "word"])
              .groupBy("row", F.col("w.start").alias("start"), F.col("w.end").alias("end"), "word").agg(F.max("disclosure").alias("disclosure"))
              .groupBy("row").agg(F.sort_array(F.collect_list(F.struct("start", "end", F.col("word").alias("value"), F.when(

@@ -174,7 +174,8 @@ def test_personal_data(spark):
     # All addresses and numbers here are made up for the test.
     text = "é mail a.b@c.example.org, 10.0.0.255 and 10.0.0.256; card 4111 1111 1111 1111, not 4111 1111 1111 1112; +49 (30) 123-4567."
     near = [(i, f"{words(i, 30)} zanzibar secret@corp.example {words(i + 50, 30)}") for i in range(20, 26)]
-    rows = table(spark, [(1, text), (2, None), (3, ""), *near, *[(i, words(i, 40)) for i in range(40, 80)]])
+    ordinary = " ".join(["mail and card not", *[words(i, 30) for i in [*range(20, 26), *range(70, 76)]]])  # all words but zanzibar are common
+    rows = table(spark, [(1, text), (2, None), (3, ""), *near, *[(i, words(i, 40)) for i in range(40, 80)], *[(i, ordinary) for i in range(100, 130)]])
     got = {r.doc_id: r for r in personal_data.find_personal_data(rows).collect()}
     value = lambda spans: [s.value for s in spans]
     assert value(got[1].email) == ["a.b@c.example.org"] and value(got[1].ip) == ["10.0.0.255"]
@@ -186,6 +187,13 @@ def test_personal_data(spark):
     assert clean[1].startswith("é mail [EMAIL], [IP] and 10.0.0.256; card [CARD], not")
 
 
+def test_rare_words_reveal_personal_data_seen_once(spark):
+    # The address and the names are made up for the test.
+    rows = table(spark, [(1, "please write to quillfeather at only.once@corp.example today"), *[(i, "please write to someone at work today") for i in range(2, 60)]])
+    got = {r.doc_id: [(t.value, t.action) for t in r.terms] for r in personal_data.find_personal_data(rows).collect()}
+    assert got.pop(1) == [("quillfeather", "remove")] and not any(got.values())
+
+
 def test_largest_products_equal_brute_force(spark):
     rng = np.random.default_rng(3)
     vectors = {i: (rng.normal(size=8) * rng.choice([0.1, 1, 5])).tolist() for i in range(300)}
