@@ -1,14 +1,15 @@
-"""Personal data, and the words near it that give it away.
+"""Personal data, and the words around it that give it away.
 
 Addresses, card and phone numbers are found by patterns. They are the protected entities of a second step
-after the information-theoretic model of text sanitisation: a word that keeps turning up next to an entity
-tells a reader about it even when the entity itself is blanked. How much it tells is the pointwise mutual
+after the information-theoretic model of text sanitisation: a word that keeps turning up in the same texts as an
+entity tells a reader about it even when the entity itself is blanked. How much it tells is the pointwise mutual
 information of word and entity over the corpus, as a share of all the information the entity holds:
 
     disclosure = log(p(word, entity) / (p(word) p(entity))) / -log p(entity)
 
 It is 1 for a word that occurs only with the entity and 0 for one that is independent of it. Words beyond
-one threshold are generalised to a placeholder, beyond a higher one removed. An entity needs no least number
+one threshold are generalised to a placeholder, beyond a higher one removed, wherever they stand in a text with
+the entity. An entity needs no least number
 of occurrences: for one that occurs once, the disclosure is how rare the word is in the corpus.
 
 All of it is DataFrame operations. Rows and columns: a NULL text is empty and has no spans. Repeated rows
@@ -18,11 +19,13 @@ each keep their own result, a NULL id stays NULL. Only the two named columns are
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formhound.llm.skew import split_by_partner
-from formhound.session import scratch_path
+from formhound.llm.skew import join_groups, split_by_partner
+from formhound.session import scratch_path, stored
 
 # A match can begin only where its run of characters begins or the match before it ended, and repeats never
 # give characters back: the same matches as without these marks, in time linear in the text.
@@ -34,7 +37,13 @@ PATTERNS = {
 }
 _PART = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 _WORD = r"(?<!\p{L})\p{L}{3,}+"
-REACH = 60  # characters on either side of an entity in which words count as near it
+PIECE = 1024  # characters of a text that are worked on at a time, so that long texts take linear time
+_SPANS = "array<struct<start:int,end:int,instead:string>>"
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed once, however often it is named there."""
+    return F.element_at(F.transform(F.array(value), use), 1)
 
 
 def _holds(kind: str, match: Column) -> Column:
@@ -75,35 +84,69 @@ def _entities(text: Column) -> dict[str, Column]:
             for kind, pattern in PATTERNS.items()}
 
 
-def _near_words(text: Column, entity: Column) -> Column:
-    """Words just before and behind an entity, with their place in the text; words cut by the reach do not count."""
-    first = F.greatest(entity["start"] - REACH, F.lit(0))
-    before = F.substring(text, first + 1, entity["start"] - first)
-    behind = F.substring(text, entity["end"] + 1, F.lit(REACH))
-    place = lambda words, at: F.transform(words, lambda w: F.struct((w["start"] + at).alias("start"), (w["end"] + at).alias("end"), F.lower(w["value"]).alias("word")))
-    return F.concat(place(F.filter(_located(before, _WORD), lambda w: (w["start"] > 0) | (first == 0)), first),
-                    place(F.filter(_located(behind, _WORD), lambda w: w["end"] < REACH), entity["end"]))
+def _merged(spans: Column) -> Column:
+    """Sorted spans (start, end, instead) without overlaps: one that begins inside an earlier one only extends it."""
+    def add(done: Column, x: Column) -> Column:
+        last = F.element_at(done, -1)
+        longer = F.struct(last["start"].alias("start"), F.greatest(last["end"], x["end"]).alias("end"), last["instead"].alias("instead"))
+        return F.when((F.size(done) > 0) & (F.try_element_at(done, F.lit(-1))["end"] > x["start"]),
+                      F.concat(F.slice(done, 1, F.size(done) - 1), F.array(longer))).otherwise(F.array_append(done, x))
 
+    return F.aggregate(spans, F.array().cast(_SPANS), add)
+
+
+def _rewritten(text: Column, spans: Column) -> Column:
+    """The text with each span (start, end, instead) replaced; spans are sorted and do not overlap."""
+    ends = F.concat(F.array(F.lit(0)), F.transform(spans, lambda x: x["end"]))
+    gaps = F.arrays_zip(ends.alias("start"), F.concat(F.transform(spans, lambda x: x["start"]), F.array(F.length(text))).alias("end"),
+                        F.concat(F.transform(spans, lambda x: x["instead"]), F.array(F.lit(""))).alias("instead"))
+
+    def part(pieces: Column, x: Column) -> Column:
+        first = F.floor(x["start"] / PIECE).cast("int")
+        held = F.array_join(F.slice(pieces, first + 1, F.floor(x["end"] / PIECE).cast("int") - first + 1), "")
+        return F.concat(F.substring(held, x["start"] % PIECE + 1, x["end"] - x["start"]), x["instead"])
+
+    pieces = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{PIECE}}}"), F.lit(0))
+    return _once(pieces, lambda own: F.array_join(F.transform(gaps, lambda x: part(own, x)), ""))
 
-def _revealing(near: DataFrame, documents: DataFrame, text_col: str, threshold: float) -> DataFrame:
-    """Pairs of an entity and a word near it, with a disclosure from ``threshold`` on."""
-    total = documents.count()
-    words = near.select("row", "value", F.explode(F.array_distinct(F.col("words.word"))).alias("word"))
-    pairs = words.groupBy("value", "word").agg(F.count_distinct("row").alias("both"))
-    entities = near.groupBy("value").agg(F.count_distinct("row").alias("with_entity"))
 
-    def disclosure(with_word: str) -> Column:
-        return (F.log(F.col("both") * total / F.col(with_word) / F.col("with_entity"))
+def _words(text: Column, entities: Column) -> Column:
+    """All words outside the entities, in small letters, with their places."""
+    blank = F.transform(entities, lambda e: F.struct(e["start"].alias("start"), e["end"].alias("end"), F.repeat(F.lit(" "), e["end"] - e["start"]).alias("instead")))
+    rest = _once(_merged(F.sort_array(blank)), lambda spans: _rewritten(text, spans))
+    pieces = _once(rest, lambda own: _located(own, rf"(?s).{{1,{PIECE}}}+\p{{L}}*+"))  # no word is cut
+    return F.flatten(F.transform(pieces, lambda piece: F.transform(_located(piece["value"], _WORD), lambda w: F.struct(
+        (w["start"] + piece["start"]).alias("start"), (w["end"] + piece["start"]).alias("end"), F.lower(w["value"]).alias("word")))))
+
+
+def _revealing(found: DataFrame, documents: DataFrame, text_col: str, threshold: float) -> DataFrame:
+    """Columns row, word and disclosure: the words of each text that tell at least ``threshold`` about an entity in it.
+
+    ``found`` has one row per text with an entity: row, values and words. Entities that occur in exactly the same
+    texts share all their disclosures, so each such set of texts is counted once, however many entities it has.
+    """
+    total = documents.count()
+    entities = found.select("row", F.explode(F.array_distinct("values")).alias("value"))
+    texts = stored(entities.groupBy("value").agg(F.count("*").alias("with_entity"), F.bit_xor(F.xxhash64("row")).alias("a"),
+                                                 F.bit_xor(F.xxhash64("row", F.lit(1))).alias("b")), "entities")
+    group = ["with_entity", "a", "b"]
+    owners = join_groups(entities, texts, ["value"], "with_entity").select("row", *group).distinct()
+
+    def disclosure(both: str) -> Column:
+        return (F.log(F.col(both) * total / F.col("with_word") / F.col("with_entity"))
                 / F.greatest(F.log(total / F.col("with_entity")), F.lit(1e-9)))
 
-    # Rows near any entity are part of all rows with the word: common words fall below the threshold here already.
-    at_least = words.groupBy("word").agg(F.count_distinct("row").alias("seen"))
-    pairs = pairs.join(entities, "value").join(at_least, "word").where(disclosure("seen") >= threshold)
-    text = F.lower(F.coalesce(F.col(text_col), F.lit("")))
-    everywhere = documents.select(F.explode(F.array_distinct(F.split(text, r"\P{L}+"))).alias("word"))
+    words = found.select("row", F.explode(F.array_distinct("words.word")).alias("word"))
+    everywhere = documents.select(F.explode(F.array_distinct(F.transform(F.split(F.coalesce(F.col(text_col), F.lit("")), r"\P{L}+"), F.lower))).alias("word"))
     spread = everywhere.groupBy("word").agg(F.count("*").alias("with_word"))  # counted within each task before it is shuffled
-    told = pairs.join(spread, "word").withColumn("disclosure", disclosure("with_word"))
-    return told.where(F.col("disclosure") >= threshold).select("value", "word", "disclosure")
+    known = stored(words.groupBy("word").agg(F.count("*").alias("seen")).join(spread, "word", "left")
+                   .select("word", "seen", F.greatest("seen", "with_word").alias("with_word")), "words")
+    # No word shares more texts with an entity than the entity has: common words fall below the threshold here already.
+    pairs = stored(join_groups(words, known, ["word"], "seen").select("row", "word", "with_word").join(owners, "row")
+                   .where(disclosure("with_entity") >= threshold), "pairs")
+    told = (pairs.groupBy(*group, "word", "with_word").agg(F.count("*").alias("both")).withColumn("disclosure", disclosure("both"))
+            .where(F.col("disclosure") >= threshold).select(*group, "word", "disclosure"))
+    return pairs.join(told, [*group, "word"]).groupBy("row", "word").agg(F.max("disclosure").alias("disclosure"))
 
 
 def find_personal_data(documents: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", generalise: float = 0.6,
@@ -116,33 +159,22 @@ def find_personal_data(documents: DataFrame, *, id_col: str = "doc_id", text_col
     spark = documents.sparkSession
     path = scratch_path(spark, "personal-data")
     text = F.coalesce(F.col(text_col), F.lit(""))
-    found = documents.select(F.col(id_col).cast("long").alias("doc_id"), text.alias("text"),
-                             F.struct(*[spans.alias(kind) for kind, spans in _entities(text).items()]).alias("found"))
-    around = lambda e: F.struct(e["value"].alias("value"), _near_words(F.col("text"), e).alias("words"))
-    (found.select("doc_id", F.xxhash64("doc_id", "text").alias("row_key"), "found.*", F.transform(F.concat(*[F.col(f"found.{kind}") for kind in PATTERNS]), around).alias("near"))
+    found = documents.select(F.col(id_col).cast("long").alias("doc_id"), text.alias("text"))
+    found = found.select("*", *[spans.alias(kind) for kind, spans in _entities(F.col("text")).items()])
+    every = F.concat(*PATTERNS)
+    (found.select("doc_id", F.xxhash64("doc_id", "text").alias("row_key"), *PATTERNS, F.transform(every, lambda e: e["value"]).alias("values"),
+                  F.when(F.size(every) > 0, _words(F.col("text"), every)).alias("words"))
      .withColumn("row", F.monotonically_increasing_id()).write.parquet(path))
-    stored = spark.read.parquet(path)
-    near = (stored.where(F.size("near") > 0).select("row", F.explode("near").alias("near")).select("row", "near.*"))
-    told = _revealing(near, documents, text_col, generalise)
-    terms = (near.select("row", "value", F.explode("words").alias("w")).withColumn("word", F.col("w.word")).join(told, ["value", "word"])
-             .groupBy("row", F.col("w.start").alias("start"), F.col("w.end").alias("end"), "word").agg(F.max("disclosure").alias("disclosure"))
+    kept = spark.read.parquet(path)
+    holders = kept.where(F.size("values") > 0).select("row", "values", "words")
+    told = _revealing(holders, documents, text_col, generalise)
+    terms = (holders.select("row", F.explode("words").alias("w")).select("row", "w.*").join(told, ["row", "word"])
              .groupBy("row").agg(F.sort_array(F.collect_list(F.struct("start", "end", F.col("word").alias("value"), F.when(
                  F.col("disclosure") >= remove, "remove").otherwise("generalise").alias("action")))).alias("terms")))
-    return stored.drop("near").join(terms, "row", "left").drop("row").withColumn(
+    return kept.drop("values", "words").join(terms, "row", "left").drop("row").withColumn(
         "terms", F.coalesce("terms", F.array().cast("array<struct<start:int,end:int,value:string,action:string>>")))
 
 
-def _rewritten(text: Column, spans: Column) -> Column:
-    """The text with each span (start, end, instead), sorted by start, replaced; a span inside an earlier one adds nothing."""
-    def put(done: Column, x: Column) -> Column:
-        gap = F.substring(text, done["at"] + 1, F.greatest(x["start"] - done["at"], F.lit(0)))
-        instead = F.when(x["start"] >= done["at"], x["instead"]).otherwise("")
-        return F.struct(F.greatest(done["at"], x["end"]).alias("at"), F.concat(done["out"], gap, instead).alias("out"))
-
-    return F.aggregate(spans, F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), put,
-                       lambda x: F.concat(x["out"], F.substring(text, x["at"] + 1, F.length(text))))
-
-
 def sanitise(documents: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", **thresholds) -> DataFrame:
     """The input with entities replaced by their kind in brackets and revealing words generalised or removed.
 
@@ -151,10 +183,10 @@ def sanitise(documents: DataFrame, *, id_col: str = "doc_id", text_col: str = "t
     spark = documents.sparkSession
     path = scratch_path(spark, "spans")
     spans = find_personal_data(documents, id_col=id_col, text_col=text_col, **thresholds)
-    cut = "struct(x.start as start, x.end as end, {} as instead)"
-    every = F.concat(*[F.expr(f"transform({kind}, x -> {cut.format(repr(f'[{kind.upper()}]'))})") for kind in PATTERNS],
-                     F.expr(f"transform(terms, x -> {cut.format("if(x.action = 'remove', '', '[TERM]')")})"))
-    (spans.select("row_key", F.sort_array(every).alias("_spans")).where(F.size("_spans") > 0)
+    span = lambda instead: lambda x: F.struct(x["start"].alias("start"), x["end"].alias("end"), instead(x).alias("instead"))
+    entities = F.concat(*[F.transform(kind, span(lambda x, kind=kind: F.lit(f"[{kind.upper()}]"))) for kind in PATTERNS])
+    terms = F.transform("terms", span(lambda x: F.when(x["action"] == "remove", "").otherwise("[TERM]")))
+    (spans.select("row_key", F.sort_array(F.concat(_merged(F.sort_array(entities)), terms)).alias("_spans")).where(F.size("_spans") > 0)
      .dropDuplicates(["row_key"]).withColumnRenamed("row_key", "_key").write.parquet(path))
     few, text = spark.read.parquet(path), F.col(text_col)
     keyed = documents.withColumn("_key", F.xxhash64(F.col(id_col).cast("long"), F.coalesce(text, F.lit(""))))

@@ -194,6 +194,17 @@ def test_rare_words_reveal_personal_data_seen_once(spark):
     assert got.pop(1) == [("quillfeather", "remove")] and not any(got.values())
 
 
+def test_revealing_words_are_hidden_in_the_whole_text(spark):
+    # The addresses and the names are made up for the test.
+    filler = "please write to someone at work today. " * 80
+    letter = f"Quillfeather: {filler}münchen@x.example, +41 11 111 111 111 and one@corp.example {filler}QUILLFEATHER 😀 {filler}bye quillfeather"
+    rows = table(spark, [(1, letter), (2, f"{filler} quillfeather"), *[(i, f"{filler} and bye") for i in range(3, 90)]])
+    clean = {r.doc_id: r.text for r in personal_data.sanitise(rows).collect()}
+    hidden = "[TERM]" if "[TERM]" in clean[1] else ""
+    assert clean[1] == f"{hidden}: {filler}mü[EMAIL], [PHONE] and [EMAIL] {filler}{hidden} 😀 {filler}bye {hidden}"
+    assert clean[2] == f"{filler} quillfeather"  # no personal data in this text
+
+
 def test_largest_products_equal_brute_force(spark):
     rng = np.random.default_rng(3)
     vectors = {i: (rng.normal(size=8) * rng.choice([0.1, 1, 5])).tolist() for i in range(300)}
