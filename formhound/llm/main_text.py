@@ -7,7 +7,8 @@ is the page's threshold: other parts of the body at least that dense hold conten
 with the largest sum is taken.
 
 Parts whose element, role or class says that they are not the article - menus, headers and footers of the page,
-sidebars, notices, adverts, forms, scripts, comments of readers - are left out before densities are taken.
+sidebars, notices, adverts, forms, scripts, comments of readers - are left out before densities are taken. Such a
+part stays if it holds most of the page's text, or an ``article`` or ``main`` element while none lies outside such parts.
 An ``article`` or ``main`` element is never cut into: if the chosen block lies in one, all of it counts.
 
 Rows and columns: a NULL or empty page, or one without text, gives the empty text. Repeated rows and NULL ids pass
@@ -31,34 +32,37 @@ from formhound.llm.batches import slices, texts
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span "
                    "strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-# Elements that never hold the article's text.
-DROPPED = frozenset("script style noscript template head title nav footer aside form button select textarea option iframe "
-                    "object svg canvas audio video map dialog menu".split())
+# Elements that never hold the article's text, and those that hold it only when they wrap the page.
+DROPPED = frozenset("script style noscript template head title button select textarea option iframe object svg canvas audio video map".split())
+MARKED = frozenset("nav footer aside form dialog menu".split())
 DROPPED_ROLES = frozenset("navigation banner contentinfo complementary search form dialog alert alertdialog menu menubar".split())
-# Words in a class or id that mark parts around an article.
+# Class names and ids that mark parts around an article. A name may join several, and say where the part is: "left-sidebar".
 DROPPED_NAMES = frozenset("ad ads advert adverts advertisement advertising sponsored sponsor promo banner nav navbar navigation menu "
                           "breadcrumb breadcrumbs sidebar footer masthead cookie cookies consent gdpr notice notices notification alert popup modal "
                           "overlay newsletter subscribe subscription signup login share sharing social related recommended comment "
                           "comments commentlist disqus respond reply replies pagination pager widget toolbar skip".split())
+PLACES = frozenset("site page main global top bottom left right primary secondary header wrapper wrap container content inner outer box block bar "
+                   "area section list item items links buttons form post posts".split())
 # An opening tag that ends an open element of the same kind, and where the search for that element stops.
 ENDS = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 ENDS_P = frozenset("address article aside blockquote details div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main nav ol "
                    "p pre section table ul".split())
 BORDERS = {"li": {"ul", "ol"}, "dt": {"dl"}, "dd": {"dl"}, "tr": {"table"}, "td": {"table"}, "th": {"table"}}
-_NAME = re.compile(r"[a-z]+")
+_WORD = re.compile(r"[a-z]+")
 
 
 class Block:
-    __slots__ = ("tag", "parts", "parent", "chars", "link_chars", "tags", "density", "sum")
+    __slots__ = ("tag", "parts", "parent", "chars", "link_chars", "tags", "density", "sum", "marked")
 
-    def __init__(self, tag: str, parent: Block | None):
+    def __init__(self, tag: str, parent: Block | None, marked: bool = False):
         self.tag, self.parent, self.parts = tag, parent, []  # parts: texts and blocks in page order
         self.chars = self.link_chars = self.tags = 0
         self.density = self.sum = 0.0
+        self.marked = marked  # seems to lie around the article
 
 
 class PageTree(HTMLParser):
-    """Reads a page into blocks, without the parts that are dropped."""
+    """Reads a page into blocks, without elements that never hold text, and marks those that seem to lie around the article."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
@@ -69,6 +73,7 @@ class PageTree(HTMLParser):
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in ("html", "body"):
+            self._end({"head"}, set())
             return
         if tag in ENDS_P:
             self._end({"p"}, {"table", "td", "th", "button"})
@@ -78,10 +83,11 @@ class PageTree(HTMLParser):
             if tag not in INLINE and not self.dropped:
                 self.block.parts.append(" ")
             return
-        drop = self._is_dropped(tag, dict(attrs))
+        drop = tag in DROPPED
+        marked = not drop and self._is_marked(tag, dict(attrs))
         own = None
-        if tag not in INLINE and not drop and not self.dropped:
-            own = Block(tag, self.block)
+        if (marked or tag not in INLINE) and not drop and not self.dropped:
+            own = Block(tag, self.block, marked)
             self.block.parts.append(own)
             self.blocks.append(own)
             self.block = own
@@ -91,15 +97,15 @@ class PageTree(HTMLParser):
             self.links += 1
             self.block.tags += not self.dropped
 
-    def _is_dropped(self, tag: str, attrs: dict[str, str | None]) -> bool:
+    def _is_marked(self, tag: str, attrs: dict[str, str | None]) -> bool:
         if tag in ("article", "main"):
             return False
-        if tag in DROPPED or "hidden" in attrs or (attrs.get("role") or "").lower() in DROPPED_ROLES:
+        if tag in MARKED or "hidden" in attrs or (attrs.get("role") or "").lower() in DROPPED_ROLES:
             return True
         if tag == "header":
             return not any(name in ("article", "main") for name, _, _ in self.open)
-        names = _NAME.findall(f"{attrs.get('class') or ''} {attrs.get('id') or ''}".lower())
-        return not DROPPED_NAMES.isdisjoint(names)
+        names = [set(_WORD.findall(name)) for name in f"{attrs.get('class') or ''} {attrs.get('id') or ''}".lower().split()]
+        return any(name & DROPPED_NAMES and name <= DROPPED_NAMES | PLACES for name in names)
 
     def _end(self, tags: set[str], borders: set[str]) -> None:
         """End the innermost open element of one of these tags, with all inside it, unless a border comes first."""
@@ -126,6 +132,33 @@ class PageTree(HTMLParser):
             self.block.link_chars += size if self.links else 0
 
 
+def without_surroundings(blocks: list[Block]) -> list[Block]:
+    """Take marked blocks out of the page unless they hold the article; ``blocks`` come in page order, the body first."""
+    size, articles, plain = ({id(b): 0 for b in blocks} for _ in range(3))  # plain: articles outside marked blocks further down
+    for b in reversed(blocks):
+        own, up = id(b), id(b.parent)
+        size[own] += b.chars
+        articles[own] += b.tag in ("article", "main")
+        plain[own] += b.tag in ("article", "main")
+        if b.parent:
+            size[up] += size[own]
+            articles[up] += articles[own]
+            plain[up] += 0 if b.marked else plain[own]
+    around = {id(blocks[0]): id(blocks[0])}  # kept block: the innermost marked block around it, or the body
+    kept = blocks[:1]
+    for b in blocks[1:]:
+        outer = around.get(id(b.parent))
+        if outer is None:
+            continue
+        holds_article = articles[id(b)] and not plain[outer] or 2 * size[id(b)] > size[id(blocks[0])]
+        if not b.marked or holds_article:
+            around[id(b)] = id(b) if b.marked else outer
+            kept.append(b)
+    for b in kept:
+        b.parts = [x for x in b.parts if isinstance(x, str) or id(x) in around]
+    return kept
+
+
 def measure(blocks: list[Block]) -> None:
     """Fill in densities and density sums; ``blocks`` come in page order, the body first."""
     for b in reversed(blocks):  # children before their parents
@@ -201,8 +234,9 @@ def main_text(html: str) -> str:
     page = PageTree()
     page.feed(html)
     page.close()
-    measure(page.blocks)
-    return _text(_choose(page.body, page.blocks))
+    blocks = without_surroundings(page.blocks)
+    measure(blocks)
+    return _text(_choose(page.body, blocks))
 
 
 def extract(pages: DataFrame, *, id_col: str = "page_id", html_col: str = "html", keep: Iterable[str] = ("url",)) -> DataFrame:

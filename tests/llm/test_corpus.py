@@ -122,6 +122,14 @@ def test_main_text():
     assert [main_text.main_text(x) for x in ("", "text", "<p>a<p>b", "<", "</div></p>", "<div>" * 3000 + "deep")] == ["", "text", "a b", "<", "", "deep"]
 
 
+@pytest.mark.parametrize("wrapper", ["div class='content has-sidebar'", "div class='no-sidebar'", "div class='sidebar'", "form id='aspnetForm'"])
+@pytest.mark.parametrize("inner", ["article", "main", "div"])
+def test_main_text_survives_wrappers(wrapper, inner):
+    body = "Some longer sentence of the article, with words. " * 5
+    page = f"<body><{wrapper}><nav><a>Home</a></nav><{inner}><p>{body}</p><p>{body}</p></{inner}><div class='left-sidebar'>Other</div></{wrapper.split()[0]}></body>"
+    assert main_text.main_text(page) == f"{body}{body}".strip()
+
+
 def test_near_copies_equal_all_pairs(spark):
     rng, rows = random.Random(8), odd_rows()
     for family in range(12):
