@@ -39,8 +39,8 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Place every document's tokens in sequences of 2048."""
-    return packing.pack(docs, tokenizer_file("byte_bpe_50k.json"), 0, 2048, keep_ids=False).drop("ids")
+    """Place every document's tokens in sequences of 2048; each piece comes with its token ids, ready to train from."""
+    return packing.pack(docs, tokenizer_file("byte_bpe_50k.json"), 0, 2048)
 
 
 STAGES = [

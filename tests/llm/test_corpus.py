@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from formhound.llm import (exact_dedup, language, main_text, near_dedup, packing, personal_data, piece_bpe, quality, token_files,
                            top_products)
 from formhound.llm.batches import tokenizer_file
@@ -169,6 +170,17 @@ def test_packing_fills_sequences_without_gaps(spark, docs):
     assert {p.doc_id for p in pieces} == {i for i, _ in odd_rows()}
 
 
+def test_packed_sequences_hold_their_tokens(spark, docs):
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
+    own = docs.where("doc_id in (1, 3, 9)")
+    pieces = sorted(corpus_pipeline.pack_sequences(spark, own, "").collect(), key=lambda p: (p.doc_id, p.start))
+    for doc_id, text in {r.doc_id: r.text for r in own.collect()}.items():
+        ids = np.frombuffer(b"".join(bytes(p.ids) for p in pieces if p.doc_id == doc_id), "<u4").tolist()
+        assert ids == [*tokenizer.encode(text, add_special_tokens=False).ids, 0]
+
+
 def test_language(spark, docs):
     sample = {"a": [words(i, 50).encode() for i in range(20)], "b": [words(i, 50).translate(str.maketrans("abcde", "vwxyz")).encode() for i in range(20)]}
     trees = language.fit(sample)
