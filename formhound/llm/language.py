@@ -5,7 +5,7 @@ A byte's probability comes from the longest known context; if it never followed
 escape and asks the next shorter context, down to all 256 bytes alike. With the counts frozen, a text's exact
 code length under a language is a sum of table entries, and the language with the shortest code wins.
 
-The trees are built on the driver from a bounded sample of texts for each language (``per_language``). Contexts
+The trees are built on the driver from whole texts, at most ``per_language`` of each language. Contexts
 of three bytes are kept up to ``most_contexts``, the most frequent first; the others answer from two bytes.
 
 Rows and columns: a NULL text, or one without a letter, is ``und`` with score 0. Repeated rows and NULL ids
@@ -111,7 +111,7 @@ def identify(documents: DataFrame, trees: ContextTrees, *, id_col: str = "doc_id
 
 
 def document_languages(spark: SparkSession, data_dir: str, per_language: int = 400) -> DataFrame:
-    """Language of every document, learned from two thirds of the labelled ones."""
+    """Language of every document, learned from two thirds of the labelled ones, at most ``per_language`` whole texts of each language."""
     documents = spark.read.parquet(f"{data_dir}/documents.parquet")
     learn = documents.where(id_remainder(F.col("doc_id"), 3) != 1).select("doc_id", "lang")
     samples: dict[str, list[bytes]] = {}

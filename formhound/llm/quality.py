@@ -4,7 +4,7 @@ Learned filters slide over a text's UTF-8 bytes. The text is covered by overlapp
 every filter's strongest response, and a document is described by the mean and the maximum of these over
 its chunks. A logistic layer turns that into one probability. Scoring reads whole texts, however long.
 
-The network is fitted on the driver on a bounded, class-balanced sample of labelled texts (``per_label``).
+The network is fitted on the driver on a class-balanced sample of whole labelled texts, at most ``per_label`` of each class.
 
 Rows and columns: a NULL text scores like the empty text. Repeated rows and NULL ids pass through. Only the
 id and text columns are inputs of a score. An empty table gives an empty result; with no labelled text, or
@@ -118,14 +118,14 @@ def score(documents: DataFrame, net: ByteNetwork, *, text_col: str = "text", sco
 
 
 def fit_on_labels(documents: DataFrame, labels: DataFrame, per_label: int = 1000) -> ByteNetwork:
-    """Fit on labelled documents outside the held-out quarter of ids."""
+    """Fit on whole labelled documents outside the held-out quarter of ids, at most ``per_label`` of each class."""
     learn = labels.where(id_remainder(F.col("doc_id"), 4) != 2)
     return fit([(t.encode(), int(y)) for t, y in labelled_texts(documents, learn, "quality", per_label=per_label)])
 
 
-def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quality score of every document, from a network fitted on three quarters of the labels."""
+def document_quality(spark: SparkSession, data_dir: str, per_label: int = 1000) -> DataFrame:
+    """Quality score of every document, from a network fitted on three quarters of the labels, at most ``per_label`` texts of each class."""
     documents = spark.read.parquet(f"{data_dir}/documents.parquet")
-    net = fit_on_labels(documents, spark.read.parquet(f"{data_dir}/labels.parquet"))
+    net = fit_on_labels(documents, spark.read.parquet(f"{data_dir}/labels.parquet"), per_label)
     return score(documents.select("doc_id", "text"), net).select(
         "doc_id", (id_remainder(F.col("doc_id"), 4) == 2).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))

@@ -12,18 +12,11 @@ def id_remainder(doc_id: Column, parts: int) -> Column:
 
 
 def labelled_texts(documents: DataFrame, labels: DataFrame, label: str, *, id_col: str = "doc_id", text_col: str = "text",
-                   per_label: int = 1000, most_chars: int = 24_000) -> list[tuple[str, object]]:
-    """Up to ``per_label`` texts of every label in ``labels``, chosen by a hash of the id, as (text, label).
-
-    A text beyond ``most_chars`` is represented by its first, middle and last third of that size, so the
-    sample's size is bounded whatever the table holds.
-    """
+                   per_label: int = 1000) -> list[tuple[str, object]]:
+    """Up to ``per_label`` whole texts of every label in ``labels``, chosen by a hash of the id, as (text, label)."""
     order = Window.partitionBy("label").orderBy(F.xxhash64("id"), "id")
     chosen = (labels.select(F.col(id_col).alias("id"), F.col(label).alias("label")).where("id is not null and label is not null")
               .withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_label).drop("place"))
-    text, part = F.col(text_col), most_chars // 3
-    size = F.length(text)
-    short = F.when(size <= most_chars, text).otherwise(F.concat(
-        F.substring(text, 1, part), F.substring(text, (size / 2).cast("int"), F.lit(part)), F.substring(text, size - part, F.lit(part))))
-    rows = documents.join(F.broadcast(chosen), F.col(id_col) == F.col("id")).where(text.isNotNull()).select(F.col("id"), short.alias("text"), "label")
+    text = F.col(text_col)
+    rows = documents.join(F.broadcast(chosen), F.col(id_col) == F.col("id")).where(text.isNotNull()).select(F.col("id"), text.alias("text"), "label")
     return [(r["text"], r["label"]) for r in sorted(rows.collect(), key=lambda r: (r["id"], r["text"]))]

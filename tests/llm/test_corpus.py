@@ -14,6 +14,7 @@ import corpus_pipeline
 from formhound.llm import (exact_dedup, language, main_text, near_dedup, packing, personal_data, piece_bpe, quality, token_files,
                            top_products)
 from formhound.llm.batches import tokenizer_file
+from formhound.llm.sampling import labelled_texts
 from formhound.session import scratch_path
 
 SCHEMA = "doc_id long, text string, score string, n long, row int, key string, start int"  # the last five must not clash
@@ -108,6 +109,11 @@ def test_quality_learns_marks_of_junk(spark):
     assert quality.fit([]).score(b"x") == pytest.approx(0.5)
 
 
+def test_training_texts_are_whole(spark, docs):
+    labels = spark.createDataFrame([(9, 1), (7, 0)], "doc_id long, quality int")
+    assert (words(2, 20_000), 1) in labelled_texts(docs, labels, "quality")
+
+
 def test_quality_keeps_rows_and_columns(spark, docs):
     got = quality.score(docs, quality.fit([]), score_col="own")
     assert got.columns == [*docs.columns, "own"] and got.count() == len(odd_rows())
