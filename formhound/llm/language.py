@@ -90,7 +90,8 @@ def identify(documents: DataFrame, trees: ContextTrees, *, id_col: str = "doc_id
             whole = np.frombuffer(b"".join(data), np.uint8)
             for at in range(0, len(whole) - 3, step):
                 bits = trees.code_lengths(whole[at:at + step + 3])
-                # Places of this stretch by document; the three filling bytes in front of a text cost every language alike.
+                filling = (starts[:-1, None] + np.arange(3)).ravel() - at - 3  # only context: not part of any text's code
+                bits[:, filling[(filling >= 0) & (filling < bits.shape[1])]] = 0
                 own = np.searchsorted(starts, np.arange(at + 3, at + 3 + bits.shape[1], dtype=np.int64), "right") - 1 if len(data) > 1 else np.zeros(bits.shape[1], int)
                 for i, row in enumerate(bits):
                     sums[i] += np.bincount(own, row, len(data))

@@ -196,6 +196,14 @@ def test_language(spark, docs):
     assert language.identify(docs, trees).count() == len(odd_rows())
 
 
+def test_language_scores_do_not_depend_on_neighbours(spark):
+    trees = language.fit({"a": [words(i, 50).encode() for i in range(20)], "b": [words(i, 50).upper().encode() for i in range(20)]})
+    rows = [(i, t) for i, t in enumerate(["ab", "AB", "aB c", "x", "Ab cd", "b"])]
+    together = {r.doc_id: r.score for r in language.identify(table(spark, rows).coalesce(1), trees).collect()}
+    for row in rows:
+        assert language.identify(table(spark, [row]), trees).first().score == pytest.approx(together[row[0]], abs=1e-9)
+
+
 def test_personal_data(spark):
     # All addresses and numbers here are made up for the test.
     text = "é mail a.b@c.example.org, 10.0.0.255 and 10.0.0.256; card 4111 1111 1111 1111, not 4111 1111 1111 1112; +49 (30) 123-4567."
