@@ -1,62 +1,88 @@
-"""Whole texts to token ids with a saved tokenizer of the ``tokenizers`` library."""
+"""Whole texts to token ids with a saved tokenizer file of the ``tokenizers`` library.
+
+Byte-level files without a normaliser run on ``tiktoken``, whose merging by rank gives the same ids from the same
+vocabulary in a fifth of the time. All other files run on the library itself, each distinct word once.
+"""
 
 from __future__ import annotations
 
+import json
 import os
-import re
+from collections.abc import Callable
 from functools import lru_cache
-from string import punctuation
+
+import regex
+import tiktoken
 
 from formhound.llm.batches import WordIds
 
-_BEFORE_WORD = re.compile(r"(?<=\S)(?= \S)")
-_RARE_SPACE = re.compile(r"[^\S \n]")
+# How byte-level tokenizers split a text before they merge, and the letters they write bytes as: a printable
+# Latin-1 character stands for itself, the other bytes follow from U+0100 on.
+BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+_PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+BYTE_LETTERS = {b: chr(b) for b in _PRINTABLE} | {
+    b: chr(256 + i) for i, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
 
 
-def words_without_space(text: str) -> list[str]:
-    """Cut at blanks and line feeds, for tokenizers that drop white space before they split words."""
-    return text.replace("\n", " ").split(" ")
+def is_byte_level(config: dict) -> bool:
+    """Whether a tokenizer file splits the bare text by ``BYTE_LEVEL_SPLIT`` and merges in the order of its ids."""
+    split, vocab = config["pre_tokenizer"] or {}, config["model"]["vocab"]
+    merged = [vocab["".join(m if isinstance(m, list) else m.split(" "))] for m in config["model"]["merges"]]
+    return (split.get("type") == "ByteLevel" and split["use_regex"] and not split["add_prefix_space"] and not config["normalizer"]
+            and not config["model"]["end_of_word_suffix"] and merged == sorted(merged))
+
 
+def byte_level_encoding(config: dict) -> tiktoken.Encoding:
+    """The ``tiktoken`` encoding with the ids of a byte-level tokenizer file."""
+    byte_of = {letter: b for b, letter in BYTE_LETTERS.items()}
+    special = {t["content"]: t["id"] for t in config["added_tokens"]}
+    ranks = {bytes(map(byte_of.__getitem__, piece)): i for piece, i in config["model"]["vocab"].items() if piece not in special}
+    return tiktoken.Encoding("file", pat_str=BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
-def words_with_space(text: str) -> list[str]:
-    """Cut before each single blank and around each single line feed, for byte-level tokenizers.
 
-    These attach one blank to the word behind it. Texts with other white space are cut only before single
-    blanks, as the split of longer white space depends on what follows.
+def word_encoder(path: str, config: dict) -> Callable[[list[str]], list[list[int]]]:
+    """Ids of words without white space.
+
+    Words of Latin-1 characters are lower-cased and split here, so that the library's model runs once for each
+    distinct part; other words, and those with special tokens, go through the whole library.
     """
-    if "  " in text or "\n " in text or " \n" in text or "\n\n" in text or text[:1].isspace() or text[-1:].isspace() or _RARE_SPACE.search(text):
-        return _BEFORE_WORD.split(text)
-    words: list[str] = []
-    for line in text.split("\n"):
-        first, *rest = line.split(" ")
-        words += "\n", first
-        words += map(" ".__add__, rest)
-    return words[1:]
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(path)
+    special = regex.compile("|".join(regex.escape(t["content"]) for t in config["added_tokens"]) or "(?!)")
+    steps = [s["type"] for s in (config["normalizer"] or {}).get("normalizers", [])]
+    splits = (config["pre_tokenizer"] or {}).get("pretokenizers", [])
+    known = (steps == ["NFC", "Replace", "Lowercase"] and [s["type"] for s in splits] == ["Split", "ByteLevel"]
+             and splits[0]["behavior"] == "Removed" and splits[0]["invert"])
+    parts_of = regex.compile(splits[0]["pattern"]["Regex"]).findall if known else None
+
+    def encode(words: list[str]) -> list[list[int]]:
+        plain = [known and (w.isascii() or max(w) < "Ā") and not special.search(w) for w in words]
+        parts = [parts_of(w.lower()) if p else () for w, p in zip(words, plain)]
+        tokenize = tokenizer.model.tokenize
+        ids = {p: [t.id for t in tokenize(p if p.isascii() and p.isprintable() else p.encode().decode("latin-1").translate(BYTE_LETTERS))]
+               for p in set().union(*parts)}
+        rest = iter(tokenizer.encode_batch_fast([w for w, p in zip(words, plain) if not p], add_special_tokens=False))
+        return [[i for part in own for i in ids[part]] if p else next(rest).ids for own, p in zip(parts, plain)]
+
+    return encode
+
+
+def words(text: str) -> list[str]:
+    """Cut at blanks and line feeds, for tokenizers that drop white space before they split words."""
+    return text.replace("\n", " ").split(" ")
 
 
 @lru_cache(maxsize=2)
-def text_encoder(path: str) -> WordIds:
+def text_encoder(path: str) -> Callable[[list[str]], list[bytes]]:
     """An encoder of texts for the tokenizer stored at ``path``, without special tokens around them.
 
-    A Python worker keeps it, and the words it has seen, from one task to the next.
+    It gives each text's ids as little-endian unsigned 32-bit integers. A Python worker keeps it from one task to the next.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks already use the cores
-    from tokenizers import Tokenizer, pre_tokenizers
-
-    tokenizer = Tokenizer.from_file(path)
-    byte_level = isinstance(tokenizer.pre_tokenizer, pre_tokenizers.ByteLevel)
-
-    special = re.compile("|".join(re.escape(t.content) for t in tokenizer.get_added_tokens_decoder().values()) or "(?!)")
-
-    def encode(words: list[str]) -> list[list[int]]:
-        """Marks behind a word are never joined with it, so word and marks are encoded once each."""
-        stems = [w if special.search(w) else w.rstrip(punctuation) for w in words]
-        tails = [w[len(stem):] for w, stem in zip(words, stems)]
-        once = list({*stems, *tails})
-        ids = {w: x.ids for w, x in zip(once, tokenizer.encode_batch_fast(once, add_special_tokens=False))}
-        # A stem that does not end with a letter may share a run of marks with its tail.
-        split = [stem[-1:].isalpha() or not tail for stem, tail in zip(stems, tails)]
-        odd = iter(tokenizer.encode_batch_fast([w for w, cut in zip(words, split) if not cut], add_special_tokens=False))
-        return [ids[stem] + ids[tail] if cut else next(odd).ids for stem, tail, cut in zip(stems, tails, split)]
-
-    return WordIds(words_with_space if byte_level else words_without_space, encode)
+    with open(path, encoding="utf-8") as file:
+        config = json.load(file)
+    if is_byte_level(config):
+        encode = byte_level_encoding(config).encode_to_numpy
+        return lambda texts: [encode(t, allowed_special="all").astype("<u4", copy=False).tobytes() for t in texts]
+    return WordIds(words, word_encoder(path, config))
