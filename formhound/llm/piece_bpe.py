@@ -35,8 +35,8 @@ _NEVER = float("inf")
 codecs.register_error("each-byte", lambda e: ("�" * (e.end - e.start), e.end))
 
 
-class PieceTable:
-    """The vocabulary of a model file, with each piece's merge order and its two halves."""
+class Pieces:
+    """The pieces of a model file: what each id stands for in a text."""
 
     def __init__(self, path: str):
         from sentencepiece import sentencepiece_model_pb2 as format
@@ -52,8 +52,21 @@ class PieceTable:
         self.surface = [b"" if p.type == kinds.CONTROL else bytes([int(p.piece[1:-1], 16)]) if p.type == kinds.BYTE
                         else model.trainer_spec.unk_surface.encode() if p.type == kinds.UNKNOWN
                         else p.piece.replace(BLANK, " ").encode() for p in model.pieces]
-        self.bytes = {self.surface[i][0]: i for i, p in enumerate(model.pieces) if p.type == kinds.BYTE}
         self.starts_blank = [p.type == kinds.NORMAL and p.piece.startswith(BLANK) for p in model.pieces]
+        self.model, self.kinds = model, kinds
+
+    def decode(self, ids: list[int]) -> str:
+        text = b"".join(map(self.surface.__getitem__, ids)).decode("utf-8", "each-byte")
+        return text[1:] if self.prefix and ids and self.starts_blank[ids[0]] else text
+
+
+class PieceTable(Pieces):
+    """The same with each piece's merge order and its two halves, for encoding."""
+
+    def __init__(self, path: str):
+        super().__init__(path)
+        model, kinds = self.model, self.kinds
+        self.bytes = {self.surface[i][0]: i for i, p in enumerate(model.pieces) if p.type == kinds.BYTE}
         self.ids = {p.piece: i for i, p in enumerate(model.pieces) if p.type == kinds.NORMAL}
         if any(BLANK in p[1:] and p.strip(BLANK) for p in self.ids):
             raise ValueError("a piece of this model spans two words")
@@ -119,7 +132,7 @@ class PieceTable:
                 else:
                     known = fits.get((before, piece))
                     if known is None:
-                        if len(fits) > 400_000:
+                        if len(fits) > 200_000:
                             fits.clear()
                         known = fits[before, piece] = self._side_by_side(before, piece)
                     if known:
@@ -142,22 +155,23 @@ class PieceTable:
             return _UNITS.findall(marked)
         return list(map(BLANK.__add__, marked[1:].split(BLANK)))
 
-    def decode(self, ids: list[int]) -> str:
-        text = b"".join(map(self.surface.__getitem__, ids)).decode("utf-8", "each-byte")
-        return text[1:] if self.prefix and ids and self.starts_blank[ids[0]] else text
+
+@lru_cache(maxsize=2)
+def pieces(path: str) -> Pieces:
+    return Pieces(path)
 
 
 @lru_cache(maxsize=2)
-def piece_table(path: str) -> tuple[PieceTable, WordIds]:
+def piece_encoder(path: str) -> WordIds:
     table = PieceTable(path)
-    return table, WordIds(table.units, lambda units: list(map(table.encode_unit, units)))
+    return WordIds(table.units, lambda units: list(map(table.encode_unit, units)), most=150_000)
 
 
 def encode(documents: DataFrame, model: str, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Columns ``doc_id`` and ``ids`` (array of int) of every text, without begin or end ids."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        _, ids_of = piece_table(model)
+        ids_of = piece_encoder(model)
         for batch in slices(batches, "text"):
             ids = ids_of(texts(batch, "text"))
             ends = np.cumsum([0, *map(len, ids)]) // 4
@@ -171,7 +185,7 @@ def decode(encoded: DataFrame, model: str) -> DataFrame:
     """Add the column ``text``, decoded from ``ids``."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, _ = piece_table(model)
+        table = pieces(model)
         for whole in batches:
             for start in range(0, len(whole), 500):
                 batch = whole.slice(start, 500)

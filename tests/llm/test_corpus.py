@@ -93,9 +93,9 @@ def test_pieces_equal_the_library(spark, docs):
     library = sentencepiece.SentencePieceProcessor(model_file=model)
     got = sorted((str(r.doc_id), tuple(r.ids), r.text) for r in piece_bpe.decode(piece_bpe.encode(docs, model), model).collect())
     assert got == sorted((str(i), tuple(e := library.encode(t or "")), library.decode(e)) for i, t in odd_rows())
-    table, encode = piece_bpe.piece_table(model)
+    encode = piece_bpe.piece_encoder(model)
     rng = random.Random(4)
-    pieces = [p.replace("▁", " ") for p in table.ids]
+    pieces = [p.replace("▁", " ") for p in piece_bpe.PieceTable(model).ids]
     mixed = ["".join(rng.choices(pieces, k=rng.randint(1, 9))) for _ in range(3000)]
     assert [np.frombuffer(x, "<u4").tolist() for x in encode(mixed)] == library.encode(mixed)
 
