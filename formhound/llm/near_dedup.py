@@ -129,11 +129,13 @@ def _describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             pa.array(np.array([s.sum(dtype="u8") for s in sets], "u8").view("i8")),
             pa.array(np.array([np.bitwise_xor.reduce(_mixed(s)) if len(s) else 0 for s in sets], "u8").view("i8")),
             pa.ListArray.from_arrays(ends, pa.array(flat))], ["row_key", "doc_id", *_SET, "keys"])
+    _word_hashes().clear()  # the worker lives on
 
 
 def _whole_sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "text"):
         yield pa.RecordBatch.from_arrays([batch.column("row_key"), pa.array([shingles(t).tobytes() for t in texts(batch, "text")], pa.binary())], ["node", "own"])
+    _word_hashes().clear()
 
 
 def _check_pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
