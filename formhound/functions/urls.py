@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 _URL = r"^([A-Za-z][A-Za-z0-9+.\-]*):(//([^/?#]*))?([^?#]*)(\?[^#]*)?(#.*)?$"
 _HAS_SCHEME = r"^[A-Za-z][A-Za-z0-9+.\-]*:"
 # Read left to right, whichever opens first: a comment, a script or an anchor with its whole attributes.
+# A quote opens a value only right after "="; elsewhere, as in title=it's, it is an ordinary character.
 _ANCHORS = (r"""(?is)<!--.*?(?:-->|\z)|<script\b.*?(?:</script\s*>|\z)|"""
-            r"""<a(?=[\s/])((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>""")
-_ATTRIBUTE = r"""[^\s=>"'/]++(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s"'>]*+))?+[\s/]*+"""
+            r"""<a(?=[\s/])((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)>""")
+_ATTRIBUTE = r"""[^\s=>/]++(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+))?+[\s/]*+"""
 _HREF = rf"""(?i)^[\s/]*+(?:(?!href\s*=){_ATTRIBUTE})*+href\s*=\s*("[^"]*"|'[^']*')"""
 
 

@@ -13,21 +13,24 @@ from pyspark.sql import functions as F
 from formhound.config import FILLABLE, MAX_PAGES, NOT_FILLABLE
 from formhound.functions import urls
 from formhound.functions.filedecode import decode_formdoc
+from formhound.operators.merge import latest_by_key
 from formhound.operators.ordering import with_global_position
 
 
 def latest_downloads(files: DataFrame) -> DataFrame:
-    """Newest download (largest fetched_at, then file_id) of each pdf_url, normalised where it can be parsed."""
-    best = F.max_by(F.struct("file_id", "http_status", "fetched_at", "content"), F.struct("fetched_at", "file_id"))
-    keyed = files.withColumn("pdf_url", F.coalesce(urls.normalize(F.col("pdf_url"), web_only=False), "pdf_url"))
-    return (keyed.groupBy("pdf_url").agg(best.alias("d"))
-                 .select("pdf_url", "d.file_id", "d.http_status", "d.fetched_at", "d.content"))
+    """Newest download (largest fetched_at, then file_id) of each stored pdf_url."""
+    return latest_by_key(files.select("pdf_url", "file_id", "http_status", "fetched_at", "content"), ["pdf_url"], ["fetched_at", "file_id"])
+
+
+def by_link_address(files: DataFrame) -> DataFrame:
+    """Files under their normalised address, where it can be parsed, to be paired with links."""
+    return files.withColumn("pdf_url", F.coalesce(urls.normalize(F.col("pdf_url"), web_only=False), "pdf_url"))
 
 
 def attach_content(pdf_links: DataFrame, files: DataFrame) -> DataFrame:
     """Pair each distinct PDF link with its latest download; a link never downloaded keeps NULLs."""
     links = pdf_links.select("pdf_url").distinct()
-    return (links.join(latest_downloads(files), "pdf_url", "left")
+    return (links.join(latest_downloads(by_link_address(files)), "pdf_url", "left")
                  .select("pdf_url", "file_id", "http_status", "content"))
 
 
@@ -76,8 +79,7 @@ def limit_documents(files: DataFrame, sites: DataFrame) -> DataFrame:
     An address belongs to the site whose host equals its lower-cased host;
     addresses of unknown hosts are dropped.
     """
-    firsts = (files.withColumn("pdf_url", urls.normalize(F.col("pdf_url"), web_only=False))
-                   .groupBy("pdf_url").agg(F.min("fetched_at").alias("first_fetched_at"))
+    firsts = (files.groupBy("pdf_url").agg(F.min("fetched_at").alias("first_fetched_at"))
                    .withColumn("host", urls.host(F.col("pdf_url"))))
     owners = sites.select("site_id", F.lower(F.col("host")).alias("host"), "pdf_budget")
     owned = firsts.join(owners, "host")
@@ -89,8 +91,7 @@ def limit_documents(files: DataFrame, sites: DataFrame) -> DataFrame:
 
 def failure_report(files: DataFrame) -> DataFrame:
     """Per host: attempts, distinct addresses, and the outcome of each address's latest download."""
-    keyed = files.withColumn("pdf_url", F.coalesce(urls.normalize(F.col("pdf_url"), web_only=False), "pdf_url")) \
-                 .withColumn("host", urls.host(F.col("pdf_url")))
+    keyed = files.withColumn("host", urls.host(F.col("pdf_url")))
     attempts = keyed.groupBy("host").agg(F.count(F.lit(1)).alias("n_attempts"),
                                          F.count_distinct("pdf_url").alias("n_urls"))
     latest = decode(latest_downloads(files)).withColumn("host", urls.host(F.col("pdf_url")))

@@ -20,7 +20,7 @@ def scrape_documents(spark: SparkSession, data_dir: str, state_dir: str | None =
     result = crawl.crawl(read_table(spark, data_dir, "sites"), read_table(spark, data_dir, "crawled_pages"),
                          state_dir)
     found = crawl.site_pdf_links(result)
-    downloads = extract.latest_downloads(read_table(spark, data_dir, "pdf_files"))
+    downloads = extract.latest_downloads(extract.by_link_address(read_table(spark, data_dir, "pdf_files")))
     joined = found.join(downloads.select("pdf_url", "content", F.col("fetched_at").alias("scraped_at")),
                         "pdf_url", "left")
     docs = extract.to_documents(joined)

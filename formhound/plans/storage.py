@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from formhound.functions import urls
 from formhound.operators import merge
 from formhound.plans.context import documents
-from formhound.plans.scoring import score_report
+from formhound.plans.scoring import ranked_report, scored_documents
 from formhound.session import scratch_path
 from formhound.sources import delimited, report
 from formhound.sources.tables import read_table
@@ -17,7 +17,7 @@ from formhound.sources.tables import read_table
 def ranked_csv_round_trip(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Write the ranked report as CSV with a header, rank first, and read it back with declared types."""
     out = path or scratch_path(spark, "ranked-report")
-    ranked = score_report(spark, data_dir).drop("pdf_id")
+    ranked = ranked_report(scored_documents(spark, data_dir)).drop("pdf_id")
     report.write_ranked_csv(ranked, out)
     return report.read_ranked_csv(spark, out)
 

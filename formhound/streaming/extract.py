@@ -16,7 +16,7 @@ def documents_from_links(link_stream: DataFrame, files: DataFrame) -> DataFrame:
     and decoded in the same narrow pass. Latest downloads are picked once,
     before the stream starts, not in every micro-batch.
     """
-    downloads = stored(extract.latest_downloads(files).select("pdf_url", "content"), "downloads")
+    downloads = stored(extract.latest_downloads(extract.by_link_address(files)).select("pdf_url", "content"), "downloads")
     joined = link_stream.select("pdf_url", "from_page").join(downloads, "pdf_url", "left")
     docs = extract.flag_fillable(extract.assemble_text(extract.decode(joined)))
     return docs.select("pdf_url", "from_page", "num_pages", "num_pages_scraped", "is_fillable", "text")

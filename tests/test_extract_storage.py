@@ -151,3 +151,16 @@ def test_failure_report_tells_the_outcomes_apart(spark):
                                   "file_id long, pdf_url string, http_status int, content binary").withColumn("fetched_at", F.current_timestamp())
     report_rows = {r.host: tuple(r)[1:] for r in extract.failure_report(files).collect()}
     assert report_rows["h.example"] == (4, 4, 1, 1, 1, 1)
+
+
+def test_addresses_are_kept_as_stored(spark):
+    rows = [(1, "http://A.example/x.pdf"), (2, "http://a.example/x.pdf"), (3, "http://a.example/x.pdf")]
+    files = spark.createDataFrame([(i, u, i, 200, b"FORMDOC1\nfields=0\ntext %d" % i) for i, u in rows],
+                                  "file_id long, pdf_url string, fetched_at long, http_status int, content binary")
+    assert {r.pdf_url: r.text for r in extract.extract_documents(files).collect()} == {rows[0][1]: "text 1", rows[1][1]: "text 3"}
+    report = extract.failure_report(files).first()
+    assert (report.host, report.n_attempts, report.n_urls, report.n_ok) == ("a.example", 3, 2, 2)
+    sites = spark.createDataFrame([(7, "A.example", None)], "site_id long, host string, pdf_budget int")
+    assert extract.limit_documents(files, sites).count() == 2
+    links = spark.createDataFrame([("http://a.example/x.pdf",)], "pdf_url string")
+    assert [r.file_id for r in extract.attach_content(links, files).collect()] == [3]

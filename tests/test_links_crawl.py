@@ -49,6 +49,14 @@ def test_anchor_rules(spark):
     assert got == ["https://s.example/one", "https://s.example/three", "https://s.example/two?a=1&b=2"]
 
 
+def test_quotes_open_values_only_behind_an_equals_sign(spark):
+    html = ("<a href=\"/1\" title=it's><a title=it's href='/2'>x</a><a \"odd\" href = '/3' x=\"a>b\"><a href=/no><a b=c/d' href=\"/4\">"
+            "<a data-href=\"/no\" class=><a x=\"y=\" href=\"/5?a='b'\">")
+    pages = spark.createDataFrame([(1, 7, "https://s.example/p", 200, html)],
+                                  "page_id long, site_id long, url string, status int, html string")
+    assert sorted(r.url for r in links.extract_links(pages).collect()) == [f"https://s.example/{x}" for x in ("1", "2", "3", "4", "5?a='b'")]
+
+
 def test_scope_rules(spark):
     sites = spark.createDataFrame([(7, "www.city.example", None), (8, "www.city.example", ["  Forms", ""])],
                                   "site_id long, host string, skip_words array<string>")
