@@ -13,34 +13,35 @@ loop, so a resumed crawl does not parse HTML again.
 
 from __future__ import annotations
 
-import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formhound.functions import urls
+from formhound.operators.levels import Levels, StateFolder
 from formhound.operators.links import explode_links, fetched_ok, site_scope, skipped
 from formhound.operators.ordering import with_global_position
 from formhound.session import scratch_path
 
 
-def fetched_links(pages: DataFrame) -> DataFrame:
-    """(address, version, link) of every successful fetch; a page without links keeps a NULL link.
+def fetched_links(pages: DataFrame, keys: Sequence[str] = ("address",)) -> DataFrame:
+    """(keys, version, link) of every successful fetch; a page without links keeps a NULL link.
 
-    The largest version (fetched_at, then page_id) of an address is its newest fetch.
+    The largest version (fetched_at, then page_id) of a page, told apart by ``keys``, is its newest fetch.
     """
     ok = (pages.where(fetched_ok(pages)).withColumn("address", urls.normalize(F.col("url"), web_only=False))
                .where(F.col("address").isNotNull())
                .withColumn("version", F.struct("fetched_at", "page_id", F.xxhash64("html").alias("content"))))
-    return explode_links(ok, ["address", "version"], out_col="link", outer=True)
+    return explode_links(ok, [*keys, "version"], out_col="link", outer=True)
 
 
-def address_links(found: DataFrame) -> DataFrame:
-    """(address, url, is_pdf, url_host) for the newest fetch of each address; a page without links keeps a NULL url."""
-    newest = found.groupBy("address").agg(F.max("version").alias("version"))
-    current = found.join(newest, ["address", "version"], "left_semi").select("address", "link").distinct()
-    return current.select("address", F.col("link").alias("url"),
+def address_links(found: DataFrame, keys: Sequence[str] = ("address",)) -> DataFrame:
+    """(keys, url, is_pdf, url_host) for the newest fetch of each page; a page without links keeps a NULL url."""
+    newest = found.groupBy(*keys).agg(F.max("version").alias("version"))
+    current = found.join(newest, [*keys, "version"], "left_semi").select(*keys, "link").distinct()
+    return current.select(*keys, F.col("link").alias("url"),
                           urls.is_pdf(F.col("link")).alias("is_pdf"), urls.host(F.col("link")).alias("url_host"))
 
 
@@ -53,97 +54,6 @@ def seed_address(seed_url):
     return urls.normalize(seed_url, web_only=False)
 
 
-class _StateFolder:
-    """Named tables below one folder; every write goes to a new folder, so nothing is ever overwritten.
-
-    A table counts once its write has committed (Spark's ``_SUCCESS`` marker).
-    Folders left by an interrupted write are ignored and never deleted. The
-    folder is listed once; later lookups use the index kept here.
-    """
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark, self.root = spark, root
-        jvm = spark.sparkContext._jvm
-        self._path = jvm.org.apache.hadoop.fs.Path
-        self._fs = self._path(root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        self._index: dict[str, str] = {}
-        self._tables: set[str] = set()
-        self.buckets = max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
-        if self._fs.exists(self._path(root)):
-            for status in sorted(self._fs.listStatus(self._path(root)), key=lambda st: st.getPath().getName()):
-                folder = status.getPath().getName()
-                name = folder.rsplit(".", 1)[0]
-                if name not in self._index and self._fs.exists(self._path(status.getPath(), "_SUCCESS")):
-                    self._index[name] = folder
-                    if "-b" in folder:
-                        self.buckets = int(folder.rsplit("-b", 1)[1])
-
-    def committed(self, name: str) -> bool:
-        return name in self._index
-
-    def path_of(self, name: str) -> str:
-        return f"{self.root}/{self._index[name]}"
-
-    def read_or_write(self, name: str, make) -> DataFrame:
-        if name not in self._index:
-            folder = f"{name}.{uuid.uuid4().hex[:12]}"
-            make().write.mode("errorifexists").parquet(f"{self.root}/{folder}")
-            self._index[name] = folder
-        return self.spark.read.parquet(self.path_of(name))
-
-    def drop_tables(self) -> None:
-        """Forget the catalog entries made for bucketed tables; their files stay."""
-        for table in self._tables:
-            self.spark.sql(f"DROP TABLE IF EXISTS {table}")
-        self._tables.clear()
-
-    def _external(self, table: str, folder: str, keys: list[str], schema: str, partition: str = "") -> str:
-        """Make a catalog entry over ``folder``; dropping it keeps the files."""
-        columns = ", ".join(keys)
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({schema}) USING parquet {partition} CLUSTERED BY ({columns}) "
-                       f"SORTED BY ({columns}) INTO {self.buckets} BUCKETS LOCATION '{self.root}/{folder}'")
-        self._tables.add(table)
-        return table
-
-    def write_bucketed(self, name: str, make, keys: list[str]) -> None:
-        """Write ``name`` as Parquet bucketed on ``keys`` unless it is there already."""
-        if name not in self._index:
-            folder = f"{name}.{uuid.uuid4().hex[:12]}-b{self.buckets}"
-            (make().write.mode("errorifexists").bucketBy(self.buckets, *keys).sortBy(*keys)
-                   .option("path", f"{self.root}/{folder}").saveAsTable(_table_name(folder)))
-            self._index[name] = folder
-            self._tables.add(_table_name(folder))
-
-    def bucketed(self, name: str, make, keys: list[str], schema: str) -> DataFrame:
-        """Write (or find) ``name`` bucketed on ``keys``; joins on them read it without a shuffle."""
-        self.write_bucketed(name, make, keys)
-        folder = self._index[name]
-        return self.spark.table(self._external(_table_name(folder), folder, keys, schema))
-
-
-class _Visited:
-    """All finished levels as one bucketed table, one partition a level."""
-
-    def __init__(self, store: _StateFolder):
-        self.store, self.keys = store, ["site_id", "url"]
-        folder = f"visited.{uuid.uuid4().hex[:12]}"
-        self.table = store._external(_table_name(folder), folder, self.keys, f"{_LEVEL_SCHEMA}, level INT", "PARTITIONED BY (level)")
-
-    def add(self, level: int, make=None) -> DataFrame:
-        """Write level ``level`` (or find it) and return its pages."""
-        name = f"level-{level}"
-        self.store.write_bucketed(name, make, self.keys)
-        self.store.spark.sql(f"ALTER TABLE {self.table} ADD PARTITION (level={level}) LOCATION '{self.store.path_of(name)}'")
-        return self.pages().where(F.col("level") == level).drop("level")
-
-    def pages(self) -> DataFrame:
-        return self.store.spark.table(self.table)
-
-
-def _table_name(folder: str) -> str:
-    return "formhound_crawl_" + "".join(ch if ch.isalnum() else "_" for ch in folder)
-
-
 @dataclass
 class Crawl:
     """Outcome of a crawl: reached pages by depth plus the link tables later steps reuse."""
@@ -221,7 +131,7 @@ def crawl(sites: DataFrame, pages: DataFrame, state_dir: str | None = None, max_
     spark = sites.sparkSession
     state = (state_dir or scratch_path(spark, "crawl")).rstrip("/")
     scope = site_scope(sites)
-    store = _StateFolder(spark, state)
+    store = StateFolder(spark, state)
     links = store.read_or_write("links", lambda: address_links(
         store.read_or_write("found", lambda: fetched_links(pages))))
     edges = store.bucketed("edges", lambda: scoped_edges(links, scope)
@@ -248,7 +158,7 @@ def crawl(sites: DataFrame, pages: DataFrame, state_dir: str | None = None, max_
             return counts.groupBy("site_id").agg(F.sum("n").alias("n"))
         return store.read_or_write(f"count-{level}", add)
 
-    visited, depth = _Visited(store), 0
+    visited, depth = Levels(store, ["site_id", "url"], _LEVEL_SCHEMA), 0
     frontier = visited.add(0, seeds)
     while True:
         if any_budget:

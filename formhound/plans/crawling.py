@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formhound.operators import crawl, links
+from formhound.operators import crawl, link_graph, links
 from formhound.operators.partitioning import spread_for_cpu
 from formhound.session import scratch_path
 from formhound.sources.tables import read_table
@@ -84,3 +84,8 @@ def crawled_pdf_links(spark: SparkSession, data_dir: str, out_dir: str | None =
     crawl.site_pdf_links(result, kept).write.parquet(f"{out}/pdf_links")
     crawl.dead_links(result, kept).write.parquet(f"{out}/dead_links")
     return spark.read.parquet(f"{out}/pdf_links")
+
+
+def link_graph_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size and connectedness of each site's link graph, to judge a crawl before running it."""
+    return link_graph.link_graph_stats(_sites(spark, data_dir), _pages(spark, data_dir))

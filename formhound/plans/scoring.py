@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from formhound.config import FILLABLE, SCORE_MIN_LENGTH, TRAIN_MIN_LENGTH
 from formhound.functions import urls
 from formhound.functions.text import longer_than
-from formhound.operators import clean, features, ordering, scoring
-from formhound.plans.context import classifier, stop_words, text_documents
+from formhound.operators import clean, explain, features, grouping, ordering, scoring
+from formhound.plans.context import classifier, newest_documents, stop_words, text_documents
 from formhound.session import scratch_path, stored
 from formhound.sources.report import REPORT_COLUMNS, read_ranked_csv, write_ranked_csv
 
@@ -163,3 +163,20 @@ def version_comparison(spark: SparkSession, data_dir: str, current: str = "v1",
     both = scoring.apply_classifier(first, classifier(spark, data_dir, candidate), "_tc")
     return both.select("pdf_id", "pdf_url", "prob_current", F.col("prob").alias("prob_candidate"),
                        (F.col("prob") - F.col("prob_current")).alias("delta"))
+
+
+def score_reasons(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """For the newest version of every document, the terms that push its score hardest toward a form."""
+    docs = clean.clean_for_scoring(newest_documents(spark, data_dir)).select("pdf_url", "text")
+    return explain.strongest_terms(docs, classifier(spark, data_dir), stop_words(spark, data_dir), ["pdf_url"], k).select(
+        "pdf_url", "term_rank", "term", "push", "prob")
+
+
+def forms_by_process(spark: SparkSession, data_dir: str, groups: int = 10) -> DataFrame:
+    """The predicted forms in groups of like wording, each with terms that name its kind of process."""
+    model, words = classifier(spark, data_dir), stop_words(spark, data_dir)
+    docs = clean.clean_for_scoring(newest_documents(spark, data_dir)).select("pdf_url", "text")
+    forms = scoring.score_documents(docs, model, words).where(F.col("prediction") == 1).select("pdf_url", "text", "prob")
+    terms = features.remove_stop_words(features.tokenize(forms, "text", "tokens"), words, "tokens", "terms").select("pdf_url", "prob", "terms")
+    grouped = stored(grouping.group_by_wording(terms, model, groups), "grouped-forms")
+    return grouped.join(F.broadcast(grouping.telling_terms(grouped)), "group_id").select("pdf_url", "prob", "group_id", "group_terms")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -9,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from formhound.functions.hashing import double_array_literal, with_term_counts
-from formhound.operators import clean, evaluate, features, model
+from formhound.operators import clean, evaluate, features, model, tuning
 from formhound.plans.context import classifier, stop_words, text_documents
 from formhound.session import scratch_path, stored
 from formhound.sources.tables import read_table
@@ -159,6 +160,23 @@ def reload_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.predict(reloaded, before).select("pdf_id", "prob_before", F.col("prob").alias("prob_after"))
 
 
+def tuned_penalty(spark: SparkSession, data_dir: str, model_path: str | None = None, penalties: Sequence[float] = (0.01, 0.1, 0.3, 1.0)) -> DataFrame:
+    """Choose the ridge penalty by cross-validation, then fit and save the classifier with it.
+
+    (penalty, mean_auc, chosen). The ROC area on the held-out rows is written as Parquet at ``<model_path>-held-out-area``.
+    """
+    train_rows, test_rows = clean.train_test_split(labelled_training_rows(spark, data_dir))
+    train_rows, words = stored(train_rows, "training-rows"), stop_words(spark, data_dir)
+    areas = [(r["penalty"], r["mean_auc"]) for r in tuning.penalty_areas(train_rows, words, penalties).collect()]  # one row per penalty
+    chosen = tuning.choose_penalty(areas)
+    fitted = model.fit(train_rows, words, reg_param=chosen)
+    path = (model_path or scratch_path(spark, "form-model")).rstrip("/")
+    model.save(fitted, path)
+    held_out = evaluate.threshold_counts(model.predict(fitted, test_rows).select("label", "prob"))
+    evaluate.area_under_roc(held_out).write.parquet(f"{path}-held-out-area")
+    return spark.createDataFrame([(p, area, p == chosen) for p, area in areas], "penalty double, mean_auc double, chosen boolean")
+
+
 # Expected-result SQL (DuckDB dialect) for the fixed-size coefficient listing.
 ASCENDING_COEFFICIENTS_SQL = """
 SELECT CAST(row_number() OVER (ORDER BY coefficient, bucket) AS INTEGER) AS position, bucket, coefficient

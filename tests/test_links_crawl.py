@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from formhound.functions import urls
-from formhound.operators import crawl, links
+from formhound.operators import crawl, levels, links
 from formhound.plans import crawling
 from formhound.sources.tables import read_table
 from tests import brute
@@ -195,8 +195,8 @@ def test_anchors_agree_with_an_html_parser(spark):
 def test_a_crawl_level_shuffles_neither_links_nor_visited_pages(spark, scratch):
     keys, threshold = ["site_id", "url"], "spark.sql.autoBroadcastJoinThreshold"
     rows = spark.range(1000).selectExpr("id % 7 as site_id", "concat('https://s.example/', id) as url", "0 as depth")
-    store = crawl._StateFolder(spark, scratch + "/plan")
-    visited = crawl._Visited(store)
+    store = levels.StateFolder(spark, scratch + "/plan")
+    visited = levels.Levels(store, ["site_id", "url"], crawl._LEVEL_SCHEMA)
     frontier = visited.add(0, lambda: rows)
     links = rows.selectExpr("site_id", "url as from_page", "concat(url, '/x') as url")
     edges = store.bucketed("edges", lambda: links, ["site_id", "from_page"], crawl._EDGE_SCHEMA)
