@@ -4,8 +4,9 @@ Two words are near when one inserted, deleted or replaced character turns one in
 of any two disjoint bigrams whole. So each word picks two disjoint pivots among its rarest bigrams (the prefix), by
 dynamic programming for the least total frequency, and near words meet where a pivot of one is in the prefix of the
 other. The edit lies either behind that bigram, and then both words have it at the same place from the front, with the
-same characters before it, or ahead of it, and then the same holds from the end. Pivots are looked up under these
-positions and characters, and what meets is verified by edit distance.
+same characters before it and the same last one, or ahead of it, and then the same holds from the end. Pivots are looked
+up under these positions and characters; words whose first or last character differs are looked up without it. What meets
+is compared by the letters used and then verified by edit distance.
 
 Rows and columns: a NULL or empty text has no words. Repeated rows count each time. Only the two named columns are read.
 An empty table gives an empty result.
@@ -15,6 +16,8 @@ from __future__ import annotations
 
 import string
 from collections.abc import Iterable, Iterator, Sequence
+from functools import reduce
+from operator import or_
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -60,32 +63,46 @@ def choose_pivots(places: Sequence[int], weights: Sequence[int]) -> tuple[int, i
     return best_two[1:]
 
 
-def prefix_and_pivots(word: str, frequency: dict[str, int]) -> tuple[list[int], tuple[int, int]]:
-    """Places of a word's rarest bigrams and of the two pivots among them; the word has at least four letters."""
+def prefix_and_pivots(word: str, frequency: dict[str, int]) -> tuple[list[int], tuple[int, int], tuple[int, str]]:
+    """Places of a word's rarest bigrams, those of the two pivots, and the last bigram of the prefix in order of rarity.
+
+    The word has at least four letters. A word looks for others whose prefix reaches as far as its own.
+    """
     grams = [word[i:i + 2] for i in range(len(word) - 1)]
-    order = sorted((frequency[g], g) for g in grams)
-    last = order[PREFIX - 1]
-    places = [i for i, g in enumerate(grams) if (frequency[g], g) <= last]  # with all repeats of the last one
-    return places, choose_pivots(places, [frequency[grams[i]] for i in places])
+    order = [(frequency[g], g) for g in grams]
+    last = sorted(order)[PREFIX - 1]
+    places = [i for i, o in enumerate(order) if o <= last]  # with all repeats of the last one
+    return places, choose_pivots(places, [order[i][0] for i in places]), last
+
+
+def _entries(word: str, frequency: dict[str, int], ranks: dict[str, int]) -> Iterator[tuple[str, int, int]]:
+    """(key, looks, rank): under which keys a word is entered, whether it looks for others there, and how far its prefix reaches."""
+    places, pivots, (_, last) = prefix_and_pivots(word, frequency)
+    rank = ranks[last]
+    for i in places:
+        looks = i in pivots
+        yield f"<{word[:i + 2]}.{word[-1]}", looks, rank
+        yield f">{word[0]}.{word[i:]}", looks, rank
+    for side, rest in ("<", word[:-1]), (">", word[1:]):
+        yield side + rest, True, -1
+        yield side + word, False, rank
 
 
 def _index(words: DataFrame, frequency: dict[str, int]) -> DataFrame:
-    """(key, pivot, word, n): where each word is entered; only entries with ``pivot`` look for others."""
+    """(key, looks, rank, letters, word, n): where each word is entered; ``letters`` has a bit for each letter used."""
+    ranks = {g: i for i, (_, g) in enumerate(sorted((n, g) for g, n in frequency.items()))}
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys, pivots, of = [], [], []
-            for row, word in enumerate(batch.column("word").to_pylist()):
-                places, own = prefix_and_pivots(word, frequency)
-                for i in places:
-                    keys += "<" + word[:i + 2], ">" + word[i:]
-                    pivots += [i in own] * 2
-                    of += row, row
+            names = batch.column("word").to_pylist()
+            entries = [(row, *entry) for row, word in enumerate(names) for entry in _entries(word, frequency, ranks)]
+            of, keys, looks, rank = zip(*entries) if entries else ((),) * 4
             of = pa.array(of, pa.int64())
-            yield pa.RecordBatch.from_arrays([pa.array(keys, pa.string()), pa.array(pivots, pa.bool_()), batch.column("word").take(of),
-                                              batch.column("n").take(of)], ["key", "pivot", "word", "n"])
+            letters = pa.array([reduce(or_, (1 << ord(c) % 63 for c in word)) for word in names], pa.int64())
+            yield pa.RecordBatch.from_arrays([pa.array(keys, pa.string()), pa.array(looks, pa.bool_()), pa.array(rank, pa.int32()), letters.take(of),
+                                              batch.column("word").take(of), batch.column("n").take(of)], ["key", "looks", "rank", "letters", "word", "n"])
 
-    return words.select("word", "n").mapInArrow(run, "key string, pivot boolean, word string, n long")
+    return words.select("word", "n").mapInArrow(run, "key string, looks boolean, rank int, letters long, word string, n long")
 
 
 def near_words(words: DataFrame) -> DataFrame:
@@ -97,11 +114,13 @@ def near_words(words: DataFrame) -> DataFrame:
     # At most one row for each pair of the 90 letters.
     frequency = {r["gram"]: r["n"] for r in grams.groupBy("gram").agg(F.count("*").alias("n")).collect()}
     index = stored(_index(words, frequency), "gram-index")
-    looking = index.where("pivot").select("key", F.col("word").alias("a"), F.col("n").alias("a_n"))
-    met = (looking.join(index.select("key", F.col("word").alias("b"), F.col("n").alias("b_n")), "key")
-           .where((F.col("a") != F.col("b")) & (F.abs(F.length("a") - F.length("b")) <= 1) & (F.levenshtein("a", "b", 1) == 1)))
-    both = F.array(F.struct(F.col("a").alias("word"), F.col("b").alias("other"), F.col("b_n").alias("n")),
-                   F.struct(F.col("b").alias("word"), F.col("a").alias("other"), F.col("a_n").alias("n")))
+    side = lambda rows, name: rows.select("key", *[F.col(c).alias(f"{name}_{c}") for c in ("rank", "letters", "word", "n")])
+    # One edit adds or takes away at most two letters; this rules out most pairs before the edit distance is computed.
+    letters = F.bit_count(F.col("a_letters").bitwiseXOR(F.col("b_letters")))
+    met = side(index.where("looks"), "a").join(side(index, "b"), "key").where(
+        (F.col("a_rank") <= F.col("b_rank")) & (letters <= 2) & (F.col("a_word") != F.col("b_word")) & (F.levenshtein("a_word", "b_word", 1) == 1))
+    both = F.array(F.struct(F.col("a_word").alias("word"), F.col("b_word").alias("other"), F.col("b_n").alias("n")),
+                   F.struct(F.col("b_word").alias("word"), F.col("a_word").alias("other"), F.col("a_n").alias("n")))
     return met.select(F.inline(both)).distinct()
 
 
