@@ -19,6 +19,7 @@ nested wrongly is read as browsers do in the common cases: open elements end wit
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from html.parser import HTMLParser
 
@@ -68,6 +69,7 @@ class PageTree(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.body = self.block = Block("body", None)
         self.open: list[tuple[str, Block | None, bool]] = []  # tag, the block it opened, whether it is dropped
+        self.counts = Counter()  # open elements by tag
         self.links = self.dropped = 0
         self.blocks = [self.body]
 
@@ -92,6 +94,7 @@ class PageTree(HTMLParser):
             self.blocks.append(own)
             self.block = own
         self.open.append((tag, own, drop))
+        self.counts[tag] += 1
         self.dropped += drop
         if tag == "a":
             self.links += 1
@@ -103,16 +106,19 @@ class PageTree(HTMLParser):
         if tag in MARKED or "hidden" in attrs or (attrs.get("role") or "").lower() in DROPPED_ROLES:
             return True
         if tag == "header":
-            return not any(name in ("article", "main") for name, _, _ in self.open)
+            return not (self.counts["article"] or self.counts["main"])
         names = [set(_WORD.findall(name)) for name in f"{attrs.get('class') or ''} {attrs.get('id') or ''}".lower().split()]
         return any(name & DROPPED_NAMES and name <= DROPPED_NAMES | PLACES for name in names)
 
     def _end(self, tags: set[str], borders: set[str]) -> None:
         """End the innermost open element of one of these tags, with all inside it, unless a border comes first."""
+        if not any(map(self.counts.__getitem__, tags)):
+            return
         for i in range(len(self.open) - 1, -1, -1):
             if self.open[i][0] in tags:
                 while len(self.open) > i:
                     tag, own, drop = self.open.pop()
+                    self.counts[tag] -= 1
                     self.dropped -= drop
                     self.links -= tag == "a"
                     if own:

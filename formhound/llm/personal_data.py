@@ -38,6 +38,7 @@ PATTERNS = {
 _PART = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 _WORD = r"(?<!\p{L})\p{L}{3,}+"
 PIECE = 1024  # characters of a text that are worked on at a time, so that long texts take linear time
+MATCHES = 256  # matches of a text that are listed at a time, for the same reason
 _SPANS = "array<struct<start:int,end:int,instead:string>>"
 
 
@@ -46,6 +47,11 @@ def _once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.element_at(F.transform(F.array(value), use), 1)
 
 
+def _blocks(items: Column) -> Column:
+    """An array cut into arrays of up to ``MATCHES`` items, at least one."""
+    return F.transform(F.sequence(F.lit(0), F.greatest(F.size(items) - 1, F.lit(0)), F.lit(MATCHES)), lambda i: F.slice(items, i + 1, F.lit(MATCHES)))
+
+
 def _holds(kind: str, match: Column) -> Column:
     """Whether a match is what its pattern looks for."""
     value = match["value"]
@@ -74,7 +80,15 @@ def _located(text: Column, pattern: str) -> Column:
         span = F.struct(start.alias("start"), end.alias("end"), x["value"].alias("value"))
         return F.struct(end.alias("at"), F.when(x["value"].isNull(), seen["spans"]).otherwise(F.array_append(seen["spans"], span)).alias("spans"))
 
-    return F.aggregate(F.arrays_zip(gaps.alias("gap"), values.alias("value")), F.struct(F.lit(0).alias("at"), none.alias("spans")), add, lambda x: x["spans"])
+    def shifted(blocks: Column) -> Column:
+        """Places in the blocks count from each block's start; add where that lies."""
+        starts = F.aggregate(blocks, F.array(F.lit(0)), lambda found, b: F.array_append(found, F.element_at(found, -1) + b["at"]))
+        return F.flatten(F.zip_with(blocks, F.slice(starts, F.lit(1), F.size(blocks)), lambda b, at: F.transform(b["spans"], lambda x: F.struct(
+            (x["start"] + at).alias("start"), (x["end"] + at).alias("end"), x["value"].alias("value")))))
+
+    located = lambda block: F.aggregate(block, F.struct(F.lit(0).alias("at"), none.alias("spans")), add)
+    pairs = F.arrays_zip(gaps.alias("gap"), values.alias("value"))
+    return _once(_once(pairs, lambda own: F.transform(_blocks(own), located)), shifted)
 
 
 def _entities(text: Column) -> dict[str, Column]:
@@ -92,7 +106,12 @@ def _merged(spans: Column) -> Column:
         return F.when((F.size(done) > 0) & (F.try_element_at(done, F.lit(-1))["end"] > x["start"]),
                       F.concat(F.slice(done, 1, F.size(done) - 1), F.array(longer))).otherwise(F.array_append(done, x))
 
-    return F.aggregate(spans, F.array().cast(_SPANS), add)
+    def join(done: Column, block: Column) -> Column:
+        """Only the last span so far can reach into the next block."""
+        before = F.greatest(F.size(done) - 1, F.lit(0))
+        return F.concat(F.slice(done, F.lit(1), before), F.aggregate(F.concat(F.slice(done, before + 1, F.lit(1)), block), F.array().cast(_SPANS), add))
+
+    return _once(spans, lambda own: F.aggregate(_blocks(own), F.array().cast(_SPANS), join))
 
 
 def _rewritten(text: Column, spans: Column) -> Column:
