@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from formhound.llm.skew import join_groups, split_by_partner
+from formhound.llm.skew import join_groups, keeps_columns, split_by_partner
 from formhound.session import scratch_path
 
 DIGEST = ["text_sha256", "n_bytes", "check"]
@@ -66,6 +66,7 @@ def find_copies(documents: DataFrame, *, id_col: str = "doc_id", text_col: str =
         (F.col("row") == F.col("best.row")).alias("kept"), "text_sha256")
 
 
+@keeps_columns
 def drop_copies(documents: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", keep: str = "largest") -> DataFrame:
     """The input without copies: of equal texts, the row that ``find_copies`` keeps, with all its columns."""
     path = scratch_path(documents.sparkSession, "copies")

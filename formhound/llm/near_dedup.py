@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 
 from formhound.llm.batches import slices, texts
 from formhound.llm.components import connected
-from formhound.llm.skew import join_groups, split_by_partner
+from formhound.llm.skew import join_groups, keeps_columns, split_by_partner
 from formhound.session import scratch_path
 
 SIMILAR = 75  # least Jaccard similarity, in hundredths
@@ -230,6 +230,7 @@ def find_groups(documents: DataFrame, *, id_col: str = "doc_id", text_col: str =
             .unionByName(sets.where("n = 0").select("doc_id", F.col("n").alias("n_shingles"), F.col("doc_id").alias("component_id"), "row_key")))
 
 
+@keeps_columns
 def drop_near_copies(documents: DataFrame, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The input with one document of each group, the one with the least id, and all its columns."""
     path = scratch_path(documents.sparkSession, "dropped-documents")

@@ -24,7 +24,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formhound.llm.skew import join_groups, split_by_partner
+from formhound.llm.skew import join_groups, keeps_columns, split_by_partner
 from formhound.session import scratch_path, stored
 
 # A match can begin only where its run of characters begins or the match before it ended, and repeats never
@@ -194,6 +194,7 @@ def find_personal_data(documents: DataFrame, *, id_col: str = "doc_id", text_col
         "terms", F.coalesce("terms", F.array().cast("array<struct<start:int,end:int,value:string,action:string>>")))
 
 
+@keeps_columns
 def sanitise(documents: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", **thresholds) -> DataFrame:
     """The input with entities replaced by their kind in brackets and revealing words generalised or removed.
 

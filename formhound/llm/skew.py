@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Callable, Sequence
+from functools import wraps
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,3 +36,14 @@ def split_by_partner(rows: DataFrame, few: DataFrame, key: str, buckets: int = 2
     taken = F.broadcast(few.select(bucket.alias("_taken")).distinct())
     marked = rows.join(taken, bucket == F.col("_taken"), "left")
     return marked.where("_taken is not null").drop("_taken"), marked.where("_taken is null").drop("_taken")
+
+
+def keeps_columns(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """For operators that give back their input's columns: those named like the operator's own, with ``_`` in front, stay out of its way."""
+
+    @wraps(operator)
+    def run(documents: DataFrame, **options) -> DataFrame:
+        aside = {c: f"{c}-{uuid.uuid4().hex[:8]}" for c in documents.columns if c.startswith("_") and c not in options.values()}
+        return operator(documents.withColumnsRenamed(aside), **options).withColumnsRenamed({new: old for old, new in aside.items()})
+
+    return run
