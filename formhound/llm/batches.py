@@ -27,6 +27,7 @@ def slices(batches: Iterable[pa.RecordBatch], column: str, most: int = 4_000_000
             held += size
         if start < len(batch):
             yield batch.slice(start)
+    pa.default_memory_pool().release_unused()  # the worker lives on
 
 
 def texts(batch: pa.RecordBatch, column: str) -> list[str]:

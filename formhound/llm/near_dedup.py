@@ -57,7 +57,7 @@ LIGHT = max(n for n in range(1, 30) if sum(comb(n, s) for s in _subset_sizes(n,
 
 class _WordHashes(dict):
     def __missing__(self, word: bytes) -> int:
-        if len(self) > 300_000:
+        if len(self) > 100_000:
             self.clear()
         value = self[word] = xxhash.xxh64_intdigest(word)
         return value
