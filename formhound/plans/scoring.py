@@ -172,6 +172,12 @@ def score_reasons(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
         "pdf_url", "term_rank", "term", "push", "prob")
 
 
+def form_terms_by_host(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per host, the terms that push scores toward a form, ranked by how many of its documents use them."""
+    docs = clean.clean_for_scoring(text_documents(spark, data_dir))
+    return explain.terms_by_host(docs, classifier(spark, data_dir), stop_words(spark, data_dir))
+
+
 def forms_by_process(spark: SparkSession, data_dir: str, groups: int = 10) -> DataFrame:
     """The predicted forms in groups of like wording, each with terms that name its kind of process."""
     model, words = classifier(spark, data_dir), stop_words(spark, data_dir)

@@ -54,6 +54,21 @@ def test_score_reasons(spark, folder):
     assert not got
 
 
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_form_terms_by_host(spark, folder):
+    _, stop, _, coef, idf = _weights(folder)
+    terms = defaultdict(lambda: defaultdict(set))
+    for url, text in duckdb.sql(f"select pdf_url, text from '{data_dir(folder)}/doc_records.parquet' where length(text) > 20").fetchall():
+        terms[brute.host(url)][url].update(set(brute.tokens(text)) - stop)
+    want = []
+    for host, docs in terms.items():
+        counts = Counter(t for found in docs.values() for t in found if idf[brute.bucket(t)] * coef[brute.bucket(t)] > 0)
+        for rank, (n, t) in enumerate(sorted((-n, t) for t, n in counts.items()), 1):
+            want.append((host, rank, t, -n, round(-n / len(docs), 12), round(idf[brute.bucket(t)] * coef[brute.bucket(t)], 12)))
+    got = [(*r[:4], round(r[4], 12), round(r[5], 12)) for r in map(tuple, scoring.form_terms_by_host(spark, data_dir(folder)).collect())]
+    assert sorted(got) == sorted(want)
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_forms_by_process(spark, folder):
     docs, stop, intercept, coef, idf = _weights(folder)
