@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formhound.config import TRAIN_MIN_LENGTH
-from formhound.operators import clean, evaluate
+from formhound.operators import clean, evaluate, features, resampling, scoring
+from formhound.plans.context import classifier, stop_words, text_documents
 from formhound.plans.scoring import scored_documents
+from formhound.session import stored
 
 
 def labelled_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,3 +54,18 @@ def split_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, positives and ROC area of the saved model on the training and held-out splits."""
     scored = labelled_scores(spark, data_dir).withColumn("split", clean.split_name(F.col("pdf_id")))
     return evaluate.area_under_roc_by_group(scored, "split", decimals=None)
+
+
+def roc_area_intervals(spark: SparkSession, data_dir: str, versions: tuple[str, ...] = ("v1", "v2"), draws: int = 1000) -> DataFrame:
+    """ROC area of each saved model version with its 95% interval, and that of its gain over the first version.
+
+    Fillable files are few, so a difference between two versions may be chance. Addresses are drawn with all their rows.
+    """
+    docs = clean.filter_min_length(text_documents(spark, data_dir), TRAIN_MIN_LENGTH)
+    scored = features.term_counts(docs, stop_words(spark, data_dir), "text", "_terms").select(
+        "pdf_url", clean.label_expr(F.col("is_fillable")).alias("label"), "_terms")
+    for version in versions:
+        scored = (scoring.apply_classifier(scored, classifier(spark, data_dir, version), "_terms").drop("raw", "prediction")
+                         .withColumn(version, F.round("prob", evaluate.SCORE_DECIMALS)).drop("prob"))
+    intervals = resampling.area_intervals(stored(scored.drop("_terms"), "version-scores"), versions, "pdf_url", draws)
+    return intervals.withColumnRenamed("model", "model_version")

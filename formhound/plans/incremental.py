@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from formhound.plans.context import classifier, stop_words
 from formhound.session import scratch_path
 from formhound.sources.tables import read_table, table_path
-from formhound.streaming import common, extract, links, score
+from formhound.streaming import common, extract, links, pairs, score
 
 
 def _folders(spark: SparkSession, name: str, sink: str | None, checkpoint: str | None) -> tuple[str, str]:
@@ -46,3 +46,10 @@ def streamed_scores(spark: SparkSession, data_dir: str, sink: str | None = None,
     scored = score.scored_stream(docs, classifier(spark, data_dir, "v1"), stop_words(spark, data_dir))
     common.run_until_drained(scored, sink, checkpoint)
     return spark.read.parquet(sink)
+
+
+def paired_downloads(spark: SparkSession, data_dir: str, folder: str | None = None, files_per_batch: int | None = None) -> DataFrame:
+    """Stream crawled pages and downloaded files side by side; every PDF link with its newest download, however late that came."""
+    pages = common.parquet_stream(spark, table_path(data_dir, "crawled_pages"), files_per_batch)
+    files = common.parquet_stream(spark, table_path(data_dir, "pdf_files"), files_per_batch)
+    return pairs.pair_downloads(pages, files, folder or scratch_path(spark, "paired-downloads"))
