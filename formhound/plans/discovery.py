@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formhound.operators import clean, crawl, extract, ordering, scoring
+from formhound.operators import clean, crawl, extract, form_leads, link_graph, ordering, scoring
 from formhound.plans.context import classifier, stop_words
-from formhound.session import scratch_path
+from formhound.session import scratch_path, stored
 from formhound.sources.tables import read_table
 
 
@@ -54,3 +54,11 @@ def form_pages(spark: SparkSession, data_dir: str, version: str = "v1") -> DataF
     order = [F.desc("max_prob"), F.asc("from_page"), F.asc("site_id")]
     ranked = ordering.with_global_position(pages, order, "page_rank")
     return ranked.select("page_rank", "site_id", "from_page", "n_pdfs", "n_forms", "max_prob", "mean_prob")
+
+
+def pages_leading_to_forms(spark: SparkSession, data_dir: str, version: str = "v1") -> DataFrame:
+    """How well each stored page leads to forms, on the page itself or a few clicks further: where a person should start to look."""
+    links = stored(link_graph.site_links(read_table(spark, data_dir, "sites"), read_table(spark, data_dir, "crawled_pages")), "site-links")
+    files = extract.to_documents(extract.latest_downloads(extract.by_link_address(read_table(spark, data_dir, "pdf_files"))))
+    scored = scoring.score_documents(clean.clean_for_scoring(files.select("pdf_url", "text")), classifier(spark, data_dir, version), stop_words(spark, data_dir))
+    return form_leads.page_leads(links, link_graph.page_edges(links), scored.select("pdf_url", "prob"))

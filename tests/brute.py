@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import re
 import struct
+from urllib.parse import urljoin, urlsplit
 
 
 def murmur3_32(data: bytes, seed: int = 42) -> int:
@@ -65,8 +66,6 @@ def score(text: str, stop: set[str], intercept: float, coef: list[float], idf: l
 
 # ---- links and crawl ----------------------------------------------------------------
 
-from urllib.parse import urljoin, urlsplit  # noqa: E402
-
 DEFAULT_SKIP = ["department", "spec", "council", "please", "311", "phone", "press", "release", "news"]
 _ANCHOR = re.compile(r"""(?i)<a\s(?:[^>]*?\s)?href\s*=\s*("[^"]*"|'[^']*')""")
 
