@@ -63,6 +63,7 @@ class Crawl:
     targets: DataFrame   # (site_id, url, fetched): linked addresses and whether they have a successful fetch
     pdf_links: DataFrame  # (from_page, pdf_url): PDF links of every fetched address
     scope: DataFrame     # per-site host, effective skip list and budgets
+    links: DataFrame     # (address, url, is_pdf, url_host): all links of every fetched address, in scope or not
 
     def page_links_from(self, pages: DataFrame) -> DataFrame:
         """In-scope page links of ``pages`` (site_id, url, depth): (site_id, from_page, depth, url)."""
@@ -174,7 +175,7 @@ def crawl(sites: DataFrame, pages: DataFrame, state_dir: str | None = None, max_
         frontier = visited.add(depth, lambda: reached)
     store.drop_tables()
     levels = spark.read.schema(_LEVEL_SCHEMA).parquet(*[store.path_of(f"level-{d}") for d in range(depth + 1)])
-    return Crawl(levels, edges, targets, pdf_links, scope)
+    return Crawl(levels, edges, targets, pdf_links, scope, links)
 
 
 def dead_links(result: Crawl, pages: DataFrame | None = None) -> DataFrame:

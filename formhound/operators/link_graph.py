@@ -40,10 +40,11 @@ def seed_cycles(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     store = StateFolder(spark, scratch_path(spark, "link-graph"))
     along = edges.select(F.lit(True).alias("along"), "site_id", F.col("address").alias("source"), "url")
     against = edges.select(F.lit(False).alias("along"), "site_id", F.col("url").alias("source"), F.col("address").alias("url"))
+    schema = "along BOOLEAN, site_id BIGINT, url STRING"
     source, node = ["along", "site_id", "source"], ["along", "site_id", "url"]
     steps = store.bucketed("steps", lambda: along.unionByName(against).repartition(store.buckets, *source), source,
                            "along BOOLEAN, site_id BIGINT, source STRING, url STRING")
-    visited, level = Levels(store, node, "along BOOLEAN, site_id BIGINT, url STRING"), 0
+    visited, level = Levels(store, node, schema), 0
     frontier = seeds.select(F.explode(F.array(F.lit(True), F.lit(False))).alias("along"), "site_id", "url")
     while True:
         sources = frontier.withColumnRenamed("url", "source")
@@ -52,7 +53,7 @@ def seed_cycles(edges: DataFrame, seeds: DataFrame) -> DataFrame:
         if frontier.isEmpty():
             break
         level += 1
-    reached = spark.read.parquet(*[store.path_of(f"level-{i}") for i in range(level + 1)])
+    reached = spark.read.schema(schema).parquet(*[store.path_of(f"level-{i}") for i in range(level + 1)])
     store.drop_tables()
     return reached.groupBy("site_id", "url").agg(F.count("*").alias("ways")).where("ways = 2").drop("ways")
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formhound.operators import clean, crawl, extract, form_leads, link_graph, ordering, scoring
+from formhound.operators import clean, crawl, extract, form_leads, link_graph, ordering, scoring, skip_cost
 from formhound.plans.context import classifier, stop_words
 from formhound.session import scratch_path, stored
 from formhound.sources.tables import read_table
@@ -56,9 +56,21 @@ def form_pages(spark: SparkSession, data_dir: str, version: str = "v1") -> DataF
     return ranked.select("page_rank", "site_id", "from_page", "n_pdfs", "n_forms", "max_prob", "mean_prob")
 
 
+def _file_scores(spark: SparkSession, data_dir: str, version: str) -> DataFrame:
+    """(pdf_url, prob, prediction) of the newest download of every address, where its text is long enough to score."""
+    files = extract.to_documents(extract.latest_downloads(extract.by_link_address(read_table(spark, data_dir, "pdf_files"))))
+    kept = clean.clean_for_scoring(files.select("pdf_url", "text"))
+    return scoring.score_documents(kept, classifier(spark, data_dir, version), stop_words(spark, data_dir)).select("pdf_url", "prob", "prediction")
+
+
 def pages_leading_to_forms(spark: SparkSession, data_dir: str, version: str = "v1") -> DataFrame:
     """How well each stored page leads to forms, on the page itself or a few clicks further: where a person should start to look."""
     links = stored(link_graph.site_links(read_table(spark, data_dir, "sites"), read_table(spark, data_dir, "crawled_pages")), "site-links")
-    files = extract.to_documents(extract.latest_downloads(extract.by_link_address(read_table(spark, data_dir, "pdf_files"))))
-    scored = scoring.score_documents(clean.clean_for_scoring(files.select("pdf_url", "text")), classifier(spark, data_dir, version), stop_words(spark, data_dir))
-    return form_leads.page_leads(links, link_graph.page_edges(links), scored.select("pdf_url", "prob"))
+    return form_leads.page_leads(links, link_graph.page_edges(links), _file_scores(spark, data_dir, version))
+
+
+def skip_word_costs(spark: SparkSession, data_dir: str, version: str = "v1") -> DataFrame:
+    """Per site and skip word, the pages, PDF links and predicted forms that a crawl would find without that word."""
+    result = crawl.crawl(read_table(spark, data_dir, "sites"), read_table(spark, data_dir, "crawled_pages"), stop_at_budget=False)
+    forms = stored(_file_scores(spark, data_dir, version).where("prediction = 1").select("pdf_url"), "form-files")
+    return skip_cost.skip_word_cost(result, forms)

@@ -44,6 +44,11 @@ def _training_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.term_counts(docs, stop_words(spark, data_dir))
 
 
+def _stored_training_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(pdf_id, digest, term_counts) for jobs that fit on the counts and then use them again: texts are read once."""
+    return stored(_training_counts(spark, data_dir).select("pdf_id", F.sha2("text", 256).alias("digest"), "term_counts"), "term-counts")
+
+
 def inverse_document_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """(bucket, doc_freq, idf) over all cleaned training-length documents."""
     return features.fit_idf(_training_counts(spark, data_dir))
@@ -51,17 +56,17 @@ def inverse_document_frequencies(spark: SparkSession, data_dir: str) -> DataFram
 
 def tf_idf_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """(pdf_id, bucket, value) with IDF fitted on the same cleaned rows."""
-    counted = _training_counts(spark, data_dir)
+    counted = _stored_training_counts(spark, data_dir)
     idf = features.fit_idf(counted)
-    return features.tf_idf_rows(_distinct_documents(counted), idf, ["pdf_id"])
+    return features.tf_idf_rows(counted.dropDuplicates(["pdf_id", "digest"]), idf, ["pdf_id"])
 
 
 def train_fitted_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """(pdf_id, bucket, value) for every cleaned row, IDF fitted on training rows only."""
-    counted = _training_counts(spark, data_dir)
+    counted = _stored_training_counts(spark, data_dir)
     train = counted.where(~clean.held_out_expr(F.col("pdf_id")))
     idf = features.fit_idf(train)
-    return features.tf_idf_rows(_distinct_documents(counted), idf, ["pdf_id"])
+    return features.tf_idf_rows(counted.dropDuplicates(["pdf_id", "digest"]), idf, ["pdf_id"])
 
 
 def strongest_form_terms(spark: SparkSession, data_dir: str, k: int = 50, min_doc_freq: int = 5) -> DataFrame:

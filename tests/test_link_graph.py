@@ -7,6 +7,7 @@ import pytest
 
 from formhound.operators import link_graph
 from formhound.plans import crawling
+from formhound.sources.tables import read_table
 from tests import brute
 from tests.conftest import data_dir
 from tests.test_links_crawl import _tables
@@ -70,3 +71,9 @@ def test_small_graphs(spark):
                                       spark.createDataFrame(pages, "page_id long, site_id long, url string, fetched_at timestamp, status int, html string"))
     want = expected([dict(zip(columns, s)) for s in sites], pages)
     assert rounded(got.collect()) == want and sum(r[-1] > 1 for r in want) > 5
+
+
+def test_no_pages(spark):
+    sites, pages = (read_table(spark, data_dir("odd"), name) for name in ("sites", "crawled_pages"))
+    got = link_graph.link_graph_stats(sites, pages.where("false")).collect()
+    assert len(got) == sites.count() and all(tuple(r)[1:] == (0, 0, 0, None, 0, 0) for r in got)
