@@ -112,12 +112,16 @@ def link_targets(edges: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def next_level(frontier: DataFrame, edges: DataFrame, targets: DataFrame, visited: DataFrame) -> DataFrame:
-    """(site_id, url): fetched pages that ``frontier`` links to and that no earlier level has."""
+    """(site_id, url): fetched pages that ``frontier`` links to and that no earlier level has.
+
+    ``targets`` has each address of a site once. All joins run bucket by bucket: broadcasting a table would send it
+    through the driver again at every level.
+    """
     keys = ["site_id", "url"]
     sources = frontier.select("site_id", F.col("url").alias("from_page"))
-    candidates = edges.join(sources, ["site_id", "from_page"], "left_semi").select(*keys).distinct()
-    return (candidates.join(targets.where("fetched").select(*keys), keys, "left_semi")
-                      .join(visited.select(*keys), keys, "left_anti"))
+    candidates = edges.join(sources.hint("shuffle_hash"), ["site_id", "from_page"], "left_semi").select(*keys).distinct()
+    return (targets.where("fetched").select(*keys).join(candidates.hint("shuffle_hash"), keys, "left_semi")
+                   .join(visited.select(*keys).hint("merge"), keys, "left_anti"))
 
 
 def crawl(sites: DataFrame, pages: DataFrame, state_dir: str | None = None, max_depth: int | None = None,

@@ -47,8 +47,9 @@ def seed_cycles(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     visited, level = Levels(store, node, schema), 0
     frontier = seeds.select(F.explode(F.array(F.lit(True), F.lit(False))).alias("along"), "site_id", "url")
     while True:
-        sources = frontier.withColumnRenamed("url", "source")
-        found = steps.join(sources, source, "left_semi").select(*node).distinct().join(visited.pages().select(*node), node, "left_anti")
+        # Joined bucket by bucket: a broadcast would send each level through the driver.
+        sources = frontier.withColumnRenamed("url", "source").hint("shuffle_hash")
+        found = steps.join(sources, source, "left_semi").select(*node).distinct().join(visited.pages().select(*node).hint("merge"), node, "left_anti")
         frontier = visited.add(level, lambda: found)
         if frontier.isEmpty():
             break

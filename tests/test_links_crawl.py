@@ -211,3 +211,17 @@ def test_a_crawl_level_shuffles_neither_links_nor_visited_pages(spark, scratch):
     finally:
         spark.conf.set(threshold, before)
         store.drop_tables()
+
+
+def test_a_crawl_level_broadcasts_no_table(spark, scratch):
+    pages = spark.range(200).selectExpr("id % 7 as site_id", "concat('https://s.example/', id) as url", "0 as depth")
+    store = levels.StateFolder(spark, scratch + "/plan")
+    visited = levels.Levels(store, ["site_id", "url"], crawl._LEVEL_SCHEMA)
+    frontier = visited.add(0, lambda: pages)
+    links = pages.selectExpr("site_id", "url as from_page", "concat(url, '/x') as url")
+    edges = store.bucketed("edges", lambda: links, ["site_id", "from_page"], crawl._EDGE_SCHEMA)
+    targets = store.bucketed("targets", lambda: links.selectExpr("site_id", "url", "true as fetched"), ["site_id", "url"], crawl._TARGET_SCHEMA)
+    following = crawl.next_level(frontier, edges, targets, visited.pages())
+    assert following.count() == 200
+    assert "Broadcast" not in following._jdf.queryExecution().executedPlan().toString()
+    store.drop_tables()
