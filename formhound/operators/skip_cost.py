@@ -2,7 +2,8 @@
 
 Every link knows which of its site's skip words block it. The crawl with all words is walked once. For each word taken off
 the list, and for the whole list off, only the pages beyond that crawl are walked, all together and level by level, so the
-work grows with what the words keep out and not with the number of words.
+work grows with what the words keep out and not with the number of words. Links back into the first crawl are dropped once,
+before the walk, and levels are joined bucket by bucket, so no level sends a table through the driver.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from formhound.operators.crawl import Crawl
 from formhound.operators.levels import Levels, StateFolder
-from formhound.session import scratch_path, stored
+from formhound.session import scratch_path
 
 ALL_WORDS = ""  # stands for the crawl with the whole list off
 NEW_PAGE = ["site_id", "skip_word", "url"]
@@ -20,11 +21,12 @@ NEW_PAGE_SCHEMA = "site_id BIGINT, skip_word STRING, url STRING"
 
 
 def links_with_blockers(result: Crawl) -> DataFrame:
-    """(site_id, address, url, blocked): links to fetched pages on the site's host, and the skip words that block each."""
+    """(site_id, address, url, blocked): links to fetched pages on the site's host that ``result`` did not reach, and the skip words that block each."""
     sites = result.scope.select("site_id", F.col("scope_host").alias("url_host"), F.array_distinct("skip_list").alias("words"))
     fetched = result.links.select(F.col("address").alias("url")).distinct()
     inside = result.links.where("url IS NOT NULL AND NOT is_pdf").join(fetched, "url", "left_semi").join(sites, "url_host")
-    return inside.select("site_id", "address", "url", F.filter("words", lambda w: F.instr(F.lower("url"), w) > 0).alias("blocked"))
+    beyond = inside.join(result.reached.select("site_id", "url"), ["site_id", "url"], "left_anti")
+    return beyond.select("site_id", "address", "url", F.filter("words", lambda w: F.instr(F.lower("url"), w) > 0).alias("blocked"))
 
 
 def pages_kept_out(result: Crawl) -> DataFrame:
@@ -33,22 +35,22 @@ def pages_kept_out(result: Crawl) -> DataFrame:
     store = StateFolder(spark, scratch_path(spark, "skip-words"))
     links = store.bucketed("links", lambda: links_with_blockers(result).repartition(store.buckets, *source), source,
                            "site_id BIGINT, address STRING, url STRING, blocked ARRAY<STRING>")
-    known = stored(result.reached.select("site_id", "url"), "first-crawl")
+    known = result.reached.select("site_id", F.col("url").alias("address"))
     visited = Levels(store, NEW_PAGE, NEW_PAGE_SCHEMA)
 
     every, alone = F.array(F.lit(ALL_WORDS)), F.size("blocked") == 1
     opened = F.explode(F.when(alone, F.concat("blocked", every)).otherwise(every)).alias("skip_word")
-    found = links.where(F.size("blocked") > 0).join(known.withColumnRenamed("url", "address"), source, "left_semi").select("site_id", opened, "url")
+    found = links.where(F.size("blocked") > 0).join(known, source, "left_semi").select("site_id", opened, "url")
     level = 0
     while True:
-        fresh = found.distinct().join(known, ["site_id", "url"], "left_anti").select(*NEW_PAGE)
+        fresh = found.distinct()
         if level:
-            fresh = fresh.join(visited.pages().select(*NEW_PAGE), NEW_PAGE, "left_anti")
+            fresh = fresh.join(visited.pages().select(*NEW_PAGE).hint("merge"), NEW_PAGE, "left_anti")
         frontier = visited.add(level, lambda: fresh)
         if frontier.isEmpty():
             break
         passable = (F.col("skip_word") == ALL_WORDS) | (F.size("blocked") == 0) | (alone & F.array_contains("blocked", F.col("skip_word")))
-        found = links.join(frontier.withColumnRenamed("url", "address"), source).where(passable).select(*NEW_PAGE)
+        found = links.join(frontier.withColumnRenamed("url", "address").hint("shuffle_hash"), source).where(passable).select(*NEW_PAGE)
         level += 1
     store.drop_tables()
     return spark.read.schema(NEW_PAGE_SCHEMA).parquet(*[store.path_of(f"level-{i}") for i in range(level + 1)])

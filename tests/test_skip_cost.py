@@ -3,7 +3,7 @@
 import random
 from datetime import datetime
 
-from formhound.operators import crawl, skip_cost
+from formhound.operators import crawl, levels, skip_cost
 from formhound.sources.tables import read_table
 from tests import brute
 from tests.conftest import data_dir
@@ -52,3 +52,17 @@ def test_small_sites(spark):
     got = check(spark.createDataFrame([tuple(s.values()) for s in sites], site_schema),
                 spark.createDataFrame(pages, "page_id long, site_id long, url string, fetched_at timestamp, status int, html string"), sites, pages)
     assert sum(counts[0] > 0 for (_, word), counts in got.items() if word) > 10 and any(counts[2] for counts in got.values())
+
+
+def test_the_walk_beyond_the_first_crawl_broadcasts_no_table(spark, monkeypatch):
+    plans, write = [], levels.StateFolder.write_bucketed
+
+    def planned(self, name, make, keys):
+        if name.startswith("level-"):
+            plans.append(make()._jdf.queryExecution().executedPlan().toString())
+        write(self, name, make, keys)
+
+    result = crawl.crawl(*[read_table(spark, data_dir("odd"), name) for name in ("sites", "crawled_pages")], stop_at_budget=False)
+    monkeypatch.setattr(levels.StateFolder, "write_bucketed", planned)
+    assert skip_cost.pages_kept_out(result).count() > 0
+    assert len(plans) > 2 and not any("Broadcast" in plan for plan in plans[1:])
