@@ -138,7 +138,8 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer: str, end_id:
                .repartitionByRange(count, "id").sortWithinPartitions("id")
                .withColumn("file", F.spark_partition_id()))
     listed = ordered.mapInArrow(write, "file int, path string, documents long, tokens long")
-    listed.write.parquet(f"{folder.rstrip('/')}/files.parquet")
+    # The list has one short row for each file, so it is stored in one piece.
+    listed.repartition(1).write.parquet(f"{folder.rstrip('/')}/files.parquet")
     return spark.read.parquet(f"{folder.rstrip('/')}/files.parquet")
 
 

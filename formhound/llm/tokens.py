@@ -1,13 +1,15 @@
 """Whole texts to token ids with a saved tokenizer file of the ``tokenizers`` library.
 
-Byte-level files without a normaliser run on ``tiktoken``, whose merging by rank gives the same ids from the same
-vocabulary in a fifth of the time. All other files run on the library itself, each distinct word once.
+Byte-level files run on ``tiktoken``, whose merging by rank gives the same ids from the same vocabulary in a fifth of
+the time. So do files that drop white space and mark the ends of words, for texts of Latin letters and common signs.
+All other files and texts run on the library itself, each distinct word once.
 """
 
 from __future__ import annotations
 
 import json
 import os
+import re
 from collections.abc import Callable
 from functools import lru_cache
 
@@ -23,6 +25,11 @@ _PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
 BYTE_LETTERS = {b: chr(b) for b in _PRINTABLE} | {
     b: chr(256 + i) for i, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
 
+# How tokenizers that mark the ends of words split a lower-cased text, and the characters whose normal form, lower case
+# and class depend neither on their neighbours nor on the Unicode version.
+WORD_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_UNCOMMON = re.compile("[^\0-\u024f\u2010-\u2027\u20ac]")
+
 
 def is_byte_level(config: dict) -> bool:
     """Whether a tokenizer file splits the bare text by ``BYTE_LEVEL_SPLIT`` and merges in the order of its ids."""
@@ -40,6 +47,35 @@ def byte_level_encoding(config: dict) -> tiktoken.Encoding:
     return tiktoken.Encoding("file", pat_str=BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
+def marks_word_ends(config: dict) -> bool:
+    """Whether a tokenizer file lower-cases, splits by ``WORD_SPLIT``, marks each part's end and merges in the order of its ids."""
+    steps, model = (config["normalizer"] or {}).get("normalizers"), config["model"]
+    splits = (config["pre_tokenizer"] or {}).get("pretokenizers", [])
+    blanks = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
+    if steps != [{"type": "NFC"}, blanks, {"type": "Lowercase"}] or [s["type"] for s in splits] != ["Split", "ByteLevel"] or not model["end_of_word_suffix"]:
+        return False
+    cut, letters = splits
+    merged = [model["vocab"]["".join(m if isinstance(m, list) else m.split(" "))] for m in model["merges"]]
+    ends = [model["vocab"].get(letter + model["end_of_word_suffix"], merged[0]) for letter in BYTE_LETTERS.values()]
+    return (cut["pattern"] == {"Regex": WORD_SPLIT} and cut["behavior"] == "Removed" and cut["invert"] and not letters["add_prefix_space"]
+            and not letters["use_regex"] and merged == sorted(merged) and max(ends) < merged[0])
+
+
+def marked_word_encoder(config: dict) -> Callable[[str], bytes]:
+    """Ids of a text without uncommon characters and special tokens.
+
+    A blank after each part stands for the mark at its end. No part holds a blank, and a last letter joins its mark
+    before all other merges. Most words have their blank already, so only digits, signs and short endings are set apart.
+    """
+    byte_of, suffix = {letter: b for b, letter in BYTE_LETTERS.items()}, config["model"]["end_of_word_suffix"]
+    special = {t["content"] for t in config["added_tokens"]}
+    ranks = {bytes(map(byte_of.__getitem__, piece.removesuffix(suffix))) + b" " * piece.endswith(suffix): i
+             for piece, i in config["model"]["vocab"].items() if piece not in special}
+    encode = tiktoken.Encoding("file", pat_str=r"\S+ ", mergeable_ranks=ranks, special_tokens={}).encode_to_numpy
+    set_apart = regex.compile(WORD_SPLIT.replace(r"[\p{L}]+|", "") + r"|[^\S ]").sub
+    return lambda text: encode(set_apart(r" \g<0> ", text.lower()) + " ").astype("<u4", copy=False).tobytes()
+
+
 def word_encoder(path: str, config: dict) -> Callable[[list[str]], list[list[int]]]:
     """Ids of words without white space.
 
@@ -85,4 +121,15 @@ def text_encoder(path: str) -> Callable[[list[str]], list[bytes]]:
     if is_byte_level(config):
         encode = byte_level_encoding(config).encode_to_numpy
         return lambda texts: [encode(t, allowed_special="all").astype("<u4", copy=False).tobytes() for t in texts]
-    return WordIds(words, word_encoder(path, config))
+    by_word = WordIds(words, word_encoder(path, config))
+    if not marks_word_ends(config):
+        return by_word
+    encode_common = marked_word_encoder(config)
+    special = re.compile("|".join(re.escape(t["content"]) for t in config["added_tokens"]) or "(?!)")
+
+    def encode_all(texts: list[str]) -> list[bytes]:
+        common = [(t.isascii() or not _UNCOMMON.search(t)) and not special.search(t) for t in texts]
+        rest = iter(by_word([t for t, c in zip(texts, common) if not c]))
+        return [encode_common(t) if c else next(rest) for t, c in zip(texts, common)]
+
+    return encode_all

@@ -6,7 +6,7 @@ import random
 import pytest
 from tokenizers import Tokenizer
 
-from formhound.llm import token_counts
+from formhound.llm import token_counts, tokens
 from formhound.llm.batches import tokenizer_file
 from formhound.llm.tokens import text_encoder
 
@@ -27,6 +27,18 @@ def test_ids_equal_the_library(name):
         assert memoryview(ids).cast("I").tolist() == library.encode(text, add_special_tokens=False).ids, repr(text)
 
 
+def test_texts_of_common_letters_need_no_word_memory(monkeypatch):
+    seen = []
+    monkeypatch.setattr(tokens, "word_encoder", lambda path, config: lambda words: seen.extend(words) or [[] for _ in words])
+    path, rng = tokenizer_file("word_bpe_49k.json"), random.Random(4)
+    letters = [chr(c) for c in (*range(0x250), *range(0x2010, 0x2028), 0x20AC)]
+    texts = [f"{c} ab{c}cd{c}{c}'s{c}e" for c in letters] + ["".join(rng.choices([*letters, *"etaoin '" * 40], k=40)) for _ in range(5000)]
+    library = Tokenizer.from_file(path)
+    for text, ids in zip(texts, text_encoder.__wrapped__(path)(texts)):
+        assert memoryview(ids).cast("I").tolist() == library.encode(text, add_special_tokens=False).ids, repr(text)
+    assert not seen
+
+
 def test_counts_equal_the_library(spark):
     texts = [mixture(i, 400) for i in range(200)] + [None, "", " " * 3000, "a" * 5000, "ab <|endoftext|>" * 300, "x" * 700 + " y" * 700,
                                                      "😀a" * 2000, "a " * 60_000]
