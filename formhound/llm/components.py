@@ -6,27 +6,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formhound.llm.skew import join_groups
-from formhound.session import scratch_path
+from formhound.session import stored
 
 
-def _point_to_least(links: DataFrame, folder: str, upward: bool) -> DataFrame:
+def _point_to_least(links: DataFrame, upward: bool) -> DataFrame:
     """Link neighbours of each node to the least node around it: the larger ones (``upward``) or the smaller ones and itself."""
-    spark = links.sparkSession
     if upward:
         around = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
     else:
         around = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    around.distinct().write.parquet(f"{folder}/around")
-    around = spark.read.parquet(f"{folder}/around")
-    around.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"), F.count("*").alias("n")).write.parquet(f"{folder}/least")
-    least = spark.read.parquet(f"{folder}/least")
+    around = stored(around.distinct(), "around")
+    least = stored(around.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"), F.count("*").alias("n")), "least")
     joined = join_groups(around, least, ["a"], "n")
     if upward:
         new = joined.where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
     else:
         new = joined.select(F.col("b").alias("a"), F.col("least").alias("b")).unionByName(least.select("a", F.col("least").alias("b")))
-    new.where("a != b").distinct().write.parquet(f"{folder}/links")
-    return spark.read.parquet(f"{folder}/links")
+    return stored(new.where("a != b").distinct(), "links")
 
 
 def connected(links: DataFrame) -> DataFrame:
@@ -36,13 +32,11 @@ def connected(links: DataFrame) -> DataFrame:
     left, which takes a number of rounds logarithmic in the graph. Every round is stored, so a lost executor costs
     no earlier round.
     """
-    folder = scratch_path(links.sparkSession, "components")
-    links.where("a != b").select("a", "b").distinct().write.parquet(f"{folder}/given")
-    links, before, turn = links.sparkSession.read.parquet(f"{folder}/given"), None, 0
+    links, before = stored(links.where("a != b").select("a", "b").distinct(), "given-links"), None
     while True:
-        links = _point_to_least(_point_to_least(links, f"{folder}/{turn}-up", True), f"{folder}/{turn}-down", False)
+        links = _point_to_least(_point_to_least(links, True), False)
         now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == before:
             return links.select(F.col("a").alias("node"), F.col("b").alias("root")).unionByName(
                 links.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct())
-        before, turn = now, turn + 1
+        before = now

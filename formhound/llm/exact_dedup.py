@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from formhound.llm.skew import join_groups, keeps_columns, split_by_partner
-from formhound.session import scratch_path
+from formhound.session import stored
 
 DIGEST = ["text_sha256", "n_bytes", "check"]
 
@@ -51,17 +51,14 @@ def find_copies(documents: DataFrame, *, id_col: str = "doc_id", text_col: str =
 
     ``keep`` says whether the row with the largest or the smallest id of equal texts stays.
     """
-    spark = documents.sparkSession
-    rows_path, runs_path = scratch_path(spark, "text-digests"), scratch_path(spark, "merged-digests")
     doc_id = F.col(id_col).cast("long")
-    (documents.select(doc_id.alias("doc_id"), *_digests(F.col(text_col)))
-     .withColumns({"run": F.spark_partition_id(), "row": F.monotonically_increasing_id()}).write.parquet(rows_path))
-    rows = spark.read.parquet(rows_path)
+    rows = stored(documents.select(doc_id.alias("doc_id"), *_digests(F.col(text_col)))
+                  .withColumns({"run": F.spark_partition_id(), "row": F.monotonically_increasing_id()}), "text-digests")
     order = F.col("doc_id") if keep == "largest" else -F.col("doc_id")
     runs = rows.groupBy("run", *DIGEST).agg(F.max(F.struct(order.alias("by"), "row", "doc_id")).alias("best"), F.count("*").alias("n"))
     count = (rows.agg(F.max("run")).first()[0] or 0) + 1
-    merge_runs(runs, count + (count == 1), fan_in).write.parquet(runs_path)
-    return join_groups(rows, spark.read.parquet(runs_path), DIGEST, "n").select(
+    merged = stored(merge_runs(runs, count + (count == 1), fan_in), "merged-digests")
+    return join_groups(rows, merged, DIGEST, "n").select(
         "doc_id", F.col("best.doc_id").alias("keep_id"), F.col("n").alias("group_size"),
         (F.col("row") == F.col("best.row")).alias("kept"), "text_sha256")
 
@@ -69,11 +66,9 @@ def find_copies(documents: DataFrame, *, id_col: str = "doc_id", text_col: str =
 @keeps_columns
 def drop_copies(documents: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", keep: str = "largest") -> DataFrame:
     """The input without copies: of equal texts, the row that ``find_copies`` keeps, with all its columns."""
-    path = scratch_path(documents.sparkSession, "copies")
-    (find_copies(documents, id_col=id_col, text_col=text_col, keep=keep)
-     .groupBy(F.xxhash64("doc_id", "text_sha256").alias("_key")).agg(F.max("kept").alias("_stays"), F.count("*").alias("_n"))
-     .where("not _stays or _n > 1").write.parquet(path))
-    copies = documents.sparkSession.read.parquet(path)
+    copies = stored(find_copies(documents, id_col=id_col, text_col=text_col, keep=keep)
+                    .groupBy(F.xxhash64("doc_id", "text_sha256").alias("_key")).agg(F.max("kept").alias("_stays"), F.count("*").alias("_n"))
+                    .where("not _stays or _n > 1"), "copies")
     key = F.xxhash64(F.col(id_col).cast("long"), F.sha2(F.coalesce(F.col(text_col), F.lit("")), 256))
     near, rest = split_by_partner(documents.withColumn("_key", key), copies, "_key")
     one = Window.partitionBy("_key").orderBy("_key")

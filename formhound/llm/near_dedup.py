@@ -37,7 +37,7 @@ from pyspark.sql import functions as F
 from formhound.llm.batches import slices, texts
 from formhound.llm.components import connected
 from formhound.llm.skew import join_groups, keeps_columns, split_by_partner
-from formhound.session import scratch_path
+from formhound.session import stored
 
 SIMILAR = 75  # least Jaccard similarity, in hundredths
 WORDS = 5
@@ -166,10 +166,8 @@ def _check_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
 
-def _links(documents: DataFrame, sets: DataFrame, classes: DataFrame, folder: str, id_col: str, text_col: str) -> DataFrame:
+def _links(documents: DataFrame, sets: DataFrame, classes: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Checked links between classes of equal sets that connect all that are similar."""
-    spark = documents.sparkSession
-    stored = lambda df, name: (df.write.parquet(f"{folder}/{name}"), spark.read.parquet(f"{folder}/{name}"))[1]
     # Rows that repeat another one, or only its set, are few or narrow; the keys of all others stay where they are.
     doubles = stored(join_groups(sets.select("row_key", *_SET), classes, _SET, "rows").groupBy("row_key").agg(
         F.first("node").alias("node"), F.count("*").alias("n")).where("n > 1 or row_key != node").select("row_key", "node"), "doubles")
@@ -216,13 +214,11 @@ def find_groups(documents: DataFrame, *, id_col: str = "doc_id", text_col: str =
 
     ``row_key`` is a hash of id and text.
     """
-    spark, folder = documents.sparkSession, scratch_path(documents.sparkSession, "near-duplicates")
-    stored = lambda df, name: (df.write.parquet(f"{folder}/{name}"), spark.read.parquet(f"{folder}/{name}"))[1]
     rows = documents.select(_row_key(id_col, text_col).alias("row_key"), F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     sets = stored(rows.mapInArrow(_describe, "row_key long, doc_id long, n long, total long, mix long, keys array<long>"), "sets")
     filled = sets.where("n > 0")
     classes = stored(filled.groupBy(*_SET).agg(F.min("row_key").alias("node"), F.min("doc_id").alias("low"), F.count("*").alias("rows")), "classes")
-    roots = stored(connected(_links(documents, filled, classes, folder, id_col, text_col)), "roots")
+    roots = stored(connected(_links(documents, filled, classes, id_col, text_col)), "roots")
     placed = stored(classes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")), "placed")
     lows = stored(placed.groupBy("root").agg(F.min("low").alias("component_id"), F.count("*").alias("classes")), "lows")
     named = stored(join_groups(placed.select(*_SET, "rows", "root"), lows, ["root"], "classes").select(*_SET, "rows", "component_id"), "named")
@@ -233,10 +229,8 @@ def find_groups(documents: DataFrame, *, id_col: str = "doc_id", text_col: str =
 @keeps_columns
 def drop_near_copies(documents: DataFrame, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The input with one document of each group, the one with the least id, and all its columns."""
-    path = scratch_path(documents.sparkSession, "dropped-documents")
     found = find_groups(documents, id_col=id_col, text_col=text_col)
-    found.where("component_id is not null and not doc_id <=> component_id").select(F.col("row_key").alias("_key")).distinct().write.parquet(path)
-    gone = documents.sparkSession.read.parquet(path)
+    gone = stored(found.where("component_id is not null and not doc_id <=> component_id").select(F.col("row_key").alias("_key")).distinct(), "dropped-documents")
     near, rest = split_by_partner(documents.withColumn("_key", _row_key(id_col, text_col)), gone, "_key")
     # Not an anti join: Spark would move that below the split, and shuffle every text.
     stay = near.join(gone.withColumn("_gone", F.lit(True)), "_key", "left").where("_gone is null").drop("_gone")

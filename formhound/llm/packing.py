@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from formhound.llm.batches import slices, texts, tokenizer_file
 from formhound.llm.tokens import text_encoder
-from formhound.session import scratch_path
+from formhound.session import stored
 
 
 def plan_slots(counts: dict[int, int], capacity: int) -> list[tuple[int, int, int, int, int, int]]:
@@ -114,9 +114,8 @@ def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
 def pack(documents: DataFrame, tokenizer: str, end_id: int, capacity: int, *, id_col: str = "doc_id",
          text_col: str = "text", keep_ids: bool = True) -> DataFrame:
     """Encode, cut and place all documents; one row per piece with its ids, sequence and offset."""
-    path = scratch_path(documents.sparkSession, "pieces")
-    cut_pieces(documents, tokenizer, end_id, capacity, id_col=id_col, text_col=text_col, keep_ids=keep_ids).write.parquet(path)
-    return place_pieces(documents.sparkSession.read.parquet(path), capacity)
+    pieces = cut_pieces(documents, tokenizer, end_id, capacity, id_col=id_col, text_col=text_col, keep_ids=keep_ids)
+    return place_pieces(stored(pieces, "pieces"), capacity)
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

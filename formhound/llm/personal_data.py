@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formhound.llm.skew import join_groups, keeps_columns, split_by_partner
-from formhound.session import scratch_path, stored
+from formhound.session import stored
 
 # A match can begin only where its run of characters begins or the match before it ended, and repeats never
 # give characters back: the same matches as without these marks, in time linear in the text.
@@ -175,16 +175,13 @@ def find_personal_data(documents: DataFrame, *, id_col: str = "doc_id", text_col
     Spans have start, end and value; terms also have ``action``, either generalise or remove. ``row_key`` is
     a hash of id and text, to find the row again where ids repeat.
     """
-    spark = documents.sparkSession
-    path = scratch_path(spark, "personal-data")
     text = F.coalesce(F.col(text_col), F.lit(""))
     found = documents.select(F.col(id_col).cast("long").alias("doc_id"), text.alias("text"))
     found = found.select("*", *[spans.alias(kind) for kind, spans in _entities(F.col("text")).items()])
     every = F.concat(*PATTERNS)
-    (found.select("doc_id", F.xxhash64("doc_id", "text").alias("row_key"), *PATTERNS, F.transform(every, lambda e: e["value"]).alias("values"),
-                  F.when(F.size(every) > 0, _words(F.col("text"), every)).alias("words"))
-     .withColumn("row", F.monotonically_increasing_id()).write.parquet(path))
-    kept = spark.read.parquet(path)
+    kept = stored(found.select("doc_id", F.xxhash64("doc_id", "text").alias("row_key"), *PATTERNS, F.transform(every, lambda e: e["value"]).alias("values"),
+                               F.when(F.size(every) > 0, _words(F.col("text"), every)).alias("words"))
+                  .withColumn("row", F.monotonically_increasing_id()), "personal-data")
     holders = kept.where(F.size("values") > 0).select("row", "values", "words")
     told = _revealing(holders, documents, text_col, generalise)
     terms = (holders.select("row", F.explode("words").alias("w")).select("row", "w.*").join(told, ["row", "word"])
@@ -200,15 +197,13 @@ def sanitise(documents: DataFrame, *, id_col: str = "doc_id", text_col: str = "t
 
     All columns and rows stay; a text without personal data stays as it is, NULL included.
     """
-    spark = documents.sparkSession
-    path = scratch_path(spark, "spans")
     spans = find_personal_data(documents, id_col=id_col, text_col=text_col, **thresholds)
     span = lambda instead: lambda x: F.struct(x["start"].alias("start"), x["end"].alias("end"), instead(x).alias("instead"))
     entities = F.concat(*[F.transform(kind, span(lambda x, kind=kind: F.lit(f"[{kind.upper()}]"))) for kind in PATTERNS])
     terms = F.transform("terms", span(lambda x: F.when(x["action"] == "remove", "").otherwise("[TERM]")))
-    (spans.select("row_key", F.sort_array(F.concat(_merged(F.sort_array(entities)), terms)).alias("_spans")).where(F.size("_spans") > 0)
-     .dropDuplicates(["row_key"]).withColumnRenamed("row_key", "_key").write.parquet(path))
-    few, text = spark.read.parquet(path), F.col(text_col)
+    few = stored(spans.select("row_key", F.sort_array(F.concat(_merged(F.sort_array(entities)), terms)).alias("_spans")).where(F.size("_spans") > 0)
+                 .dropDuplicates(["row_key"]).withColumnRenamed("row_key", "_key"), "spans")
+    text = F.col(text_col)
     keyed = documents.withColumn("_key", F.xxhash64(F.col(id_col).cast("long"), F.coalesce(text, F.lit(""))))
     near, rest = split_by_partner(keyed, few, "_key")
     changed = near.join(few, "_key", "left").withColumn(text_col, F.when(F.col("_spans").isNull(), text).otherwise(_rewritten(text, F.col("_spans"))))

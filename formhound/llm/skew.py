@@ -10,15 +10,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], size: str, most: int = 1000) -> DataFrame:
+def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], size: str, most: int = 1000, least: int = 1000) -> DataFrame:
     """Inner join of ``rows`` with one row per group, where ``size`` counts the group's rows.
 
-    Fewer than ``most`` groups can each hold more than one in ``most`` of all rows. Only these are broadcast,
-    so their rows stay where they are; the rest is shuffled by key, and no key there is large. ``groups``
-    is read three times and ``rows`` twice: pass stored tables.
+    A group is large if it holds more than one in ``most`` of all rows, and more than ``least``. There are fewer than
+    ``most`` of these. Only they are broadcast, so their rows stay where they are; the rest is shuffled by key, and no
+    key there is large. Without large groups this is a plain join, which spares Spark's driver a broadcast and two
+    scans. ``groups`` is read up to three times and ``rows`` twice: pass stored tables.
     """
-    total = groups.agg(F.sum(size)).first()[0] or 0
-    large = F.col(size) * most > total
+    total, largest = groups.agg(F.sum(size), F.max(size)).first()
+    bound = max((total or 0) / most, least)
+    if (largest or 0) <= bound:
+        return rows.join(groups, list(keys))
+    large = F.col(size) > bound
     found = rows.join(F.broadcast(groups.where(large).withColumn("_large", F.lit(True))), list(keys), "left")
     common = found.where("_large").drop("_large")
     rest = found.where("_large is null").select(*rows.columns).join(groups.where(~large), list(keys))

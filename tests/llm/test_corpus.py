@@ -15,7 +15,8 @@ from formhound.llm import (exact_dedup, language, main_text, near_dedup, packing
                            top_products)
 from formhound.llm.batches import tokenizer_file
 from formhound.llm.sampling import labelled_texts
-from formhound.session import scratch_path
+from formhound.llm.skew import join_groups
+from formhound.session import scratch_path, stored
 
 SCHEMA = "doc_id long, text string, score string, n long, row int, key string, start int"  # the last five must not clash
 
@@ -164,6 +165,21 @@ def test_near_copies_equal_all_pairs(spark):
     assert sorted((str(r.doc_id), r.n_shingles, str(r.component_id)) for r in got) == expected
 
 
+@pytest.mark.parametrize("common", [40, 1500])
+def test_only_large_groups_are_broadcast(spark, common):
+    keys = [0] * common + [i // 3 for i in range(3, 90)]
+    rows = stored(spark.createDataFrame([(k, i) for i, k in enumerate(keys)], "key long, row long"), "rows")
+    groups = stored(rows.groupBy("key").agg(F.count("*").alias("n")), "groups")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = join_groups(rows, groups, ["key"], "n")
+        assert ("Broadcast" in joined._jdf.queryExecution().executedPlan().toString()) == (common > 1000)
+        assert sorted(map(tuple, joined.collect())) == sorted((k, i, keys.count(k)) for i, k in enumerate(keys))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_packing_fills_sequences_without_gaps(spark, docs):
     pieces = packing.pack(docs, tokenizer_file("byte_bpe_50k.json"), 0, 64).collect()
     whole, places = defaultdict(list), defaultdict(list)
